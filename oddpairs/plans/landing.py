@@ -11,6 +11,8 @@ trailing carriage return removed, and one row per (object_id, line_no).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddpairs.functions import integers as I
@@ -19,7 +21,13 @@ from oddpairs.operators import lines as L
 from oddpairs.operators import parity as Q
 from oddpairs.operators import parse as P
 from oddpairs.plans import entry_points as E
+from oddpairs.operators import reports as R
+from oddpairs.operators import stats as S
+from oddpairs.plans import history as H
 from oddpairs.plans import jobs as J
+from oddpairs.plans import publish as PU
+from oddpairs.plans import quarantine as QU
+from oddpairs.plans import runs as RU
 from oddpairs.session import scratch_dir
 from oddpairs.sinks import tsv
 from oddpairs.sources import landing as src
@@ -34,7 +42,15 @@ DEFAULT_OUTPUT = "results/odd_pairs"
 
 def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (object_id, line_no) with the line cleaned."""
-    return L.clean_lines(distinct_lines(src.object_lines(spark, tables_dir)))
+    return distinct_lines(L.clean_lines(src.object_lines(spark, tables_dir)))
+
+
+def per_line(spark: SparkSession, tables_dir: str, op) -> DataFrame:
+    """Apply a row-local operator to cleaned lines, then keep one row per line id.
+
+    Filters run before the de-duplicating shuffle, so it moves only the rows kept.
+    """
+    return distinct_lines(op(L.clean_lines(src.object_lines(spark, tables_dir))))
 
 
 # --- scans -----------------------------------------------------------------
@@ -73,31 +89,31 @@ def union_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.keep_data_lines(cleaned_lines(spark, tables_dir))
+    return per_line(spark, tables_dir, L.keep_data_lines)
 
 
 def keep_digit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.keep_digit_lines(cleaned_lines(spark, tables_dir))
+    return per_line(spark, tables_dir, L.keep_digit_lines)
 
 
 def fill_empty_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.fill_empty_value(cleaned_lines(spark, tables_dir))
+    return per_line(spark, tables_dir, L.fill_empty_value)
 
 
 def fill_empty_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.fill_empty_key(cleaned_lines(spark, tables_dir))
+    return per_line(spark, tables_dir, L.fill_empty_key)
 
 
 def fill_empty_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.fill_empty_fields(cleaned_lines(spark, tables_dir))
+    return per_line(spark, tables_dir, L.fill_empty_fields)
 
 
 def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.split_fields(cleaned_lines(spark, tables_dir))
+    return per_line(spark, tables_dir, L.split_fields)
 
 
 def detect_delimiter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.detect_delimiter(cleaned_lines(spark, tables_dir))
+    return per_line(spark, tables_dir, L.detect_delimiter)
 
 
 def int_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +138,7 @@ def parse_pairs_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines strict parsing rejects, with the first failed check as reason."""
-    return P.rejected_lines(cleaned_lines(spark, tables_dir))
+    return per_line(spark, tables_dir, P.rejected_lines)
 
 
 # --- parity over raw lines -------------------------------------------------------
@@ -248,3 +264,166 @@ def strict_files_to_tsv(
     )
 
 
+
+
+# --- line and object reports ------------------------------------------------------
+
+
+def object_line_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.object_line_profile(src.object_lines(spark, tables_dir))
+
+
+def mid_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return per_line(spark, tables_dir, R.mid_file_headers)
+
+
+def reject_summary_by_object(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.reject_summary_by_object(src.object_lines(spark, tables_dir))
+
+
+def extension_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.extension_mismatch(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.duplicate_deliveries(src.object_lines(spark, tables_dir))
+
+
+def listing_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.listing_duplicates(src.store_objects(spark, tables_dir))
+
+
+def empty_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.empty_objects(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
+
+
+def skipped_hidden_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.skipped_hidden_objects(
+        src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir)
+    )
+
+
+def unlisted_line_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.unlisted_line_objects(
+        src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir)
+    )
+
+
+def null_pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.null_pair_report(src.kv_pairs(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str, lag_seconds: int = 86400) -> DataFrame:
+    return R.late_arrivals(src.store_objects(spark, tables_dir), lag_seconds)
+
+
+def arrival_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.arrival_volume_hourly(
+        src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir)
+    )
+
+
+def parse_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines on which lenient and strict parsing disagree."""
+    return per_line(spark, tables_dir, R.parse_mode_differences)
+
+
+# --- statistics ---------------------------------------------------------------------
+
+
+def hot_keys_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 keys with most data lines (lenient parse, NULL keys left out)."""
+    return S.top_keys(J.lenient_pairs(src.object_lines(spark, tables_dir)), 20)
+
+
+def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.approx_distinct_keys(src.kv_pairs(spark, tables_dir))
+
+
+def approx_heavy_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.approx_heavy_keys(src.kv_pairs(spark, tables_dir))
+
+
+def object_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.object_size_quantiles(src.object_lines(spark, tables_dir))
+
+
+def sample_lines(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 0
+) -> DataFrame:
+    return S.sample_lines(src.object_lines(spark, tables_dir), fraction, seed)
+
+
+# --- subsets and history ---------------------------------------------------------------
+
+# Cutoff of the example as-of run: objects that had arrived by the start of December.
+DEFAULT_CUTOFF = datetime(2026, 12, 1)
+
+
+def odd_pairs_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.odd_pairs_per_folder(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
+
+
+def odd_pairs_as_of(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return H.odd_pairs_as_of(
+        src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir), cutoff
+    )
+
+
+def parity_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.parity_changelog(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
+
+
+def kv_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.kv_batch_replay(src.kv_pairs(spark, tables_dir))
+
+
+# --- quarantine, publishing and run requests ------------------------------------------------
+
+
+def quarantine_parse(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Typed pairs of well-formed lines; malformed ones are written to the quarantine beside them."""
+    output = output or scratch_dir(spark, "quarantine_parse")
+    return QU.quarantine_parse(src.object_lines(spark, tables_dir), output)
+
+
+def odd_occurrences_quarantined(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    output = output or scratch_dir(spark, "odd_occurrences_quarantined")
+    return QU.odd_occurrences_quarantined(src.object_lines(spark, tables_dir), output)
+
+
+def incremental_merge_published(
+    spark: SparkSession, tables_dir: str, table_root: str | None = None
+) -> DataFrame:
+    """Merge all not yet merged lines into the published table kept under ``table_root``."""
+    table_root = table_root or scratch_dir(spark, "published")
+    return PU.merge_published(
+        src.published_pairs(spark, tables_dir), src.object_lines(spark, tables_dir), table_root
+    )
+
+
+def published_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PU.published_changes(
+        src.published_pairs(spark, tables_dir), J.lenient_pairs(src.object_lines(spark, tables_dir))
+    )
+
+
+def _run_requests(spark: SparkSession, tables_dir: str, output_root: str | None):
+    return RU.run_requests(
+        src.prefix_runs(spark, tables_dir),
+        src.store_objects(spark, tables_dir),
+        src.object_lines(spark, tables_dir),
+        output_root or scratch_dir(spark, "prefix_runs"),
+    )
+
+
+def prefix_run_requests(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run every request; the pairs each successful run wrote, by run_id."""
+    return _run_requests(spark, tables_dir, output_root).answers
+
+
+def prefix_run_status(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run every request; one status row per run."""
+    return _run_requests(spark, tables_dir, output_root).status
