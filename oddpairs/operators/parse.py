@@ -21,13 +21,54 @@ from oddpairs.functions import text as T
 
 
 def lenient_pair(line: str = "line"):
-    """(key, value) columns of a data line read leniently."""
+    """(key, value) columns of a data line read leniently, as plain expressions.
+
+    Suited to narrow uses; :func:`with_lenient_pair` computes the shared
+    split once per row for wide plans.
+    """
     fields = T.split_fields(T.fill_empty_fields(line))
     return I.lenient_int(F.get(fields, 0)).alias("key"), I.lenient_int(F.get(fields, 1)).alias(
         "value"
     )
 
 
+def with_lenient_pair(df: DataFrame, line: str = "line", key: str = "key", value: str = "value") -> DataFrame:
+    """Add the lenient ``key`` and ``value`` of ``line``.
+
+    The split is its own projection, used twice by the next one; Catalyst
+    keeps such projections apart instead of inlining the split twice.
+    """
+    fields = df.withColumn("_lf", T.split_fields(T.fill_empty_fields(line)))
+    return fields.withColumn(key, I.lenient_int(F.get("_lf", 0))).withColumn(
+        value, I.lenient_int(F.get("_lf", 1))
+    ).drop("_lf")
+
+
+def with_strict_parse(
+    df: DataFrame, line: str = "line", key: str = "key", value: str = "value", reason: str = "reason"
+) -> DataFrame:
+    """Add strict ``key``, ``value`` and ``reason`` of ``line`` (see :mod:`oddpairs.functions.strict`).
+
+    Fields, numbers and reason are successive projections, each computed once.
+    """
+    staged = df.withColumn("_sf", S.strict_fields(line))
+    staged = staged.withColumn("_sk", I.strict_int(F.get("_sf", 0))).withColumn(
+        "_sv", I.strict_int(F.get("_sf", 1))
+    )
+    staged = staged.withColumn(
+        reason,
+        F.when(F.col("_sf").isNull(), F.lit(S.NO_DELIMITER))
+        .when(F.size("_sf") > 2, F.lit(S.TOO_MANY_FIELDS))
+        .when(F.col("_sk").isNull() | F.col("_sv").isNull(), F.lit(S.BAD_INTEGER)),
+    )
+    ok = F.col(reason).isNull()
+    return (
+        staged.withColumn(key, F.when(ok, F.col("_sk")))
+        .withColumn(value, F.when(ok, F.col("_sv")))
+        .drop("_sf", "_sk", "_sv")
+    )
+
+
 def parse_pairs_lenient(
     df: DataFrame, line: str = "line", signed_keys: bool = False, keep: list[str] | None = None
 ) -> DataFrame:
@@ -37,8 +78,8 @@ def parse_pairs_lenient(
     line).  With ``signed_keys`` lines starting with a signed number are data.
     """
     keep = [c for c in df.columns if c != line] if keep is None else keep
-    key, value = lenient_pair(line)
-    return df.where(T.is_data_line(line, signed_keys)).select(*keep, key, value)
+    data = df.where(T.is_data_line(line, signed_keys))
+    return with_lenient_pair(data, line).select(*keep, "key", "value")
 
 
 def classify_strict(
@@ -50,14 +91,8 @@ def classify_strict(
     """
     if header_filter:
         df = df.where(T.is_data_line(line))
-    parsed = df.withColumn("_p", S.strict_parse(line))
-    out = parsed.select(
-        *[c for c in df.columns if keep_line or c != line],
-        F.col("_p.key").alias("key"),
-        F.col("_p.value").alias("value"),
-        F.col("_p.reason").alias("reason"),
-    )
-    return out
+    cols = [c for c in df.columns if keep_line or c != line]
+    return with_strict_parse(df, line).select(*cols, "key", "value", "reason")
 
 
 def parse_pairs_strict(df: DataFrame, line: str = "line", header_filter: bool = True) -> DataFrame:

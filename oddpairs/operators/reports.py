@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oddpairs.functions import strict as S
 from oddpairs.functions import text as T
-from oddpairs.operators.parse import lenient_pair
+from oddpairs.operators.parse import with_lenient_pair, with_strict_parse
 from oddpairs.sources.lines import LINE_ID, distinct_lines
 from oddpairs.sources.listing import is_hidden
 
@@ -78,11 +78,12 @@ OUTCOMES = ("header", "ok") + S.REASONS
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """``(object_id, line_no, outcome)``: header, ok, or the strict rejection reason."""
-    clean = T.clean_line("line")
-    outcome = F.when(~T.is_data_line(clean), F.lit("header")).otherwise(
-        F.coalesce(S.strict_parse(clean)["reason"], F.lit("ok"))
+    clean = lines.select(*LINE_ID, T.clean_line("line").alias("line"))
+    parsed = with_strict_parse(clean)
+    outcome = F.when(~T.is_data_line("line"), F.lit("header")).otherwise(
+        F.coalesce(F.col("reason"), F.lit("ok"))
     )
-    return distinct_lines(lines.select(*LINE_ID, outcome.alias("outcome")))
+    return distinct_lines(parsed.select(*LINE_ID, outcome.alias("outcome")))
 
 
 def reject_summary_by_object(lines: DataFrame) -> DataFrame:
@@ -231,17 +232,10 @@ def null_pair_report(pairs: DataFrame, batch: str = "load_batch") -> DataFrame:
 
 def parse_mode_differences(clean_lines: DataFrame) -> DataFrame:
     """Data lines where the lenient and the strict pair differ (NULL equal only to NULL)."""
-    line = F.col("line")
-    lk, lv = lenient_pair(line)
-    sp = S.strict_parse(line)
-    data = clean_lines.where(T.is_data_line(line)).select(
-        *LINE_ID,
-        "line",
-        lk.alias("lenient_key"),
-        lv.alias("lenient_value"),
-        sp["key"].alias("strict_key"),
-        sp["value"].alias("strict_value"),
-        sp["reason"].alias("reason"),
+    data = clean_lines.where(T.is_data_line("line")).select(*LINE_ID, "line")
+    data = with_lenient_pair(data, "line", "lenient_key", "lenient_value")
+    data = with_strict_parse(data, "line", "strict_key", "strict_value", "reason").select(
+        *LINE_ID, "line", "lenient_key", "lenient_value", "strict_key", "strict_value", "reason"
     )
     same = F.col("lenient_key").eqNullSafe(F.col("strict_key")) & F.col("lenient_value").eqNullSafe(
         F.col("strict_value")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from oddpairs.operators import parity as Q
 from oddpairs.functions import text as T
-from oddpairs.operators.parse import lenient_pair
+from oddpairs.operators.parse import with_lenient_pair
 from oddpairs.sources.lines import LINE_ID, distinct_lines
 
 
@@ -84,10 +84,15 @@ def merge_published(published: DataFrame, lines: DataFrame, root: str) -> DataFr
         state = distinct_pairs(published)
         ledger = None
 
-    clean = T.clean_line("line")
-    key, value = lenient_pair(clean)
+    clean = lines.select(*LINE_ID, T.clean_line("line").alias("line"))
+    flagged = with_lenient_pair(clean.withColumn("is_data", T.is_data_line("line")))
     parsed = distinct_lines(
-        lines.select(*LINE_ID, T.is_data_line(clean).alias("is_data"), key, value)
+        flagged.select(
+            *LINE_ID,
+            "is_data",
+            F.when(F.col("is_data"), F.col("key")).alias("key"),
+            F.when(F.col("is_data"), F.col("value")).alias("value"),
+        )
     )
     new = parsed if ledger is None else parsed.join(ledger, LINE_ID, "left_anti")
     if new.isEmpty():
