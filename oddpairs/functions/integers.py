@@ -32,7 +32,6 @@ JAVA_WHITESPACE = (
 # empty ("." and "+." read as 0; a lone sign does not read).
 _LENIENT_SHAPE = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)\z"
 _LENIENT_PARTS = r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?\z"
-_STRICT_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,15 +42,31 @@ def lenient_int(field: Column | str) -> Column:
     """Integer part of a trimmed ``[+-]digits[.digits]`` field, else NULL.
 
     Empty or missing fields, other text and values outside the 32-bit range
-    give NULL.  A zero is put in front of the digits so that ``.5`` and ``+.``
-    read as 0 while keeping their sign.
+    give NULL.  A field without a dot goes straight to ``try_cast``, which
+    trims exactly the characters the legacy cast trimmed (U+0000 to U+0020
+    and U+007F) and accepts only a signed run of ASCII digits in range.  A
+    field with a dot is checked against the full shape and its integer part
+    read, with a zero put in front of the digits so that ``.5`` and ``+.``
+    read as 0.
     """
-    t = F.trim(_col(field), F.lit(LENIENT_TRIM))
+    f = _col(field)
+    t = F.trim(f, F.lit(LENIENT_TRIM))
     integral = F.regexp_replace(t, _LENIENT_PARTS, "${sign}0${digits}")
-    return F.when(t.rlike(_LENIENT_SHAPE), integral.try_cast("int"))
+    return F.when(~f.contains("."), f.try_cast("int")).when(
+        t.rlike(_LENIENT_SHAPE), integral.try_cast("int")
+    )
 
 
 def strict_int(field: Column | str) -> Column:
-    """Blank (or absent) gives 0; a signed ASCII integer in range its value; else NULL."""
+    """Blank (or absent) gives 0; a signed ASCII integer in range its value; else NULL.
+
+    After trimming white space, the text must start with a sign or digit and
+    end with a digit; ``try_cast`` then rejects any other character inside
+    and any value out of range.  (The end test keeps control characters,
+    which ``try_cast`` would trim but ``Integer.parseInt`` rejects, out.)
+    """
     t = F.trim(F.coalesce(_col(field), F.lit("")), F.lit(JAVA_WHITESPACE))
-    return F.when(t == "", F.lit(0)).when(t.rlike(_STRICT_SHAPE), t.try_cast("int"))
+    first = t.substr(1, 1)
+    last = t.substr(F.length(t), F.lit(1))
+    ends_ok = (first.between("0", "9") | first.isin("+", "-")) & last.between("0", "9")
+    return F.when(t == "", F.lit(0)).when(ends_ok, t.try_cast("int"))

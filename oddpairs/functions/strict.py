@@ -9,6 +9,10 @@ the order below and the first failure is the reason:
 ``no_delimiter``     neither a comma nor a tab
 ``too_many_fields``  three or more fields after dropping trailing empties
 ``bad_integer``      a field that is not a signed 32-bit integer
+
+The split is done with string functions: trailing delimiters are trimmed, a
+tab line (which has no comma) has its tabs turned into commas, fields are
+counted from the commas and the first two read with ``substring_index``.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from oddpairs.functions.integers import strict_int
-from oddpairs.functions.text import COMMA, TAB, detect_delimiter
+from oddpairs.functions.text import COMMA, TAB, comma_field, detect_delimiter
 
 NO_DELIMITER = "no_delimiter"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -29,22 +33,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_fields(line: Column | str) -> Column:
-    """Fields of a line at its own delimiter, trailing empty fields dropped.
+def strict_body(line: Column | str) -> Column:
+    """The line at its own delimiter, trailing delimiters trimmed and tabs as commas.
 
     NULL when the line has no delimiter.
     """
     line = _col(line)
     delim = detect_delimiter(line)
-    comma_body = F.regexp_replace(line, ",+\\z", "")
-    tab_body = F.regexp_replace(line, "\t+\\z", "")
-    by_comma = F.when(comma_body == "", F.array().cast("array<string>")).otherwise(
-        F.split(comma_body, COMMA, -1)
+    return F.when(delim == COMMA, F.rtrim(line, F.lit(COMMA))).when(
+        delim == TAB, F.translate(F.rtrim(line, F.lit(TAB)), TAB, COMMA)
     )
-    by_tab = F.when(tab_body == "", F.array().cast("array<string>")).otherwise(
-        F.split(tab_body, TAB, -1)
+
+
+def field_count(body: Column | str) -> Column:
+    """Number of fields of a :func:`strict_body` (0 for an empty body)."""
+    body = _col(body)
+    commas = F.length(body) - F.length(F.replace(body, F.lit(COMMA), F.lit("")))
+    return F.when(body == "", F.lit(0)).otherwise(commas + 1)
+
+
+def strict_fields(line: Column | str) -> Column:
+    """Fields of a line at its own delimiter, trailing empty fields dropped; NULL without one."""
+    body = strict_body(line)
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, COMMA, -1))
+
+
+def strict_reason(body: Column, n: Column, key: Column, value: Column) -> Column:
+    return (
+        F.when(body.isNull(), F.lit(NO_DELIMITER))
+        .when(n > 2, F.lit(TOO_MANY_FIELDS))
+        .when(key.isNull() | value.isNull(), F.lit(BAD_INTEGER))
     )
-    return F.when(delim == COMMA, by_comma).when(delim == TAB, by_tab)
 
 
 def strict_parse(line: Column | str) -> Column:
@@ -52,17 +71,15 @@ def strict_parse(line: Column | str) -> Column:
 
     On success ``reason`` is NULL and both numbers are set (absent or blank
     fields are 0).  On failure both numbers are NULL and ``reason`` names the
-    first check that failed.
+    first check that failed.  For wide plans prefer
+    :func:`oddpairs.operators.parse.with_strict_parse`, which computes each
+    part once.
     """
-    fields = strict_fields(line)
-    n = F.size(fields)
-    k = strict_int(F.get(fields, 0))
-    v = strict_int(F.get(fields, 1))
-    reason = (
-        F.when(fields.isNull(), F.lit(NO_DELIMITER))
-        .when(n > 2, F.lit(TOO_MANY_FIELDS))
-        .when(k.isNull() | v.isNull(), F.lit(BAD_INTEGER))
-    )
+    body = strict_body(line)
+    n = field_count(body)
+    k = strict_int(comma_field(body, 1))
+    v = strict_int(comma_field(body, 2))
+    reason = strict_reason(body, n, k, v)
     ok = reason.isNull()
     return F.struct(
         F.when(ok, k).alias("key"),

@@ -91,8 +91,32 @@ def fill_empty_fields(line: Column | str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """Split at every comma and tab, keeping all empty fields."""
-    return F.split(_col(line), "[,\t]", -1)
+    """Split at every comma and tab, keeping all empty fields.
+
+    Tabs are turned into commas first, so the split runs on one literal character.
+    """
+    return F.split(F.translate(_col(line), TAB, COMMA), COMMA, -1)
+
+
+def comma_field(text: Column | str, n: int) -> Column:
+    """Field ``n`` (1 or 2) of comma-separated text, NULL when absent.
+
+    ``substring_index`` works on Spark's UTF-8 strings directly, without
+    building an array of all fields.
+    """
+    text = _col(text)
+    if n == 1:
+        return F.substring_index(text, COMMA, 1)
+    if n == 2:
+        return F.when(
+            text.contains(COMMA), F.substring_index(F.substring_index(text, COMMA, 2), COMMA, -1)
+        )
+    raise ValueError("only the first two fields are read")
+
+
+def commas_for_tabs(line: Column | str) -> Column:
+    """The line with every tab turned into a comma (fields at commas and tabs alike)."""
+    return F.translate(_col(line), TAB, COMMA)
 
 
 def detect_delimiter(line: Column | str) -> Column:
@@ -103,4 +127,4 @@ def detect_delimiter(line: Column | str) -> Column:
 
 def first_field(line: Column | str) -> Column:
     """Text before the first comma or tab, or the whole line without one."""
-    return F.get(split_fields(line), 0)
+    return comma_field(commas_for_tabs(line), 1)

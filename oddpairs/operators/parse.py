@@ -12,7 +12,7 @@ the job (:func:`parse_pairs_strict`) or is reported with its reason
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddpairs.functions import integers as I
@@ -20,28 +20,33 @@ from oddpairs.functions import strict as S
 from oddpairs.functions import text as T
 
 
-def lenient_pair(line: str = "line"):
+def lenient_pair(line: Column | str = "line"):
     """(key, value) columns of a data line read leniently, as plain expressions.
 
     Suited to narrow uses; :func:`with_lenient_pair` computes the shared
-    split once per row for wide plans.
+    parts once per row for wide plans.
     """
-    fields = T.split_fields(T.fill_empty_fields(line))
-    return I.lenient_int(F.get(fields, 0)).alias("key"), I.lenient_int(F.get(fields, 1)).alias(
-        "value"
+    text = T.commas_for_tabs(T.fill_empty_fields(line))
+    return (
+        I.lenient_int(T.comma_field(text, 1)).alias("key"),
+        I.lenient_int(T.comma_field(text, 2)).alias("value"),
     )
 
 
 def with_lenient_pair(df: DataFrame, line: str = "line", key: str = "key", value: str = "value") -> DataFrame:
     """Add the lenient ``key`` and ``value`` of ``line``.
 
-    The split is its own projection, used twice by the next one; Catalyst
-    keeps such projections apart instead of inlining the split twice.
+    The zero-filled line and its two fields are their own projections, each
+    used several times by the next; Catalyst keeps such projections apart
+    instead of inlining a shared expression at every use.
     """
-    fields = df.withColumn("_lf", T.split_fields(T.fill_empty_fields(line)))
-    return fields.withColumn(key, I.lenient_int(F.get("_lf", 0))).withColumn(
-        value, I.lenient_int(F.get("_lf", 1))
-    ).drop("_lf")
+    staged = df.withColumn("_lx", T.commas_for_tabs(T.fill_empty_fields(line)))
+    staged = staged.withColumn("_l1", T.comma_field("_lx", 1)).withColumn("_l2", T.comma_field("_lx", 2))
+    return (
+        staged.withColumn(key, I.lenient_int("_l1"))
+        .withColumn(value, I.lenient_int("_l2"))
+        .drop("_lx", "_l1", "_l2")
+    )
 
 
 def with_strict_parse(
@@ -49,23 +54,23 @@ def with_strict_parse(
 ) -> DataFrame:
     """Add strict ``key``, ``value`` and ``reason`` of ``line`` (see :mod:`oddpairs.functions.strict`).
 
-    Fields, numbers and reason are successive projections, each computed once.
+    Body, field count, fields, numbers and reason are successive projections,
+    each computed once.
     """
-    staged = df.withColumn("_sf", S.strict_fields(line))
-    staged = staged.withColumn("_sk", I.strict_int(F.get("_sf", 0))).withColumn(
-        "_sv", I.strict_int(F.get("_sf", 1))
+    staged = df.withColumn("_sb", S.strict_body(line))
+    staged = (
+        staged.withColumn("_sn", S.field_count("_sb"))
+        .withColumn("_sk", I.strict_int(T.comma_field("_sb", 1)))
+        .withColumn("_sv", I.strict_int(T.comma_field("_sb", 2)))
     )
     staged = staged.withColumn(
-        reason,
-        F.when(F.col("_sf").isNull(), F.lit(S.NO_DELIMITER))
-        .when(F.size("_sf") > 2, F.lit(S.TOO_MANY_FIELDS))
-        .when(F.col("_sk").isNull() | F.col("_sv").isNull(), F.lit(S.BAD_INTEGER)),
+        reason, S.strict_reason(F.col("_sb"), F.col("_sn"), F.col("_sk"), F.col("_sv"))
     )
     ok = F.col(reason).isNull()
     return (
         staged.withColumn(key, F.when(ok, F.col("_sk")))
         .withColumn(value, F.when(ok, F.col("_sv")))
-        .drop("_sf", "_sk", "_sv")
+        .drop("_sb", "_sn", "_sk", "_sv")
     )
 
 
