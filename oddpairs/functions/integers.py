@@ -28,10 +28,11 @@ JAVA_WHITESPACE = (
     "\u2028\u2029\u205f\u3000"
 )
 
-# An optional sign, then digits, or digits-dot-digits where either run may be
-# empty ("." and "+." read as 0; a lone sign does not read).
-_LENIENT_SHAPE = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)\z"
-_LENIENT_PARTS = r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?\z"
+# Text around a decimal point that the lenient reader accepts: the ends may
+# hold trimmable characters, then an optional sign, digits, a dot and digits.
+# It is rewritten to "sign 0 digits" so that ".5" and "+." read as 0.
+_LENIENT_DECIMAL = r"^(?<lead>[\x00-\x20\x7f]*[+-]?)(?<digits>[0-9]*)\.[0-9]*(?<trail>[\x00-\x20\x7f]*)\z"
+
 
 
 def _col(c: Column | str) -> Column:
@@ -39,31 +40,27 @@ def _col(c: Column | str) -> Column:
 
 
 def lenient_int(field: Column | str) -> Column:
-    """Integer part of a trimmed ``[+-]digits[.digits]`` field, else NULL.
+    """Integer part of a ``[+-]digits[.digits]`` field, trimmed, else NULL.
 
     Empty or missing fields, other text and values outside the 32-bit range
-    give NULL.  A field without a dot goes straight to ``try_cast``, which
-    trims exactly the characters the legacy cast trimmed (U+0000 to U+0020
-    and U+007F) and accepts only a signed run of ASCII digits in range.  A
-    field with a dot is checked against the full shape and its integer part
-    read, with a zero put in front of the digits so that ``.5`` and ``+.``
-    read as 0.
+    give NULL.  ``try_cast`` trims exactly the characters the legacy cast
+    trimmed (U+0000 to U+0020 and U+007F) and accepts only a signed run of
+    ASCII digits in range, so a field without a dot goes straight to it; a
+    field with a dot is first rewritten to its integer part.
     """
     f = _col(field)
-    t = F.trim(f, F.lit(LENIENT_TRIM))
-    integral = F.regexp_replace(t, _LENIENT_PARTS, "${sign}0${digits}")
-    return F.when(~f.contains("."), f.try_cast("int")).when(
-        t.rlike(_LENIENT_SHAPE), integral.try_cast("int")
-    )
+    integral = F.regexp_replace(f, _LENIENT_DECIMAL, "${lead}0${digits}${trail}")
+    return F.when(f.contains("."), integral).otherwise(f).try_cast("int")
 
 
 def strict_int(field: Column | str) -> Column:
     """Blank (or absent) gives 0; a signed ASCII integer in range its value; else NULL.
 
-    After trimming white space, the text must start with a sign or digit and
-    end with a digit; ``try_cast`` then rejects any other character inside
-    and any value out of range.  (The end test keeps control characters,
-    which ``try_cast`` would trim but ``Integer.parseInt`` rejects, out.)
+    After trimming Java's white space, the text must start with a sign or
+    digit and end with a digit; ``try_cast`` then rejects any other
+    character inside and any value out of range.  (The end test keeps out
+    control characters, which ``try_cast`` would trim but ``Integer.parseInt``
+    rejects.)
     """
     t = F.trim(F.coalesce(_col(field), F.lit("")), F.lit(JAVA_WHITESPACE))
     first = t.substr(1, 1)

@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from oddpairs.functions.integers import strict_int
-from oddpairs.functions.text import COMMA, TAB, comma_field, detect_delimiter
+from oddpairs.functions.text import COMMA, TAB, detect_delimiter
 
 NO_DELIMITER = "no_delimiter"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -52,6 +52,20 @@ def field_count(body: Column | str) -> Column:
     return F.when(body == "", F.lit(0)).otherwise(commas + 1)
 
 
+def body_field1(body: Column | str) -> Column:
+    """First field of a :func:`strict_body` (split at commas only)."""
+    return F.substring_index(_col(body), COMMA, 1)
+
+
+def body_field2(body: Column | str, field1: Column | str) -> Column:
+    """Second field of a :func:`strict_body`, given its first; NULL when absent."""
+    body, field1 = _col(body), _col(field1)
+    rest = F.when(
+        F.length(field1) < F.length(body), body.substr(F.length(field1) + 2, F.length(body))
+    )
+    return F.substring_index(rest, COMMA, 1)
+
+
 def strict_fields(line: Column | str) -> Column:
     """Fields of a line at its own delimiter, trailing empty fields dropped; NULL without one."""
     body = strict_body(line)
@@ -77,8 +91,8 @@ def strict_parse(line: Column | str) -> Column:
     """
     body = strict_body(line)
     n = field_count(body)
-    k = strict_int(comma_field(body, 1))
-    v = strict_int(comma_field(body, 2))
+    k = strict_int(body_field1(body))
+    v = strict_int(body_field2(body, body_field1(body)))
     reason = strict_reason(body, n, k, v)
     ok = reason.isNull()
     return F.struct(

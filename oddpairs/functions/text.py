@@ -2,9 +2,16 @@
 
 Every function here takes and returns a :class:`pyspark.sql.Column` built from
 Spark built-ins, so the expressions stay inside whole-stage code generation.
-Character tests use ``substr``/``startswith``/``endswith`` rather than regular
-expressions where a single character decides: they are cheaper and have no
-end-of-input subtleties (Java's ``$`` also matches before a final line break).
+Character tests use ``substr``/``startswith``/``endswith``/``ascii`` rather
+than regular expressions where a single character decides: they are cheaper
+and have no end-of-input subtleties (Java's ``$`` also matches before a final
+line break).
+
+Several helpers refer to their input more than once.  Apply them to columns
+(the DataFrame operators in :mod:`oddpairs.operators.parse` stage each step as
+its own projection), and filter on parsed columns with
+:func:`oddpairs.operators.rows.keep_rows`, so that the optimizer never inlines
+a whole chain of them into one expression.
 """
 
 from __future__ import annotations
@@ -24,13 +31,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def first_char(line: Column | str) -> Column:
-    return _col(line).substr(1, 1)
-
-
-def last_char(line: Column | str) -> Column:
-    line = _col(line)
-    return line.substr(F.length(line), F.lit(1))
+# Code points that may start a data line: tab, comma and the ASCII digits.
+DATA_START = (9, 44, 48, 49, 50, 51, 52, 53, 54, 55, 56, 57)
 
 
 def clean_line(line: Column | str) -> Column:
@@ -49,18 +51,20 @@ def is_data_line(line: Column | str, signed_keys: bool = False) -> Column:
     line) is a header.  With ``signed_keys`` a line that starts with ``+`` or
     ``-`` followed by an ASCII digit is data as well.
     """
-    line = _col(line)
-    c = first_char(line)
-    data = c.between("0", "9") | c.isin(COMMA, TAB)
+    data = F.ascii(_col(line)).isin(*DATA_START)
     if signed_keys:
-        c2 = line.substr(2, 1)
-        data = data | (c.isin("+", "-") & c2.between("0", "9"))
+        data = data | _col(line).rlike("^[+-][0-9]")
     return data
 
 
 def is_digit_start(line: Column | str) -> Column:
     """True for lines whose first character is an ASCII digit."""
-    return first_char(line).between("0", "9")
+    return F.ascii(_col(line)).between(48, 57)
+
+
+def last_char(line: Column | str) -> Column:
+    line = _col(line)
+    return line.substr(F.length(line), F.lit(1))
 
 
 def fill_empty_value(line: Column | str) -> Column:
@@ -80,7 +84,7 @@ def fill_empty_key(line: Column | str) -> Column:
     """Rewrite a first character that is a comma or tab as ``0,``."""
     line = _col(line)
     return F.when(
-        first_char(line).isin(COMMA, TAB),
+        line.substr(1, 1).isin(COMMA, TAB),
         F.concat(F.lit("0,"), line.substr(F.lit(2), F.length(line))),
     ).otherwise(line)
 
@@ -98,19 +102,30 @@ def split_fields(line: Column | str) -> Column:
     return F.split(F.translate(_col(line), TAB, COMMA), COMMA, -1)
 
 
+def leading_field(text: Column | str) -> Column:
+    """Text before the first comma or tab (all of it without one)."""
+    return F.substring_index(F.substring_index(_col(text), COMMA, 1), TAB, 1)
+
+
+def after_first_separator(text: Column | str, first: Column | str) -> Column:
+    """Text after the first comma or tab, given ``first`` (its leading field); NULL without one."""
+    text, first = _col(text), _col(first)
+    return F.when(
+        F.length(first) < F.length(text), text.substr(F.length(first) + 2, F.length(text))
+    )
+
+
 def comma_field(text: Column | str, n: int) -> Column:
-    """Field ``n`` (1 or 2) of comma-separated text, NULL when absent.
+    """Field ``n`` (1 or 2) of text split at commas and tabs; NULL when absent.
 
-    ``substring_index`` works on Spark's UTF-8 strings directly, without
-    building an array of all fields.
+    ``substring_index`` and ``substr`` work on Spark's UTF-8 strings directly,
+    without building an array of all fields.
     """
-    text = _col(text)
+    first = leading_field(text)
     if n == 1:
-        return F.substring_index(text, COMMA, 1)
+        return first
     if n == 2:
-        return F.when(
-            text.contains(COMMA), F.substring_index(F.substring_index(text, COMMA, 2), COMMA, -1)
-        )
+        return leading_field(after_first_separator(text, first))
     raise ValueError("only the first two fields are read")
 
 
@@ -127,4 +142,4 @@ def detect_delimiter(line: Column | str) -> Column:
 
 def first_field(line: Column | str) -> Column:
     """Text before the first comma or tab, or the whole line without one."""
-    return comma_field(commas_for_tabs(line), 1)
+    return leading_field(line)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddpairs.operators.rows import keep_rows
+
 
 def _is_odd(n: Column | str) -> Column:
     n = F.col(n) if isinstance(n, str) else n
@@ -117,7 +119,7 @@ def contract_audit(pairs: DataFrame, key: str = "key", value: str = "value") ->
 def odd_value_lists(pairs: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Per key (NULL keys and values left out): ``n_odd_values`` and ``odd_values`` ascending."""
     counts = pair_counts(
-        pairs.where(F.col(key).isNotNull() & F.col(value).isNotNull()), key, value
+        keep_rows(pairs, F.col(key).isNotNull() & F.col(value).isNotNull()), key, value
     )
     return counts.groupBy(key).agg(
         F.count_if(_is_odd("n")).alias("n_odd_values"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from oddpairs.functions import integers as I
 from oddpairs.functions import strict as S
 from oddpairs.functions import text as T
+from oddpairs.operators.rows import keep_rows
 
 
 def lenient_pair(line: Column | str = "line"):
@@ -26,7 +27,7 @@ def lenient_pair(line: Column | str = "line"):
     Suited to narrow uses; :func:`with_lenient_pair` computes the shared
     parts once per row for wide plans.
     """
-    text = T.commas_for_tabs(T.fill_empty_fields(line))
+    text = T.fill_empty_fields(line)
     return (
         I.lenient_int(T.comma_field(text, 1)).alias("key"),
         I.lenient_int(T.comma_field(text, 2)).alias("value"),
@@ -40,8 +41,9 @@ def with_lenient_pair(df: DataFrame, line: str = "line", key: str = "key", value
     used several times by the next; Catalyst keeps such projections apart
     instead of inlining a shared expression at every use.
     """
-    staged = df.withColumn("_lx", T.commas_for_tabs(T.fill_empty_fields(line)))
-    staged = staged.withColumn("_l1", T.comma_field("_lx", 1)).withColumn("_l2", T.comma_field("_lx", 2))
+    staged = df.withColumn("_lx", T.fill_empty_fields(line))
+    staged = staged.withColumn("_l1", T.leading_field("_lx"))
+    staged = staged.withColumn("_l2", T.leading_field(T.after_first_separator("_lx", "_l1")))
     return (
         staged.withColumn(key, I.lenient_int("_l1"))
         .withColumn(value, I.lenient_int("_l2"))
@@ -60,9 +62,10 @@ def with_strict_parse(
     staged = df.withColumn("_sb", S.strict_body(line))
     staged = (
         staged.withColumn("_sn", S.field_count("_sb"))
-        .withColumn("_sk", I.strict_int(T.comma_field("_sb", 1)))
-        .withColumn("_sv", I.strict_int(T.comma_field("_sb", 2)))
+        .withColumn("_s1", S.body_field1("_sb"))
     )
+    staged = staged.withColumn("_s2", S.body_field2("_sb", "_s1"))
+    staged = staged.withColumn("_sk", I.strict_int("_s1")).withColumn("_sv", I.strict_int("_s2"))
     staged = staged.withColumn(
         reason, S.strict_reason(F.col("_sb"), F.col("_sn"), F.col("_sk"), F.col("_sv"))
     )
@@ -70,7 +73,7 @@ def with_strict_parse(
     return (
         staged.withColumn(key, F.when(ok, F.col("_sk")))
         .withColumn(value, F.when(ok, F.col("_sv")))
-        .drop("_sb", "_sn", "_sk", "_sv")
+        .drop("_sb", "_sn", "_s1", "_s2", "_sk", "_sv")
     )
 
 
@@ -103,18 +106,14 @@ def classify_strict(
 def parse_pairs_strict(df: DataFrame, line: str = "line", header_filter: bool = True) -> DataFrame:
     """Data lines to ``(*other columns, key, value)``; any malformed data line fails the job.
 
-    The check is a filter condition, so no projection or count can prune it:
-    the first action that reaches a malformed line raises an error naming the
-    reason and the line.
+    The check decides which rows are kept, so no projection or count can
+    prune it: the first action that reaches a malformed line raises an error
+    naming the reason and the line.
     """
     classified = classify_strict(df, line, header_filter, keep_line=True)
-    return classified.where(S.failure_check("reason", line)).drop("reason", line)
+    return keep_rows(classified, S.failure_check("reason", line)).drop("reason", line)
 
 
 def rejected_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Data lines that strict parsing rejects, with ``reason``; the line is kept."""
-    return (
-        classify_strict(df, line)
-        .where(F.col("reason").isNotNull())
-        .drop("key", "value")
-    )
+    return keep_rows(classify_strict(df, line), F.col("reason").isNotNull()).drop("key", "value")

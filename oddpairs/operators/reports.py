@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from oddpairs.functions import strict as S
 from oddpairs.functions import text as T
 from oddpairs.operators.parse import with_lenient_pair, with_strict_parse
+from oddpairs.operators.rows import keep_rows
 from oddpairs.sources.lines import LINE_ID, distinct_lines
 from oddpairs.sources.listing import is_hidden
 
@@ -24,8 +25,8 @@ def _flag(c: Column) -> Column:
 
 
 def distinct_objects(store_objects: DataFrame) -> DataFrame:
-    """One listing row per object (listed copies are equal)."""
-    return store_objects.dropDuplicates(["object_id"])
+    """One listing row per object (listed copies are exact, so ``distinct`` suffices)."""
+    return store_objects.distinct()
 
 
 def object_line_counts(lines: DataFrame) -> DataFrame:
@@ -240,4 +241,4 @@ def parse_mode_differences(clean_lines: DataFrame) -> DataFrame:
     same = F.col("lenient_key").eqNullSafe(F.col("strict_key")) & F.col("lenient_value").eqNullSafe(
         F.col("strict_value")
     )
-    return data.where(~same)
+    return keep_rows(data, ~same)

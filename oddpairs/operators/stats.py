@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddpairs.operators.rows import keep_rows
 from oddpairs.sources.lines import LINE_ID, distinct_lines
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.
@@ -26,7 +27,7 @@ def top_keys(pairs: DataFrame, n: int = 20, key: str = "key") -> DataFrame:
     Counting is a partial aggregate; ordering uses Spark's top-k operator
     (each task keeps ``n`` rows), so the ranking window sees ``n`` rows only.
     """
-    counts = pairs.where(F.col(key).isNotNull()).groupBy(key).agg(
+    counts = keep_rows(pairs, F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("n_lines")
     )
     top = counts.orderBy(F.col("n_lines").desc(), F.col(key).asc()).limit(n)

@@ -5,11 +5,11 @@ A line table has a ``line`` column and, when it comes from the landing tables,
 copies repeat them).  The plan of the flagship job is::
 
     scan -> clean, header filter, zero-fill, split, read integers   (one stage)
-         -> partial distinct on (object_id, line_no) -> shuffle -> distinct
+         -> partial distinct of (object_id, line_no, key, value) -> shuffle -> distinct
          -> partial count on (key, value) -> shuffle -> count, keep odd
 
 Parsing happens before the first shuffle, so it moves four numbers per line
-instead of the text.  Hashing on (object_id, line_no) spreads a huge object
+instead of the text.  Hashing on the line id spreads a huge object
 evenly, and the partial count collapses a hot key to one row per distinct
 value per task before the second shuffle.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from oddpairs.operators import lines as L
 from oddpairs.operators import parse as P
 from oddpairs.operators import parity as Q
+from oddpairs.session import checkpoint_root
 from oddpairs.sources.lines import LINE_ID, distinct_lines
 
 LENIENT = "lenient"
@@ -62,14 +63,14 @@ def lenient_pairs(
     pairs = P.parse_pairs_lenient(
         L.clean_lines(lines.select(*ids, "line")), signed_keys=signed_keys, keep=ids
     )
-    return distinct_lines(pairs, ids) if ids else pairs
+    return distinct_lines(pairs) if ids else pairs
 
 
 def strict_pairs(lines: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """Clean, drop headers and parse strictly; fails on a malformed data line."""
     ids = _ids(lines, id_cols)
     pairs = P.parse_pairs_strict(L.clean_lines(lines.select(*ids, "line")))
-    return distinct_lines(pairs, ids) if ids else pairs
+    return distinct_lines(pairs) if ids else pairs
 
 
 def smallest_odd_value(pairs: DataFrame) -> DataFrame:
@@ -118,7 +119,5 @@ def materialize(df: DataFrame) -> DataFrame:
     is touched, and a lost executor later re-reads the checkpoint instead of
     recomputing from the input.
     """
-    from oddpairs.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

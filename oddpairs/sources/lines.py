@@ -21,12 +21,21 @@ EOL = "\r\n|\n|\r"
 def distinct_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per (object_id, line_no).
 
-    Apply it to the narrowest projection that still carries what a job needs
-    (for instance parsed numbers rather than the text): the shuffle it costs
-    moves only those columns.  Hashing on both id columns spreads even an
-    object that holds a large share of all lines evenly over partitions.
+    Re-delivered copies are exact copies of the row, so any deterministic
+    projection of them is equal too and ``distinct`` keeps one row per id.
+    That plans a hash aggregate even when the row carries text, where
+    ``dropDuplicates`` would need ``first`` of a string and fall back to a
+    sort-based aggregate.  Apply it to the narrowest projection that still
+    carries what a job needs (parsed numbers rather than the text): the
+    shuffle it costs moves only those columns, hashed on whole rows, which
+    spreads even an object holding a large share of all lines evenly.
+
+    ``keys`` is for tables whose copies are not exact: then one row per key
+    is kept with ``dropDuplicates``.
     """
-    return lines.dropDuplicates(keys or LINE_ID)
+    if keys is None:
+        return lines.distinct()
+    return lines.dropDuplicates(keys)
 
 
 def lines_from_column(
@@ -36,7 +45,7 @@ def lines_from_column(
 ) -> DataFrame:
     """Split whole texts into ``(object_id, line_no, line)`` rows.
 
-    Rows repeating an id count once.  Lines end at CR LF, LF or a lone CR; a
+    Rows repeating an id are exact copies and count once.  Lines end at CR LF, LF or a lone CR; a
     terminator at the very end adds no empty line, so an empty text has no
     lines while blank lines inside are kept.  A leading byte-order mark is
     removed and NULL texts give no rows.  ``line_no`` is 1-based.
@@ -49,7 +58,8 @@ def lines_from_column(
     parts = F.when(no_bom == "", F.array().cast("array<string>")).otherwise(F.split(body, EOL, -1))
     return (
         texts.where(content.isNotNull())
-        .dropDuplicates([id_col])
+        .select(id_col, text_col)
+        .distinct()
         .select(F.col(id_col).alias("object_id"), F.posexplode(parts).alias("pos", "line"))
         .select("object_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     )
