@@ -24,9 +24,15 @@ def _flag(c: Column) -> Column:
     return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
 
 
-def distinct_objects(store_objects: DataFrame) -> DataFrame:
-    """One listing row per object (listed copies are exact, so ``distinct`` suffices)."""
-    return store_objects.distinct()
+def distinct_objects(store_objects: DataFrame, *columns: Column | str) -> DataFrame:
+    """One listing row per object with the given columns (all without any).
+
+    Listed copies are exact, so ``distinct`` on any projection keeps one row
+    per object; projecting first keeps the scan and the shuffle narrow.
+    Joining per-object attributes to lines needs this: an object listed twice
+    would otherwise count its lines twice.
+    """
+    return (store_objects.select(*columns) if columns else store_objects).distinct()
 
 
 def object_line_counts(lines: DataFrame) -> DataFrame:
@@ -117,11 +123,9 @@ def extension_mismatch(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
     counts = distinct_lines(flags).groupBy("object_id").agg(
         _flag(F.col("comma")).alias("n_comma"), _flag(F.col("tab")).alias("n_tab")
     )
-    named = (
-        distinct_objects(store_objects)
-        .select("object_id", "object_key", extension_of().alias("extension"))
-        .where(F.col("extension") != "")
-    )
+    named = distinct_objects(
+        store_objects, "object_id", "object_key", extension_of().alias("extension")
+    ).where(F.col("extension") != "")
     mismatch = ((F.col("extension") == "csv") & (F.col("n_tab") > F.col("n_comma"))) | (
         (F.col("extension") == "tsv") & (F.col("n_comma") > F.col("n_tab"))
     )
@@ -165,17 +169,15 @@ def line_object_ids(lines: DataFrame) -> DataFrame:
 
 def empty_objects(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Listed objects with no line at all."""
-    return (
-        distinct_objects(store_objects)
-        .join(line_object_ids(lines), "object_id", "left_anti")
-        .select("object_id", "bucket", "object_key", "size_bytes")
+    return distinct_objects(store_objects, "object_id", "bucket", "object_key", "size_bytes").join(
+        line_object_ids(lines), "object_id", "left_anti"
     )
 
 
 def skipped_hidden_objects(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Objects whose base name starts with ``_`` or ``.``, with their line counts (0 if none)."""
-    hidden = distinct_objects(store_objects).where(is_hidden()).select(
-        "object_id", "bucket", "object_key"
+    hidden = distinct_objects(
+        store_objects.where(is_hidden()), "object_id", "bucket", "object_key"
     )
     counts = object_line_counts(lines.join(hidden.select("object_id"), "object_id", "left_semi"))
     return hidden.join(counts, "object_id", "left").select(
@@ -193,7 +195,7 @@ def late_arrivals(store_objects: DataFrame, lag_seconds: int = 86400) -> DataFra
     """Objects that became visible more than ``lag_seconds`` after they were written."""
     lag_us = F.timestamp_diff("MICROSECOND", F.col("last_modified"), F.col("arrived_at"))
     return (
-        distinct_objects(store_objects)
+        distinct_objects(store_objects, "object_id", "object_key", "last_modified", "arrived_at")
         .where(lag_us > F.lit(lag_seconds * 1_000_000))
         .select(
             "object_id",
@@ -209,7 +211,7 @@ def arrival_volume_hourly(store_objects: DataFrame, lines: DataFrame) -> DataFra
     """Objects and lines that became visible in each hour of arrival."""
     t = F.col("arrived_at")
     hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-    objects = distinct_objects(store_objects).select("object_id", hour.alias("hour"))
+    objects = distinct_objects(store_objects, "object_id", hour.alias("hour"))
     return (
         objects.join(object_line_counts(lines), "object_id", "left")
         .groupBy("hour")

@@ -18,22 +18,38 @@ from oddpairs.plans.jobs import lenient_pairs, odd_occurrences_all
 from oddpairs.sources.listing import folder_of, is_hidden, lines_of
 
 
+def odd_pairs_per_object(lines: DataFrame) -> DataFrame:
+    """``(object_id, key, value)`` whose count within the object is odd (lenient parse).
+
+    Parity adds modulo 2, so a sum over objects only needs each object's odd
+    pairs.  Reducing to them before joining per-object attributes (folder,
+    arrival day) shrinks the join input and bounds what one large object
+    contributes to one row per distinct pair.
+    """
+    return (
+        lenient_pairs(lines)
+        .groupBy("object_id", "key", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where((F.col("n") % 2) == 1)
+        .drop("n")
+    )
+
+
 def odd_pairs_per_folder(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Odd-count pairs of each (bucket, folder), each folder counted on its own.
 
-    Hidden objects are left out, as a prefix scan would skip them.  The
-    object-to-folder map is joined to the parsed (narrow) lines; Spark
-    broadcasts it while it is small and otherwise uses a skew-aware
+    Hidden objects are left out, as a prefix scan would skip them.  Each
+    object's odd pairs are joined to its folder; Spark broadcasts the
+    object-to-folder map while it is small and otherwise uses a skew-aware
     sort-merge join.
     """
-    folders = (
-        distinct_objects(store_objects)
-        .where(~is_hidden())
-        .select("object_id", "bucket", folder_of().alias("folder"))
+    folders = distinct_objects(
+        store_objects.where(~is_hidden()), "object_id", "bucket", folder_of().alias("folder")
     )
-    pairs = lenient_pairs(lines).join(folders, "object_id")
     return (
-        pairs.groupBy("bucket", "folder", "key", "value")
+        odd_pairs_per_object(lines)
+        .join(folders, "object_id")
+        .groupBy("bucket", "folder", "key", "value")
         .agg(F.count(F.lit(1)).alias("n"))
         .where((F.col("n") % 2) == 1)
         .drop("n")
@@ -48,11 +64,9 @@ def odd_pairs_as_of(store_objects: DataFrame, lines: DataFrame, cutoff) -> DataF
 
 def parity_changelog(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Per arrival day, the pairs whose count that day is odd, and whether they are now odd."""
-    days = distinct_objects(store_objects).select(
-        "object_id", F.to_date("arrived_at").alias("arrival_day")
-    )
+    days = distinct_objects(store_objects, "object_id", F.to_date("arrived_at").alias("arrival_day"))
     daily = (
-        lenient_pairs(lines)
+        odd_pairs_per_object(lines)
         .join(days, "object_id")
         .groupBy("arrival_day", "key", "value")
         .agg(F.count(F.lit(1)).alias("n"))
