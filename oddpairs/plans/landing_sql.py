@@ -435,3 +435,9 @@ GROUP BY key, value HAVING count(*) = 1"""
 STREAMING_REJECT_COUNTS_SQL = f"""
 WITH {_CLEAN}, {_STRICT}
 SELECT reason, count(*) AS n FROM strict WHERE reason IS NOT NULL GROUP BY reason"""
+
+VALUE_HISTOGRAM_SQL = f"""
+SELECT key, coalesce(map_from_entries(list(struct_pack(k := value, v := n)) FILTER (WHERE value IS NOT NULL)),
+                     MAP {{}}::MAP(INTEGER, BIGINT)) AS histogram
+FROM (SELECT key, value, count(*) AS n FROM {_KV} WHERE key IS NOT NULL GROUP BY key, value) t
+GROUP BY key"""

@@ -33,8 +33,23 @@ def store_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STORE_OBJECTS)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Parquet is split at row-group boundaries, so a small table (one file of
+    two row groups, say) is read by two tasks however many cores there are,
+    and the parsing fused into the scan runs on those two.  A round-robin
+    repartition to the core count then costs a shuffle of at most a few
+    splits and lets parsing use every core.  A large table already yields
+    more partitions than cores and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def object_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, OBJECT_LINES)
+    """The line table, spread over all cores when it is read by fewer tasks."""
+    return spread_small_input(read_table(spark, tables_dir, OBJECT_LINES))
 
 
 def object_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ CASES = {
     "pair_counts": (landing.pair_counts, SQL.PAIR_COUNTS_SQL),
     "odd_pairs": (landing.odd_pairs, SQL.ODD_PAIRS_SQL),
     "values_by_key": (landing.values_by_key, SQL.VALUES_BY_KEY_SQL),
+    "value_histogram": (landing.value_histogram, SQL.VALUE_HISTOGRAM_SQL),
     "odd_value_per_key": (landing.odd_value_per_key, SQL.ODD_VALUE_PER_KEY_SQL),
     "resolved_keys": (landing.resolved_keys, SQL.RESOLVED_KEYS_SQL),
     "xor_shortcut": (landing.xor_shortcut, SQL.XOR_SHORTCUT_SQL),
