@@ -102,17 +102,26 @@ def strict_parse(line: Column | str) -> Column:
     )
 
 
-def failure_check(reason: Column | str, line: Column | str) -> Column:
+def failure_check(reason: Column | str, where: Column | str) -> Column:
     """Boolean column that is true on good rows and raises on a malformed one.
 
-    Use it as a filter condition so that the optimizer cannot prune it away:
-    a malformed data line then fails whatever action runs the plan.
+    ``where`` says which line failed (its text, or its object and line
+    number).  Use the column to decide which rows are kept, so that the
+    optimizer cannot prune it away: a malformed data line then fails whatever
+    action runs the plan.
     """
     reason = _col(reason)
     message = F.concat(
         F.lit("malformed data line ("),
         reason,
         F.lit("): "),
-        F.to_json(F.array(F.substring(_col(line), 1, 200))),
+        F.to_json(F.array(F.substring(_col(where).cast("string"), 1, 200))),
     )
     return F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message))
+
+
+def line_position(object_id: Column | str = "object_id", line_no: Column | str = "line_no") -> Column:
+    """``object <id> line <n>``, naming a line in error messages."""
+    return F.concat(
+        F.lit("object "), _col(object_id).cast("string"), F.lit(" line "), _col(line_no).cast("string")
+    )

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddpairs.operators import parity as Q
 from oddpairs.operators.reports import distinct_objects
 from oddpairs.operators.running import running_totals
-from oddpairs.plans.jobs import lenient_pairs, odd_occurrences_all
-from oddpairs.sources.listing import folder_of, is_hidden, lines_of
+from oddpairs.plans.jobs import lenient_pairs
+from oddpairs.sources.listing import folder_of, is_hidden
 
 
 def odd_pairs_per_object(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def odd_pairs_per_folder(store_objects: DataFrame, lines: DataFrame) -> DataFram
 def odd_pairs_as_of(store_objects: DataFrame, lines: DataFrame, cutoff) -> DataFrame:
     """Odd-count pairs over the objects that had arrived at or before ``cutoff``."""
     arrived = store_objects.where(F.col("arrived_at") <= F.lit(cutoff)).select("object_id")
-    return odd_occurrences_all(lines_of(lines, arrived))
+    return Q.odd_pairs(lenient_pairs(lines, objects=arrived))
 
 
 def parity_changelog(store_objects: DataFrame, lines: DataFrame) -> DataFrame:

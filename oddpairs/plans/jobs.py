@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddpairs.functions import strict as S
 from oddpairs.operators import lines as L
-from oddpairs.operators import parse as P
 from oddpairs.operators import parity as Q
+from oddpairs.operators import parse as P
+from oddpairs.operators.rows import keep_rows
 from oddpairs.session import checkpoint_root
 from oddpairs.sources.lines import LINE_ID, distinct_lines
 
@@ -51,26 +53,54 @@ def _ids(lines: DataFrame, id_cols: list[str] | None) -> list[str]:
     return id_cols
 
 
+def _of_objects(parsed: DataFrame, objects: DataFrame | None) -> DataFrame:
+    """Parsed rows of the given objects only (a semi-join on the narrow parsed rows).
+
+    Joining after parsing moves a few numbers per line instead of the text
+    when Spark cannot broadcast the object set and shuffles both sides.
+    """
+    if objects is None:
+        return parsed
+    return parsed.join(objects.select("object_id"), "object_id", "left_semi")
+
+
 def lenient_pairs(
-    lines: DataFrame, id_cols: list[str] | None = None, signed_keys: bool = False
+    lines: DataFrame,
+    id_cols: list[str] | None = None,
+    signed_keys: bool = False,
+    objects: DataFrame | None = None,
 ) -> DataFrame:
     """Clean, drop headers and parse leniently; one row per distinct line id.
 
-    Without id columns (a scan of real files, where each line is read once)
-    no de-duplication is needed or done.
+    ``objects`` restricts the result to the lines of those objects.  Without
+    id columns (a scan of real files, where each line is read once) no
+    de-duplication is needed or done.
     """
     ids = _ids(lines, id_cols)
     pairs = P.parse_pairs_lenient(
         L.clean_lines(lines.select(*ids, "line")), signed_keys=signed_keys, keep=ids
     )
+    pairs = _of_objects(pairs, objects)
     return distinct_lines(pairs) if ids else pairs
 
 
-def strict_pairs(lines: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
-    """Clean, drop headers and parse strictly; fails on a malformed data line."""
+def strict_pairs(
+    lines: DataFrame, id_cols: list[str] | None = None, objects: DataFrame | None = None
+) -> DataFrame:
+    """Clean, drop headers and parse strictly; fails on a malformed data line.
+
+    With line ids, only the numbers, the reason and the ids go on from the
+    scan; the check runs after the restriction to ``objects``, so malformed
+    lines of other objects do not fail the job, and its error names the
+    object and line number.
+    """
     ids = _ids(lines, id_cols)
-    pairs = P.parse_pairs_strict(L.clean_lines(lines.select(*ids, "line")))
-    return distinct_lines(pairs) if ids else pairs
+    clean = L.clean_lines(lines.select(*ids, "line"))
+    if not ids:
+        return P.parse_pairs_strict(clean)
+    classified = _of_objects(P.classify_strict(clean, keep_line=False), objects)
+    checked = keep_rows(classified, S.failure_check("reason", S.line_position()))
+    return distinct_lines(checked.drop("reason"))
 
 
 def smallest_odd_value(pairs: DataFrame) -> DataFrame:
@@ -95,11 +125,18 @@ def odd_occurrences(
     mode: str | None = LENIENT,
     pick: str | None = ALL,
     id_cols: list[str] | None = None,
+    objects: DataFrame | None = None,
 ) -> DataFrame:
-    """The parity answer in either parse mode, all odd values or the smallest per key."""
+    """The parity answer in either parse mode, all odd values or the smallest per key.
+
+    ``objects`` restricts the answer to the lines of those objects.
+    """
     mode = normalize_setting(mode, MODES, LENIENT)
     pick = normalize_setting(pick, PICKS, ALL)
-    pairs = lenient_pairs(lines, id_cols) if mode == LENIENT else strict_pairs(lines, id_cols)
+    if mode == LENIENT:
+        pairs = lenient_pairs(lines, id_cols, objects=objects)
+    else:
+        pairs = strict_pairs(lines, id_cols, objects=objects)
     return Q.odd_pairs(pairs) if pick == ALL else smallest_odd_value(pairs)
 
 

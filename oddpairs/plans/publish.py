@@ -95,13 +95,16 @@ def merge_published(published: DataFrame, lines: DataFrame, root: str) -> DataFr
         )
     )
     new = parsed if ledger is None else parsed.join(ledger, LINE_ID, "left_anti")
-    if new.isEmpty():
-        return state
 
     version = (versions[-1]["version"] + 1) if versions else 1
     target = _version_path(root, version)
     new.write.mode("overwrite").parquet(f"{target}/merged_lines")
-    merged = spark.read.parquet(f"{target}/merged_lines").where("is_data")
+    written = spark.read.parquet(f"{target}/merged_lines")
+    if written.isEmpty():
+        # Nothing new: no version is committed, so the table is unchanged (the
+        # uncommitted folder is invisible to readers and reused by the next run).
+        return state
+    merged = written.where("is_data")
     new_state = Q.odd_pairs(state.unionByName(Q.odd_pairs(merged.select("key", "value"))))
     new_state.write.mode("overwrite").parquet(f"{target}/pairs")
     commit = spark.createDataFrame(
