@@ -20,6 +20,7 @@ from oddpairs.functions import text as T
 from oddpairs.operators import lines as L
 from oddpairs.operators import parity as Q
 from oddpairs.operators import parse as P
+from oddpairs.plans import compare as CO
 from oddpairs.plans import entry_points as E
 from oddpairs.operators import reports as R
 from oddpairs.operators import stats as S
@@ -427,3 +428,8 @@ def prefix_run_requests(spark: SparkSession, tables_dir: str, output_root: str |
 def prefix_run_status(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Run every request; one status row per run."""
     return _run_requests(spark, tables_dir, output_root).status
+
+
+def mode_answer_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose smallest odd value differs between lenient and quarantined strict parsing."""
+    return CO.mode_answer_differences(src.object_lines(spark, tables_dir))

@@ -441,3 +441,15 @@ SELECT key, coalesce(map_from_entries(list(struct_pack(k := value, v := n)) FILT
                      MAP {{}}::MAP(INTEGER, BIGINT)) AS histogram
 FROM (SELECT key, value, count(*) AS n FROM {_KV} WHERE key IS NOT NULL GROUP BY key, value) t
 GROUP BY key"""
+
+MODE_ANSWER_DIFFERENCES_SQL = f"""
+WITH {_CLEAN}, {_lenient_from('clean')}, {_STRICT},
+l AS (SELECT key, min(value) AS lenient_value FROM (
+        SELECT key, value FROM lenient GROUP BY key, value HAVING count(*) % 2 = 1) t
+      WHERE key IS NOT NULL GROUP BY key),
+s AS (SELECT key, min(value) AS strict_value FROM (
+        SELECT k AS key, v AS value FROM strict WHERE reason IS NULL GROUP BY k, v HAVING count(*) % 2 = 1) t
+      GROUP BY key)
+SELECT coalesce(l.key, s.key) AS key, l.lenient_value, s.strict_value
+FROM l FULL OUTER JOIN s ON l.key = s.key
+WHERE l.lenient_value IS DISTINCT FROM s.strict_value"""

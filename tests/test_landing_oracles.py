@@ -65,6 +65,7 @@ CASES = {
     "parity_changelog": (landing.parity_changelog, SQL.PARITY_CHANGELOG_SQL),
     "published_changes": (landing.published_changes, SQL.PUBLISHED_CHANGES_SQL),
     "incremental_merge_published": (landing.incremental_merge_published, SQL.INCREMENTAL_MERGE_PUBLISHED_SQL),
+    "mode_answer_differences": (landing.mode_answer_differences, SQL.MODE_ANSWER_DIFFERENCES_SQL),
 }
 
 
