@@ -166,8 +166,13 @@ def texts_odd_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combined_odd_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Odd-count pairs over stored-object lines and whole-text uploads counted together."""
-    return J.odd_occurrences_all(union_inputs(spark, tables_dir))
+    """Odd-count pairs over stored-object lines and whole-text uploads counted together.
+
+    The two sources have disjoint object ids, so their union goes straight to
+    the flagship job, which removes re-delivered lines once, after parsing.
+    """
+    lines = union_lines(src.object_lines(spark, tables_dir), split_texts(src.object_texts(spark, tables_dir)))
+    return J.odd_occurrences_all(lines)
 
 
 # --- typed pair table --------------------------------------------------------------
