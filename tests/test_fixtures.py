@@ -13,6 +13,7 @@ from oddpairs.operators import lines as L
 from oddpairs.operators import parse as P
 from oddpairs.plans import jobs as J
 
+# Four small files made up for the test: headers, both delimiters, empty fields.
 FILE_A = ["header1,header2", "1,2", "2,3", "2,3", "2,3", "4,5"]
 FILE_B = ["headerA\theaderB", "1\t2", "4\t5", "4\t5", "3\t0", "3\t0", "3\t0"]
 FILE_C = ["X,Y", ",0", "0,", "0,0", "1,", "1,", "3,"]
@@ -94,6 +95,7 @@ def test_strict_accepted_shapes(spark):
 
 
 def test_strict_failures(spark):
+    # malformed lines made up for the test
     lines = ["10;15", "", "10,abc", "abc,abc", "10\tabc", "abc\t10", "1,2,3"]
     reasons = [r[2] for r in strict_rows(spark, lines)]
     assert reasons == [
@@ -111,7 +113,8 @@ def test_strict_integer_field(spark):
     assert got == [10, 10, 10, 10, 0, 0, None, None, None, None]
 
 
-# Each row: line, lenient pair or None when dropped as a header, strict pair or reason.
+# Lines made up for the test, many deliberately malformed.  Each row: line, lenient
+# pair or None when dropped as a header, strict pair or reason.
 EDGE_CASES = [
     ("1,2", (1, 2), (1, 2)),
     (",", (0, 0), (0, 0)),

@@ -44,6 +44,7 @@ def test_merge_is_symmetric_difference_and_idempotent(spark, tmp_dir):
 
 
 def test_quarantine_keeps_every_data_line_once(spark, tmp_dir):
+    # lines made up for the test, three of them deliberately malformed
     rows = [(1, 1, "h"), (1, 2, "1,2"), (1, 2, "1,2"), (1, 3, "1,abc"), (1, 4, "7"), (1, 5, "1,2,3"), (1, 6, ",")]
     lines = spark.createDataFrame(rows, LINES)
     path = os.path.join(tmp_dir, "q")
@@ -58,6 +59,7 @@ def test_quarantine_keeps_every_data_line_once(spark, tmp_dir):
 
 
 def test_run_requests_statuses_and_outputs(spark, tmp_dir):
+    # a listing, lines and run requests made up for the test
     objects = spark.createDataFrame(
         [
             (1, "landing", "in/a.csv"),
