@@ -15,12 +15,21 @@ from pyspark.sql import functions as F
 RANGES = 1024
 
 
-def running_totals(df: DataFrame, order_col: str, cols: list[str], ranges: int = RANGES) -> DataFrame:
+def running_totals(
+    df: DataFrame,
+    order_col: str,
+    cols: list[str],
+    ranges: int = RANGES,
+    bounds_from: DataFrame | None = None,
+) -> DataFrame:
     """Add ``running_<c>`` for each column: its sum over rows with ``order_col`` <= this row's.
 
-    ``order_col`` must be a non-NULL integer column, unique per row.
+    ``order_col`` must be a non-NULL integer column, unique per row.  Its
+    smallest and largest values are read from ``bounds_from`` when given (a
+    cheap source of the same values, such as the base table), else from ``df``.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    source = df if bounds_from is None else bounds_from
+    bounds = source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return df.select("*", *[F.lit(0).cast("bigint").alias(f"running_{c}") for c in cols])
     lo, hi = int(bounds["lo"]), int(bounds["hi"])

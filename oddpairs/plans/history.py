@@ -93,7 +93,7 @@ def kv_batch_replay(pairs: DataFrame, batch: str = "load_batch") -> DataFrame:
     per_batch = rows.join(changes, batch, "left").select(
         batch, "r", F.coalesce("d", F.lit(0)).cast("bigint").alias("d")
     )
-    return running_totals(per_batch, batch, ["r", "d"]).select(
+    return running_totals(per_batch, batch, ["r", "d"], bounds_from=pairs.select(batch)).select(
         batch,
         F.col("running_r").alias("n_rows"),
         F.col("running_d").alias("n_odd_pairs"),

@@ -16,10 +16,15 @@ from pyspark.sql import SparkSession
 
 # Settings for large runs.  Adaptive execution re-plans joins and coalesces
 # small shuffle partitions; its skew handling splits oversized join partitions
-# (one stored object can hold a large share of all lines).
+# (one stored object can hold a large share of all lines).  Shuffles start
+# from many partitions (size the initial number to about shuffle bytes / 128 MB
+# for the largest input) and adaptive execution merges them towards the
+# advisory size, so partitions fit executor memory at any scale.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
