@@ -146,7 +146,7 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     texts = lines.join(repeated.select(*LINE_ID), LINE_ID, "left_semi").groupBy(*LINE_ID).agg(
-        (F.min("line") == F.max("line")).alias("same_text")
+        (F.count_distinct("line") == 1).alias("same_text")
     )
     return repeated.join(texts, LINE_ID).select(*LINE_ID, "copies", "same_text")
 
