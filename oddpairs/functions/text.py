@@ -35,10 +35,18 @@ def _col(c: Column | str) -> Column:
 DATA_START = (9, 44, 48, 49, 50, 51, 52, 53, 54, 55, 56, 57)
 
 
-def clean_line(line: Column | str) -> Column:
-    """Remove one leading byte-order mark and one trailing carriage return."""
+def clean_line(line: Column | str, bom: bool = True) -> Column:
+    """Remove one leading byte-order mark (unless ``bom`` is off) and one trailing carriage return.
+
+    Lines split from whole texts had the text's mark removed already; for
+    them a mark at the start of a later line is content and stays.
+    """
     line = _col(line)
-    no_bom = F.when(line.startswith(BOM), line.substr(F.lit(2), F.length(line))).otherwise(line)
+    no_bom = (
+        F.when(line.startswith(BOM), line.substr(F.lit(2), F.length(line))).otherwise(line)
+        if bom
+        else line
+    )
     return F.when(
         no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)
     ).otherwise(no_bom)

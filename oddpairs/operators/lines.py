@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from oddpairs.functions import text as T
 
 
-def clean_lines(df: DataFrame, line: str = "line") -> DataFrame:
-    """Remove one leading byte-order mark and one trailing carriage return."""
-    return df.withColumn(line, T.clean_line(line))
+def clean_lines(df: DataFrame, line: str = "line", bom: bool = True) -> DataFrame:
+    """Remove one leading byte-order mark (unless ``bom`` is off) and one trailing carriage return."""
+    return df.withColumn(line, T.clean_line(line, bom))
 
 
 def keep_data_lines(df: DataFrame, line: str = "line", signed_keys: bool = False) -> DataFrame:

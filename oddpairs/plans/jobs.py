@@ -69,16 +69,18 @@ def lenient_pairs(
     id_cols: list[str] | None = None,
     signed_keys: bool = False,
     objects: DataFrame | None = None,
+    bom: bool = True,
 ) -> DataFrame:
     """Clean, drop headers and parse leniently; one row per distinct line id.
 
-    ``objects`` restricts the result to the lines of those objects.  Without
-    id columns (a scan of real files, where each line is read once) no
-    de-duplication is needed or done.
+    ``objects`` restricts the result to the lines of those objects; ``bom``
+    off keeps a leading byte-order mark (for lines split from whole texts).
+    Without id columns (a scan of real files, where each line is read once)
+    no de-duplication is needed or done.
     """
     ids = _ids(lines, id_cols)
     pairs = P.parse_pairs_lenient(
-        L.clean_lines(lines.select(*ids, "line")), signed_keys=signed_keys, keep=ids
+        L.clean_lines(lines.select(*ids, "line"), bom=bom), signed_keys=signed_keys, keep=ids
     )
     pairs = _of_objects(pairs, objects)
     return distinct_lines(pairs) if ids else pairs
@@ -109,10 +111,10 @@ def smallest_odd_value(pairs: DataFrame) -> DataFrame:
 
 
 def odd_occurrences_all(
-    lines: DataFrame, id_cols: list[str] | None = None, signed_keys: bool = False
+    lines: DataFrame, id_cols: list[str] | None = None, signed_keys: bool = False, bom: bool = True
 ) -> DataFrame:
     """Every (key, value) with an odd count over all lines, parsed leniently."""
-    return Q.odd_pairs(lenient_pairs(lines, id_cols, signed_keys))
+    return Q.odd_pairs(lenient_pairs(lines, id_cols, signed_keys, bom=bom))
 
 
 def odd_occurrences_one(lines: DataFrame, id_cols: list[str] | None = None) -> DataFrame:

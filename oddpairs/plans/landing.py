@@ -162,7 +162,7 @@ def signed_key_odd_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def texts_odd_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Odd-count pairs over whole-text uploads, parsed leniently."""
-    return J.odd_occurrences_all(split_texts(src.object_texts(spark, tables_dir)))
+    return J.odd_occurrences_all(split_texts(src.object_texts(spark, tables_dir)), bom=False)
 
 
 def combined_odd_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
