@@ -186,7 +186,7 @@ def test_text_lines_keep_a_mark_inside_the_text(spark):
     from oddpairs.sources.lines import lines_from_column
 
     # a text made up for the test: a mark at the start, and one starting its third line
-    texts = spark.createDataFrame([(1, "﻿1,2\r\n3,4\n﻿5,6\r7,8\n")], "object_id bigint, content string")
+    texts = spark.createDataFrame([(1, "\ufeff1,2\r\n3,4\n\ufeff5,6\r7,8\n")], "object_id bigint, content string")
     lines = lines_from_column(texts)
-    assert [r["line"] for r in lines.orderBy("line_no").collect()] == ["1,2", "3,4", "﻿5,6", "7,8"]
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == ["1,2", "3,4", "\ufeff5,6", "7,8"]
     assert pairs_of(J.odd_occurrences_all(lines, bom=False)) == [(1, 2), (3, 4), (7, 8)]
