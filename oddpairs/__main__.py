@@ -25,12 +25,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--recursive", action="store_true", help="include files at any depth")
     parser.add_argument("--mode", default="lenient", help="lenient (default) or strict")
     parser.add_argument("--pick", default="all", help="all odd values (default) or the smallest one")
+    parser.add_argument("--files", type=int, default=1, help="part files to write (default 1)")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     spark = build_session("oddpairs", master=args.master)
     try:
         written = files_to_tsv_uri(
-            spark, args.input_prefix, args.output, args.recursive, args.mode, args.pick
+            spark, args.input_prefix, args.output, args.recursive, args.mode, args.pick, args.files
         )
         print(f"wrote {written.count()} rows to {args.output}")
     finally:
