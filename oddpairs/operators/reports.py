@@ -192,7 +192,11 @@ def unlisted_line_objects(store_objects: DataFrame, lines: DataFrame) -> DataFra
 
 
 def late_arrivals(store_objects: DataFrame, lag_seconds: int = 86400) -> DataFrame:
-    """Objects that became visible more than ``lag_seconds`` after they were written."""
+    """Objects that became visible more than ``lag_seconds`` after they were written.
+
+    Lags are computed on the stored wall-clock times (no time zone applies);
+    the times are returned as TIMESTAMP, the same wall-clock in a UTC session.
+    """
     lag_us = F.timestamp_diff("MICROSECOND", F.col("last_modified"), F.col("arrived_at"))
     return (
         distinct_objects(store_objects, "object_id", "object_key", "last_modified", "arrived_at")
@@ -200,8 +204,8 @@ def late_arrivals(store_objects: DataFrame, lag_seconds: int = 86400) -> DataFra
         .select(
             "object_id",
             "object_key",
-            "last_modified",
-            "arrived_at",
+            F.col("last_modified").cast("timestamp").alias("last_modified"),
+            F.col("arrived_at").cast("timestamp").alias("arrived_at"),
             F.floor(lag_us / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"),
         )
     )
@@ -219,6 +223,7 @@ def arrival_volume_hourly(store_objects: DataFrame, lines: DataFrame) -> DataFra
             F.count(F.lit(1)).alias("n_objects"),
             F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
         )
+        .select(F.col("hour").cast("timestamp").alias("hour"), "n_objects", "n_lines")
     )
 
 
