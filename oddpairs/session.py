@@ -49,11 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Only a local-mode session without one gets a fresh temporary folder.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server reads spark.checkpoint.dir itself.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set") from None
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")

@@ -43,8 +43,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     splits and lets parsing use every core.  A large table already yields
     more partitions than cores and is returned unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def object_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
