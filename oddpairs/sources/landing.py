@@ -33,15 +33,17 @@ def store_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STORE_OBJECTS)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has cores.
 
     Parquet is split at row-group boundaries, so a small table (one file of
     two row groups, say) is read by two tasks however many cores there are,
-    and the parsing fused into the scan runs on those two.  A round-robin
-    repartition to the core count then costs a shuffle of at most a few
-    splits and lets parsing use every core.  A large table already yields
-    more partitions than cores and is returned unchanged, with no shuffle.
+    and the parsing fused into the scan runs on those two.  Repartitioning to
+    the core count then costs a shuffle of at most a few splits and lets
+    parsing use every core.  Hashing on ``keys`` (the line id) also gives the
+    later de-duplication the partitioning it needs, so it adds no shuffle of
+    its own.  A large table already yields more partitions than cores and is
+    returned unchanged, with no shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -49,12 +51,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without direct access to partitions (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(cores) if partitions < cores else df
+    if partitions >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def object_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The line table, spread over all cores when it is read by fewer tasks."""
-    return spread_small_input(read_table(spark, tables_dir, OBJECT_LINES))
+    return spread_small_input(read_table(spark, tables_dir, OBJECT_LINES), ["object_id", "line_no"])
 
 
 def object_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
