@@ -453,3 +453,56 @@ s AS (SELECT key, min(value) AS strict_value FROM (
 SELECT coalesce(l.key, s.key) AS key, l.lenient_value, s.strict_value
 FROM l FULL OUTER JOIN s ON l.key = s.key
 WHERE l.lenient_value IS DISTINCT FROM s.strict_value"""
+
+_RUNS = rf"""
+runs AS (
+  SELECT DISTINCT run_id, bucket, input_prefix, output_path, recursive,
+         lower(coalesce(mode, 'lenient')) AS mode_used, lower(coalesce(pick, 'all')) AS pick_used
+  FROM prefix_runs),
+pre AS (
+  SELECT *, CASE WHEN mode_used NOT IN ('lenient', 'strict') OR pick_used NOT IN ('all', 'one') THEN 'invalid'
+                 WHEN starts_with(output_path, input_prefix) THEN 'refused' END AS pre_status
+  FROM runs),
+sel AS (
+  SELECT DISTINCT r.run_id, o.object_id
+  FROM pre r JOIN store_objects o ON o.bucket = r.bucket
+  WHERE r.pre_status IS NULL AND starts_with(o.object_key, r.input_prefix)
+    AND NOT regexp_matches(regexp_extract(o.object_key, '[^/]*$'), '^[_.]')
+    AND (r.recursive OR length(substr(o.object_key, length(r.input_prefix) + 1))
+         - length(replace(substr(o.object_key, length(r.input_prefix) + 1), '/', '')) <= 1)),
+{_CLEAN}, {_lenient_from('clean')}, {_STRICT},
+per_run AS (
+  SELECT sel.run_id,
+         CASE WHEN r.mode_used = 'lenient' THEN l.key ELSE s.k END AS key,
+         CASE WHEN r.mode_used = 'lenient' THEN l.value ELSE s.v END AS value,
+         r.mode_used = 'strict' AND s.reason IS NOT NULL AS bad
+  FROM sel JOIN pre r USING (run_id)
+  JOIN lenient l ON l.object_id = sel.object_id
+  JOIN strict s ON s.object_id = l.object_id AND s.line_no = l.line_no),
+run_status AS (
+  SELECT r.run_id,
+         CASE WHEN r.pre_status IS NOT NULL THEN r.pre_status
+              WHEN coalesce(n.n_objects, 0) = 0 THEN 'empty'
+              WHEN coalesce(f.failed, false) THEN 'failed' ELSE 'ok' END AS status,
+         r.mode_used, r.pick_used, coalesce(n.n_objects, 0) AS n_objects
+  FROM pre r
+  LEFT JOIN (SELECT run_id, count(*) AS n_objects FROM sel GROUP BY run_id) n USING (run_id)
+  LEFT JOIN (SELECT run_id, bool_or(bad) AS failed FROM per_run GROUP BY run_id) f USING (run_id)),
+odd AS (SELECT run_id, key, value FROM per_run GROUP BY run_id, key, value HAVING count(*) % 2 = 1),
+answers AS (
+  SELECT o.run_id, o.key, o.value FROM odd o JOIN run_status s USING (run_id)
+  WHERE s.status = 'ok' AND s.pick_used = 'all'
+  UNION ALL
+  SELECT o.run_id, o.key, min(o.value) FROM odd o JOIN run_status s USING (run_id)
+  WHERE s.status = 'ok' AND s.pick_used = 'one' GROUP BY o.run_id, o.key)"""
+
+PREFIX_RUN_REQUESTS_SQL = f"""
+WITH {_RUNS}
+SELECT run_id, key, value FROM answers"""
+
+PREFIX_RUN_STATUS_SQL = f"""
+WITH {_RUNS}
+SELECT s.run_id, s.status, s.mode_used, s.pick_used,
+       CAST(CASE WHEN s.status IN ('invalid', 'refused') THEN 0 ELSE s.n_objects END AS BIGINT) AS n_objects,
+       CAST(CASE WHEN s.status = 'ok' THEN coalesce(a.n_rows, 0) ELSE 0 END AS BIGINT) AS n_rows
+FROM run_status s LEFT JOIN (SELECT run_id, count(*) AS n_rows FROM answers GROUP BY run_id) a USING (run_id)"""

@@ -66,6 +66,8 @@ CASES = {
     "published_changes": (landing.published_changes, SQL.PUBLISHED_CHANGES_SQL),
     "incremental_merge_published": (landing.incremental_merge_published, SQL.INCREMENTAL_MERGE_PUBLISHED_SQL),
     "mode_answer_differences": (landing.mode_answer_differences, SQL.MODE_ANSWER_DIFFERENCES_SQL),
+    "prefix_run_requests": (landing.prefix_run_requests, SQL.PREFIX_RUN_REQUESTS_SQL),
+    "prefix_run_status": (landing.prefix_run_status, SQL.PREFIX_RUN_STATUS_SQL),
 }
 
 
