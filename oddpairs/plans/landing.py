@@ -35,7 +35,7 @@ from oddpairs.sources import landing as src
 from oddpairs.sources.lines import distinct_lines, lines_from_column as split_texts, union_inputs as union_lines
 from oddpairs.sources.listing import lines_of, select_objects
 
-# Settings of the published example runs.
+# Bucket, prefix and output folder used when a job is run without its own.
 DEFAULT_BUCKET = "landing"
 DEFAULT_PREFIX = "batch/"
 DEFAULT_OUTPUT = "results/odd_pairs"
