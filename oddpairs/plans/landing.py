@@ -90,30 +90,37 @@ def union_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines that start with an ASCII digit, a comma or a tab (headers dropped)."""
     return per_line(spark, tables_dir, L.keep_data_lines)
 
 
 def keep_digit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines with an empty key filled as 0, kept when they then start with a digit."""
     return per_line(spark, tables_dir, L.keep_digit_lines)
 
 
 def fill_empty_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines with a trailing comma or tab rewritten as ',0'."""
     return per_line(spark, tables_dir, L.fill_empty_value)
 
 
 def fill_empty_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines with a leading comma or tab rewritten as '0,'."""
     return per_line(spark, tables_dir, L.fill_empty_key)
 
 
 def fill_empty_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines zero-filled on the value side, then on the key side."""
     return per_line(spark, tables_dir, L.fill_empty_fields)
 
 
 def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines split at every comma and tab, with the number of fields."""
     return per_line(spark, tables_dir, L.split_fields)
 
 
 def detect_delimiter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines labelled with their delimiter: comma, else tab, else NULL."""
     return per_line(spark, tables_dir, L.detect_delimiter)
 
 
@@ -130,10 +137,12 @@ def int_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_pairs_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines parsed leniently into (object_id, line_no, key, value)."""
     return J.lenient_pairs(src.object_lines(spark, tables_dir))
 
 
 def parse_pairs_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines parsed strictly; a malformed data line fails the job, naming it."""
     return J.strict_pairs(src.object_lines(spark, tables_dir))
 
 
@@ -179,34 +188,42 @@ def combined_odd_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per distinct (key, value) of the typed pair table, NULL a group."""
     return Q.pair_counts(src.kv_pairs(spark, tables_dir))
 
 
 def odd_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (key, value) of the typed pair table with an odd number of rows."""
     return Q.odd_pairs(src.kv_pairs(spark, tables_dir))
 
 
 def values_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All non-NULL values of each key, ascending, repeats included."""
     return Q.values_by_key(src.kv_pairs(spark, tables_dir))
 
 
 def value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, a map from each non-NULL value to its number of rows."""
     return Q.value_histogram(src.kv_pairs(spark, tables_dir))
 
 
 def odd_value_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, its smallest odd-count value, or NULL when none."""
     return Q.odd_value_per_key(src.kv_pairs(spark, tables_dir))
 
 
 def resolved_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys with an odd-count value and their smallest such value."""
     return Q.resolved_keys(src.kv_pairs(spark, tables_dir))
 
 
 def xor_shortcut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key with an odd number of rows, the XOR of its values."""
     return Q.xor_shortcut(src.kv_pairs(spark, tables_dir))
 
 
 def contract_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key: rows, distinct values, odd-count values and whether exactly one is odd."""
     return Q.contract_audit(src.kv_pairs(spark, tables_dir))
 
 
@@ -276,54 +293,66 @@ def strict_files_to_tsv(
 
 
 def object_line_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object: blank, header, comma and tab lines, CR endings, mark, longest line."""
     return R.object_line_profile(src.object_lines(spark, tables_dir))
 
 
 def mid_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header-like lines after line 1, a sign of concatenated files."""
     return per_line(spark, tables_dir, R.mid_file_headers)
 
 
 def reject_summary_by_object(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object: lines by outcome (header, parsed, each rejection reason)."""
     return R.reject_summary_by_object(src.object_lines(spark, tables_dir))
 
 
 def extension_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose .csv/.tsv name disagrees with the delimiter their data lines use."""
     return R.extension_mismatch(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line ids delivered more than once, with copies and whether their texts agree."""
     return R.duplicate_deliveries(src.object_lines(spark, tables_dir))
 
 
 def listing_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects listed more than once, and whether the listed rows agree."""
     return R.listing_duplicates(src.store_objects(spark, tables_dir))
 
 
 def empty_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed objects with no line at all."""
     return R.empty_objects(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
 
 
 def skipped_hidden_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects a prefix scan skips (base name starting with '_' or '.'), with line counts."""
     return R.skipped_hidden_objects(
         src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir)
     )
 
 
 def unlisted_line_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object ids with lines but missing from the listing."""
     return R.unlisted_line_objects(
         src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir)
     )
 
 
 def null_pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load batch: rows and rows with an unparsed key, value or both."""
     return R.null_pair_report(src.kv_pairs(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, lag_seconds: int = 86400) -> DataFrame:
+    """Objects that became visible more than ``lag_seconds`` after they were written."""
     return R.late_arrivals(src.store_objects(spark, tables_dir), lag_seconds)
 
 
 def arrival_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects and lines that became visible in each hour."""
     return R.arrival_volume_hourly(
         src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir)
     )
@@ -343,20 +372,24 @@ def hot_keys_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct keys and distinct pairs of the typed pair table."""
     return S.approx_distinct_keys(src.kv_pairs(spark, tables_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys holding at least 1% of the typed pair rows, with their shares."""
     return S.approx_heavy_keys(src.kv_pairs(spark, tables_dir))
 
 
 def object_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of lines per object, exact maximum."""
     return S.object_size_quantiles(src.object_lines(spark, tables_dir))
 
 
 def sample_lines(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 0
 ) -> DataFrame:
+    """A repeatable Bernoulli sample of the distinct lines."""
     return S.sample_lines(src.object_lines(spark, tables_dir), fraction, seed)
 
 
@@ -367,20 +400,24 @@ DEFAULT_CUTOFF = datetime(2026, 12, 1)
 
 
 def odd_pairs_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odd-count pairs of each (bucket, folder), each folder counted on its own."""
     return H.odd_pairs_per_folder(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
 
 
 def odd_pairs_as_of(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Odd-count pairs over the objects that had arrived by ``cutoff``."""
     return H.odd_pairs_as_of(
         src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir), cutoff
     )
 
 
 def parity_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day, the pairs whose parity changed and whether they are now odd."""
     return H.parity_changelog(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
 
 
 def kv_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each load batch: rows so far and pairs with an odd count so far."""
     return H.kv_batch_replay(src.kv_pairs(spark, tables_dir))
 
 
@@ -396,6 +433,7 @@ def quarantine_parse(spark: SparkSession, tables_dir: str, output: str | None =
 def odd_occurrences_quarantined(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Smallest odd value per key over well-formed lines; malformed ones are written to a quarantine."""
     output = output or scratch_dir(spark, "odd_occurrences_quarantined")
     return QU.odd_occurrences_quarantined(src.object_lines(spark, tables_dir), output)
 
@@ -411,6 +449,7 @@ def incremental_merge_published(
 
 
 def published_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert and delete actions that merge the new odd pairs into the published table."""
     return PU.published_changes(
         src.published_pairs(spark, tables_dir), J.lenient_pairs(src.object_lines(spark, tables_dir))
     )
