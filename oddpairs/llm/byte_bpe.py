@@ -138,13 +138,13 @@ def decode_ids(tokens: DataFrame, ranks: str | None = None, ids_col: str = "ids"
     """
     path = _ranks_path(ranks)
     kept = tokens.drop(into)
-    at = kept.columns.index(ids_col)
+    names, at = [*kept.columns, into], kept.columns.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(path)
         for batch in batches:
             ids = (x.as_py() for x in batch.column(at))
             texts = pa.array((None if x is None else coder.decode(np.frombuffer(x, "<u4")) for x in ids), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*kept.columns, into])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=names)
 
     return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField(into, BinaryType())]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddpairs.llm import byte_bpe, language, packing, quality, shards, token_counts, urls
+from oddpairs.llm import byte_bpe, language, packing, private, quality, shards, token_counts, urls
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def documents_without_private_data(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
+    """Every document's text with surrogates for personal data and secrets, and how many there are."""
+    return private.replace_private(read(spark, folder, "documents"), key)

@@ -32,7 +32,7 @@ class Rule(NamedTuple):
     most: float | None = None
 
 
-# Ratios are per word, per letter (shouted: capitals) or per line that holds a word.  A stutter repeats the word before it.
+# Ratios are per word, per character of words (shouted: capitals) or per line that holds a word.  A stutter repeats the word before it.
 RULES = (
     Rule("mean_word_chars", 2, 15),
     Rule("symbol_ratio", most=0.1),
@@ -101,7 +101,6 @@ def measures(text: Column) -> Column:
             F.size(F.filter(words, lambda w: F.lower(F.rtrim(w, F.lit(".,;:!?"))).isin(STOP_WORDS))).alias("n_stop_words"),
             F.size(F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, i - 1)))).alias("n_stutters"),
             count_characters(text, r"[^\p{Lu}]").alias("n_upper"),
-            count_characters(text, r"[^\p{L}]").alias("n_letters"),
             F.size(lines).alias("n_lines"),
         )
         return let(
@@ -113,7 +112,7 @@ def measures(text: Column) -> Column:
                 per(c["n_stop_words"], c["n_words"]).alias("stop_word_ratio"),
                 per(c["n_stutters"], c["n_words"]).alias("stutter_ratio"),
                 per(c["n_dup_lines"], c["n_lines"]).alias("repeated_line_ratio"),
-                per(c["n_upper"], c["n_letters"]).alias("shouted_ratio"),
+                per(c["n_upper"], c["word_chars"]).alias("shouted_ratio"),
             ),
         )
 

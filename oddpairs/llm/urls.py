@@ -67,14 +67,12 @@ def buckets(host: Column, path: Column) -> Column:
 
     def grams(text: Column, seed: int) -> Column:
         padded = F.concat(F.lit("^"), text, F.lit("$"))
-        each = [
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(padded) - (n - 1), F.lit(1))),
-                lambda i, n=n: F.pmod(F.xxhash64(F.lit(seed), F.substring(padded, i, F.lit(n))), F.lit(BUCKETS)).cast("int"),
-            )
-            for n in SIZES
-        ]
-        return F.concat(*each)
+
+        def of_size(n: int) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - (n - 1), F.lit(1)))
+            return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.lit(seed), F.substring(padded, i, F.lit(n))), F.lit(BUCKETS)).cast("int"))
+
+        return F.concat(*map(of_size, SIZES))
 
     return F.array_distinct(F.concat(grams(host, 0), grams(path, 1)))
 
