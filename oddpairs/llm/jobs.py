@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddpairs.llm import byte_bpe, language, packing, private, quality, shards, token_counts, urls
+from oddpairs.llm import byte_bpe, language, near_copies, near_vectors, packing, private, quality, shards, token_counts, urls
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_private_data(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
     """Every document's text with surrogates for personal data and secrets, and how many there are."""
     return private.replace_private(read(spark, folder, "documents"), key)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.group_near_copies(read(spark, folder, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal vectors that every embedding belongs to, and whether it stays."""
+    return near_vectors.group_near_vectors(read(spark, folder, "embeddings"))
