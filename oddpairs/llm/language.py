@@ -134,7 +134,12 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.3, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a known language with at least this score."""
+    """The rows of ``docs``, with all their columns, whose text is in a known language with at least this score.
+
+    Without a model there are no languages to tell apart, and every text with a letter stays.
+    """
+    if model is None:
+        return docs.filter(docs[text_col].rlike(r"\p{L}"))
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -217,3 +217,23 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     first = named.filter("component is not null").groupBy("component").agg(F.min("id").alias("first"))
     out = named.join(first, "component", "left").select("id", "n_shingles", F.coalesce("first", "id").alias("component_id"))
     return out.withColumnRenamed("id", id_col)
+
+
+def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, less all but one of each group of near copies.
+
+    The row with the smallest id stays; a row without an id counts as smallest.
+    Of rows that repeat both id and text one stays.  Null and empty texts stay.
+    """
+    key = F.xxhash64(docs[id_col], docs[text_col])
+    rows = docs.select(F.struct(docs[id_col].alias("id"), key.alias("key")).alias("id"), docs[text_col].alias("text"))
+    stored = scratch_dir(docs.sparkSession, "kept-copies")
+    groups = group_near_copies(rows, "id", "text")
+    groups.filter("id = component_id").groupBy("id.key").count().write.parquet(stored)
+    kept_keys = docs.sparkSession.read.parquet(stored)
+    keys = kept_keys.select(F.col("key").alias("__key"), F.col("count").alias("__rows"))
+    found = docs.withColumn("__key", key).join(keys, "__key")
+    if not kept_keys.filter("count > 1").isEmpty():
+        repeated = found.filter("__rows > 1").dropDuplicates(["__key"])
+        found = found.filter("__rows = 1").union(repeated)
+    return found.select(*docs.columns)
