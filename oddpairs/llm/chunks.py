@@ -30,7 +30,7 @@ class Memo(dict):
     ``longest`` characters, so its memory has a bound whatever the texts hold.
     """
 
-    def __init__(self, answer: Callable, limit: int = 500_000, longest: int = 80):
+    def __init__(self, answer: Callable, limit: int = 1_000_000, longest: int = 80):
         super().__init__()
         self.answer, self.limit, self.longest = answer, limit, longest
 

@@ -44,7 +44,7 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_chunk = chunks.Memo(self._encode_chunk, limit=100_000)
+        self.by_chunk = chunks.Memo(self._encode_chunk, limit=400_000)
         self.by_piece = chunks.Memo(self._encode)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
