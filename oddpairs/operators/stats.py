@@ -14,11 +14,6 @@ from oddpairs.sources.lines import LINE_ID, distinct_lines
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
-# Rows of the sample that nominates heavy-key candidates.
-HEAVY_SAMPLE_ROWS = 2_000_000
-# A key is a candidate when it holds this share of the sample (half the
-# reporting threshold, many standard deviations below it for this sample size).
-CANDIDATE_FACTOR = 0.5
 
 
 def top_keys(pairs: DataFrame, n: int = 20, key: str = "key") -> DataFrame:
@@ -44,35 +39,16 @@ def approx_distinct_keys(pairs: DataFrame, key: str = "key", value: str = "value
     )
 
 
-def approx_heavy_keys(
-    pairs: DataFrame, threshold: float = 0.01, key: str = "key", seed: int = 17
-) -> DataFrame:
+def approx_heavy_keys(pairs: DataFrame, threshold: float = 0.01, key: str = "key") -> DataFrame:
     """Keys holding at least ``threshold`` of the non-NULL-key rows, with their shares.
 
-    A Bernoulli sample of about :data:`HEAVY_SAMPLE_ROWS` rows nominates
-    candidates (sample share of at least half the threshold).  There can be
-    at most ``1 / (CANDIDATE_FACTOR * threshold)`` of them, a proven bound,
-    so they are broadcast; their exact counts then come from one partial
-    aggregate over the full table.  Reported shares are exact; only a miss in
-    the nomination is left to chance, and that is many standard deviations
-    away for this sample size.
+    One count per key, combined before the shuffle, finds every such key and its
+    exact share, whatever the table's size.
     """
     rows = pairs.where(F.col(key).isNotNull())
-    total = rows.count()
-    if total == 0:
-        return rows.select(key, F.lit(0.0).alias("share")).limit(0)
-    fraction = min(1.0, HEAVY_SAMPLE_ROWS / total)
-    sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1 else rows
-    candidates = (
-        sample.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .where(F.col("c") >= F.lit(CANDIDATE_FACTOR * threshold * fraction * total))
-        .select(key)
-    )
-    exact = rows.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(
-        (F.count(F.lit(1)) / F.lit(float(total))).alias("share")
-    )
-    return exact.where(F.col("share") >= threshold)
+    total = float(max(1, rows.count()))
+    shares = rows.groupBy(key).agg((F.count(F.lit(1)) / F.lit(total)).alias("share"))
+    return shares.where(F.col("share") >= threshold)
 
 
 def object_size_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -16,6 +16,8 @@ value per task before the second shuffle.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,12 +145,23 @@ def odd_occurrences(
 
 
 class OutputInsideInput(ValueError):
-    """The output folder lies inside the input prefix: it could delete or re-read its input."""
+    """The output folder is, holds or lies inside the input: writing it could delete or re-read the input."""
+
+
+def _normal_path(path: str) -> str:
+    """``path`` without ``.``, ``..``, doubled or trailing slashes; a URI keeps its scheme and host."""
+    scheme, mark, rest = path.partition("://")
+    if not mark:
+        return posixpath.normpath(path) if path else ""
+    host, slash, inner = rest.partition("/")
+    return f"{scheme}://{host}" + posixpath.normpath("/" + inner).rstrip("/")
 
 
 def check_output_outside(prefix: str, output: str) -> None:
-    if output.startswith(prefix):
-        raise OutputInsideInput(f"output {output!r} starts with the input prefix {prefix!r}")
+    """Refuse an output that starts with the input prefix, or whose folder holds what the prefix selects."""
+    source, target = _normal_path(prefix), _normal_path(output)
+    if output.startswith(prefix) or target.startswith(source) or source.startswith(target.rstrip("/") + "/"):
+        raise OutputInsideInput(f"output {output!r} overlaps the input prefix {prefix!r}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

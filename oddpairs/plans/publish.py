@@ -44,7 +44,9 @@ def committed_versions(spark: SparkSession, root: str) -> list:
     """Committed versions, oldest first (one small row each)."""
     try:
         commits = spark.read.parquet(_commits_path(root))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return []
     return commits.orderBy("version").collect()
 

@@ -38,6 +38,10 @@ def classify_data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Given when reading back: without any data line there are no files to infer it from.
+STORED_SCHEMA = "object_id bigint, line_no int, key int, value int, line string, reason string, outcome string"
+
+
 def write_quarantined(lines: DataFrame, path: str) -> None:
     """Classify and write both tables under ``path`` in one job."""
     classify_data_lines(lines).write.mode("overwrite").partitionBy("outcome").parquet(path)
@@ -45,7 +49,7 @@ def write_quarantined(lines: DataFrame, path: str) -> None:
 
 def read_typed_pairs(spark: SparkSession, path: str) -> DataFrame:
     return (
-        spark.read.parquet(path)
+        spark.read.schema(STORED_SCHEMA).parquet(path)
         .where(F.col("outcome") == OK)
         .select(*LINE_ID, "key", "value")
     )
@@ -53,7 +57,7 @@ def read_typed_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return (
-        spark.read.parquet(path)
+        spark.read.schema(STORED_SCHEMA).parquet(path)
         .where(F.col("outcome") == REJECTED)
         .select(*LINE_ID, "line", "reason")
     )

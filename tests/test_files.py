@@ -8,7 +8,7 @@ import os
 import pytest
 
 from oddpairs.plans import entry_points as E
-from oddpairs.plans.jobs import OutputInsideInput
+from oddpairs.plans.jobs import OutputInsideInput, check_output_outside
 from oddpairs.sinks import tsv
 from oddpairs.sources import files
 
@@ -23,14 +23,14 @@ def write(path: str, text: str, binary: bytes | None = None) -> None:
 def store(tmp_dir):
     root = os.path.join(tmp_dir, "bucket")
     # file1: CSV without a final newline; file2: TSV with CRLF and a byte-order mark
-    write(f"{root}/input/file1.csv", "header1,header2\n1,2\n2,3\n2,3\n2,3\n4,5")
-    write(f"{root}/input/file2.csv", "\ufeffheaderA headerB\r\n1\t2\r\n4\t5\r\n4\t5\r\n3\t0\r\n3\t0\r\n3\t0\r\n")
+    write(f"{root}/input/file1.csv", "stock,shelf\n12,40\n12,40\n12,41\n90,7\n15,3")
+    write(f"{root}/input/file2.csv", "\ufeffstock shelf\r\n12\t41\r\n61\t8\r\n61\t8\r\n61\t8\r\n")
     # a folder matching the prefix, with a file one level down and one deeper
-    write(f"{root}/input_more/part.tsv", "X,Y\n,0\n0,\n0,0\n1,\n1,\n3,\n")
+    write(f"{root}/input_more/part.tsv", "a;b\n77,\n77,\n77,\n,5\n")
     write(
         f"{root}/input_more/deep/part.gz",
         "",
-        gzip.compress("apples\toranges\n1\t\n\t0\n0\t\n4\t5\n3\t\n".encode()),
+        gzip.compress("first\tsecond\n\t19\n33\t\n15\t3\n".encode()),
     )
     # hidden and temporary names are skipped by prefix scans
     write(f"{root}/input_more/_tmp.csv", "9,9\n")
@@ -52,7 +52,7 @@ def test_prefix_scan_reads_one_level(spark, store):
 def test_recursive_scan_reads_all_depths_and_gzip(spark, store):
     lines = files.scan_recursive_files(spark, f"{store}/input")
     texts = [r["line"] for r in lines.collect()]
-    assert "apples\toranges" in texts
+    assert "first\tsecond" in texts
     assert "9,9" not in texts and "8,8" not in texts
 
 
@@ -60,19 +60,19 @@ def test_line_endings_and_bom_are_handled(spark, store):
     lines = files.scan_prefix_files(spark, f"{store}/input/file2")
     texts = [r["line"] for r in lines.collect()]
     assert all(not t.endswith("\r") for t in texts)
-    assert texts[1:] == ["1\t2", "4\t5", "4\t5", "3\t0", "3\t0", "3\t0"]
+    assert texts[1:] == ["12\t41", "61\t8", "61\t8", "61\t8"]
 
 
 def test_files_to_tsv_end_to_end(spark, store, tmp_dir):
     out = os.path.join(tmp_dir, "out", "result")
     got = E.files_to_tsv_uri(spark, f"{store}/input", out, recursive=True)
-    assert odd(got) == [(0, 0), (1, 0), (2, 3), (3, 0)]
+    assert odd(got) == [(0, 5), (0, 19), (33, 0), (61, 8), (77, 0), (90, 7)]
     parts = [n for n in os.listdir(out) if n.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(out, parts[0]), encoding="utf-8") as f:
         content = f.read()
     assert content.splitlines()[0] == "key\tvalue"
-    assert sorted(content.splitlines()[1:]) == ["0\t0", "1\t0", "2\t3", "3\t0"]
+    assert sorted(content.splitlines()[1:]) == ["0\t19", "0\t5", "33\t0", "61\t8", "77\t0", "90\t7"]
     assert "\r" not in content
 
 
@@ -80,7 +80,7 @@ def test_files_to_tsv_replaces_the_folder(spark, store, tmp_dir):
     out = os.path.join(tmp_dir, "out", "again")
     E.files_to_tsv_uri(spark, f"{store}/input/file1", out)
     E.files_to_tsv_uri(spark, f"{store}/input/file2", out)
-    assert odd(tsv.read_tsv(spark, out, tsv.PAIR_SCHEMA)) == [(1, 2), (3, 0)]
+    assert odd(tsv.read_tsv(spark, out, tsv.PAIR_SCHEMA)) == [(12, 41), (61, 8)]
 
 
 def test_output_inside_input_is_refused(spark, store):
@@ -88,6 +88,26 @@ def test_output_inside_input_is_refused(spark, store):
         E.files_to_tsv_uri(spark, f"{store}/input", f"{store}/input_out")
 
 
+@pytest.mark.parametrize("output", ["/data/in", "/data/in/", "/data", "/data/x/../in", "/data//in/sub", "/"])
+def test_output_that_overlaps_the_input_is_refused(output):
+    with pytest.raises(OutputInsideInput):
+        check_output_outside("/data/in/", output)
+
+
+def test_output_beside_the_input_is_accepted():
+    check_output_outside("/data/in/", "/data/out")
+    check_output_outside("s3a://b/in/", "s3a://b/out/in")
+    check_output_outside("batch/", "results/odd_pairs")
+
+
+def test_pattern_characters_in_a_prefix_are_plain_text(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "lot [a-c]*{1,2}?")
+    write(f"{root}/one.csv", "7,1\n")
+    write(f"{tmp_dir}/lot b1x/one.csv", "8,1\n")
+    assert [r["line"] for r in files.scan_prefix_files(spark, f"{root}/o").collect()] == ["7,1"]
+    assert [r["line"] for r in files.scan_recursive_files(spark, f"{tmp_dir}/lot [").collect()] == ["7,1"]
+
+
 def test_strict_failure_writes_nothing(spark, tmp_dir):
     root = os.path.join(tmp_dir, "bad")
     # a deliberately malformed line for the strict parser

@@ -123,3 +123,26 @@ def test_parity_operators_on_typed_pairs(spark):
     xor = {r["key"]: r["xor_value"] for r in Q.xor_shortcut(kv).collect()}
     assert xor == {1: 6}
     assert pairs(odd_occurrences_all(spark.createDataFrame([(1, 1, "1,6")], LINES))) == [(1, 6)]
+
+
+def test_quarantine_of_headers_only_is_empty(spark, tmp_dir):
+    from oddpairs.plans import quarantine
+
+    schema = "object_id bigint, line_no int, line string"
+    for name, rows in (("headers", [(1, 1, "stock,shelf")]), ("nothing", [])):
+        path = f"{tmp_dir}/{name}"
+        assert quarantine.quarantine_parse(spark.createDataFrame(rows, schema), path).count() == 0
+        assert quarantine.read_quarantine(spark, path).count() == 0
+
+
+def test_a_run_that_cannot_write_fails_alone(spark, tmp_dir):
+    import os
+
+    from oddpairs.plans.runs import write_outputs
+
+    # a plain file stands where the first run's folder should go
+    with open(os.path.join(tmp_dir, "taken"), "w") as f:
+        f.write("x")
+    answers = spark.createDataFrame([(1, 5, 6), (2, 7, 8)], "run_id bigint, key int, value int")
+    assert write_outputs(answers, [(1, f"{tmp_dir}/taken/out"), (2, f"{tmp_dir}/free")]) == {1}
+    assert any(name.startswith("part-") for name in os.listdir(f"{tmp_dir}/free"))

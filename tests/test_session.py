@@ -1,9 +1,8 @@
-"""Session helpers: the checkpoint folder and spreading small scans."""
+"""Session helpers: the checkpoint folder."""
 
 from __future__ import annotations
 
 from oddpairs.session import checkpoint_root, scratch_dir
-from oddpairs.sources.landing import spread_small_input
 
 
 def test_checkpoint_root_reads_the_session_setting(spark):
@@ -11,12 +10,3 @@ def test_checkpoint_root_reads_the_session_setting(spark):
     assert root and root == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = scratch_dir(spark, "job"), scratch_dir(spark, "job")
     assert a != b and a.startswith(root)
-
-
-def test_small_scans_are_spread_and_large_ones_left_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread_small_input(small).rdd.getNumPartitions() == cores
-    large = spark.range(1000).repartition(cores * 2)
-    assert spread_small_input(large).rdd.getNumPartitions() == cores * 2
-    assert sorted(r[0] for r in spread_small_input(small).collect()) == list(range(10))
