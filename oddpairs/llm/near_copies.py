@@ -27,6 +27,7 @@ from oddpairs.session import scratch_dir
 SHARED_PERCENT = 75
 MOST_SHARED = 4  # the largest number of shared shingles that a prefix is lengthened for
 CHECK_COST = 8  # of comparing two sets, in rows of the join
+TRIED = 8  # members of a large group, per shingle, that others are compared with before all of them
 PER_BUCKET = 2_000_000  # shingles that a task holds at a time
 
 
@@ -165,6 +166,15 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(100 * common >= SHARED_PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
+def _between_groups(rows: DataFrame, group: DataFrame) -> DataFrame:
+    """The rows of shingles that more than one group holds, with their group and the largest one there."""
+    named = rows.join(group.withColumnRenamed("node", "class"), "class", "left")
+    named = named.withColumn("component", F.coalesce("component", "class"))
+    groups = named.groupBy("token", "component").agg(F.count("*").alias("held")).groupBy("token")
+    mixed = groups.agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
+    return kept(named.join(mixed, "token").select("token", "class", "n", "matches", "component", "largest"))
+
+
 def link_classes(sets: DataFrame) -> DataFrame:
     """The component of every class that is linked to another: ``node, component``."""
     near = 100 * F.least("n_a", "n_b") >= SHARED_PERCENT * F.greatest("n_a", "n_b")
@@ -176,14 +186,20 @@ def link_classes(sets: DataFrame) -> DataFrame:
         F.col("first.class").alias("a"), F.col("class").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b")
     )
     ties = kept(_linked(led.filter((F.col("a") != F.col("b")) & near).select("a", "b").distinct(), sets))
-    group = components(ties)
+
+    # What the leaders missed often has a partner among others of the group that it meets: try some of those first.
+    open_rows = _between_groups(rows, components(ties))
+    apart = F.col("component") != F.col("largest")
+    order = F.xxhash64("class", "token")
+    inside = open_rows.filter(~apart).groupBy("token", F.pmod(order, F.lit(TRIED)).alias("bin"))
+    tried = inside.agg(F.min(F.struct(order.alias("order"), "class", "n")).alias("first"))
+    bridges = open_rows.filter(apart).join(tried, "token").select(
+        F.col("first.class").alias("a"), F.col("class").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b")
+    )
+    ties = kept(ties.union(_linked(bridges.filter(near).select("a", "b").distinct(), sets)))
 
     # A pair within a group adds nothing.  At each shingle, all but the largest group look for partners in others.
-    named = rows.join(group.withColumnRenamed("node", "class"), "class", "left")
-    named = named.withColumn("component", F.coalesce("component", "class"))
-    groups = named.groupBy("token", "component").agg(F.count("*").alias("held")).groupBy("token")
-    mixed = groups.agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
-    open_rows = kept(named.join(mixed, "token").select("token", "class", "n", "matches", "component", "largest"))
+    open_rows = _between_groups(rows, components(ties))
     x, y = (open_rows.select("token", *(F.col(c).alias(f"{c}_{s}") for c in open_rows.columns[1:])) for s in "ab")
     once = (F.col("component_b") == F.col("largest_b")) | (F.col("class_a") < F.col("class_b"))
     met = x.filter("component_a <> largest_a").join(y, "token").filter((F.col("component_a") != F.col("component_b")) & once & near)
