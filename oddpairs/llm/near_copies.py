@@ -172,18 +172,19 @@ def _between_groups(rows: DataFrame, group: DataFrame) -> DataFrame:
     named = named.withColumn("component", F.coalesce("component", "class"))
     groups = named.groupBy("token", "component").agg(F.count("*").alias("held")).groupBy("token")
     mixed = groups.agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
-    return kept(named.join(mixed, "token").select("token", "class", "n", "matches", "component", "largest"))
+    return kept(named.join(mixed, "token").select("token", "class", "n", "m", "matches", "component", "largest"))
 
 
 def link_classes(sets: DataFrame) -> DataFrame:
     """The component of every class that is linked to another: ``node, component``."""
-    near = 100 * F.least("n_a", "n_b") >= SHARED_PERCENT * F.greatest("n_a", "n_b")
-    rows = sets.select("class", "n", "matches", (F.col("n") - F.size("shared")).alias("own"), F.explode("prefix").alias("token"))
+    # Two sets share at most what either shares with any other, and must share this much of both.
+    near = (100 + SHARED_PERCENT) * F.least("m_a", "m_b") >= SHARED_PERCENT * (F.col("n_a") + F.col("n_b"))
+    rows = sets.select("class", "n", F.size("shared").alias("m"), "matches", F.explode("prefix").alias("token"))
 
     # The class with the fewest shingles of its own leads those that it meets.
-    leaders = rows.groupBy("token").agg(F.min(F.struct("own", "class", "n")).alias("first"), F.count("*").alias("held")).filter("held > 1")
+    leaders = rows.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("m")).alias("own"), "class", "n", "m")).alias("first"), F.count("*").alias("held")).filter("held > 1")
     led = rows.join(leaders, "token").select(
-        F.col("first.class").alias("a"), F.col("class").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b")
+        F.col("first.class").alias("a"), F.col("class").alias("b"), *(F.col(f"{s}{c}").alias(f"{c}_{t}") for c in "nm" for s, t in (("first.", "a"), ("", "b")))
     )
     ties = kept(_linked(led.filter((F.col("a") != F.col("b")) & near).select("a", "b").distinct(), sets))
 
@@ -192,9 +193,9 @@ def link_classes(sets: DataFrame) -> DataFrame:
     apart = F.col("component") != F.col("largest")
     order = F.xxhash64("class", "token")
     inside = open_rows.filter(~apart).groupBy("token", F.pmod(order, F.lit(TRIED)).alias("bin"))
-    tried = inside.agg(F.min(F.struct(order.alias("order"), "class", "n")).alias("first"))
+    tried = inside.agg(F.min(F.struct(order.alias("order"), "class", "n", "m")).alias("first"))
     bridges = open_rows.filter(apart).join(tried, "token").select(
-        F.col("first.class").alias("a"), F.col("class").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b")
+        F.col("first.class").alias("a"), F.col("class").alias("b"), *(F.col(f"{s}{c}").alias(f"{c}_{t}") for c in "nm" for s, t in (("first.", "a"), ("", "b")))
     )
     ties = kept(ties.union(_linked(bridges.filter(near).select("a", "b").distinct(), sets)))
 
