@@ -29,6 +29,7 @@ from oddpairs.plans import jobs as J
 from oddpairs.plans import publish as PU
 from oddpairs.plans import quarantine as QU
 from oddpairs.plans import runs as RU
+from oddpairs.plans import uploads as U
 from oddpairs.session import scratch_dir
 from oddpairs.sinks import tsv
 from oddpairs.sources import landing as src
@@ -288,6 +289,47 @@ def strict_files_to_tsv(
 
 
 
+def strict_clean_prefix(
+    spark: SparkSession,
+    tables_dir: str,
+    bucket: str = DEFAULT_BUCKET,
+    prefix: str = "feeds/checked/",
+    output: str = "results/checked",
+    output_root: str | None = None,
+) -> DataFrame:
+    """The strict entry point on the checked part of the second feed, which should hold no malformed line."""
+    return E.strict_files_to_tsv(
+        src.feed_objects(spark, tables_dir),
+        src.feed_lines(spark, tables_dir),
+        bucket, prefix, output,
+        output_root or scratch_dir(spark, "strict_clean_prefix"),
+    )
+
+
+# --- files as units ---------------------------------------------------------------
+
+
+def lines_of_both_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of all stored objects, of the landing area and the second feed."""
+    columns = ["object_id", "line_no", "line"]
+    return src.object_lines(spark, tables_dir).select(*columns).union(src.feed_lines(spark, tables_dir).select(*columns))
+
+
+def odd_pairs_without_reuploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odd-count pairs of both feeds, where a file uploaded again under another name counts once."""
+    return U.odd_pairs_without_reuploads(lines_of_both_feeds(spark, tables_dir))
+
+
+def odd_value_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files behind each key that has several odd-count values."""
+    return U.odd_value_sources(src.object_lines(spark, tables_dir), src.store_objects(spark, tables_dir))
+
+
+def strict_without_broken_files(spark: SparkSession, tables_dir: str, broken_path: str | None = None) -> DataFrame:
+    """The strict answer of both feeds without the files that hold a malformed line; those are listed apart."""
+    path = broken_path or scratch_dir(spark, "broken-files")
+    return U.strict_without_broken_files(lines_of_both_feeds(spark, tables_dir), path)
+
 
 # --- line and object reports ------------------------------------------------------
 

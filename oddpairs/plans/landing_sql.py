@@ -506,3 +506,46 @@ SELECT s.run_id, s.status, s.mode_used, s.pick_used,
        CAST(CASE WHEN s.status IN ('invalid', 'refused') THEN 0 ELSE s.n_objects END AS BIGINT) AS n_objects,
        CAST(CASE WHEN s.status = 'ok' THEN coalesce(a.n_rows, 0) ELSE 0 END AS BIGINT) AS n_rows
 FROM run_status s LEFT JOIN (SELECT run_id, count(*) AS n_rows FROM answers GROUP BY run_id) a USING (run_id)"""
+
+# The lines of both feeds, cleaned in the same way.
+_CLEAN_BOTH = _CLEAN.replace(
+    "FROM object_lines",
+    "FROM (SELECT object_id, line_no, line FROM object_lines UNION ALL SELECT object_id, line_no, line FROM feed_lines) b",
+)
+
+ODD_PAIRS_WITHOUT_REUPLOADS_SQL = f"""
+WITH {_CLEAN_BOTH},
+files AS (SELECT object_id, list((line_no, line) ORDER BY line_no) AS content FROM clean GROUP BY object_id),
+firsts AS (SELECT min(object_id) AS object_id FROM files GROUP BY content),
+kept AS (SELECT * FROM clean WHERE object_id IN (SELECT object_id FROM firsts)), {_lenient_from('kept')}
+SELECT key, value FROM lenient GROUP BY key, value HAVING count(*) % 2 = 1"""
+
+ODD_VALUE_SOURCES_SQL = f"""
+WITH {_CLEAN}, {_lenient_from('clean')},
+odd AS (
+  SELECT key, value, count(*) OVER (PARTITION BY key) AS n_values FROM (
+    SELECT key, value FROM lenient WHERE key IS NOT NULL AND value IS NOT NULL
+    GROUP BY key, value HAVING count(*) % 2 = 1) t)
+SELECT l.key, l.value, l.object_id, any_value(o.object_key) AS object_key, count(*) AS n_lines
+FROM lenient l JOIN odd ON l.key = odd.key AND l.value = odd.value AND odd.n_values > 1
+LEFT JOIN (SELECT DISTINCT object_id, object_key FROM store_objects) o ON o.object_id = l.object_id
+GROUP BY l.key, l.value, l.object_id HAVING count(*) % 2 = 1"""
+
+STRICT_WITHOUT_BROKEN_FILES_SQL = f"""
+WITH {_CLEAN_BOTH}, {_STRICT}
+SELECT key, min(value) AS value FROM (
+  SELECT k AS key, v AS value FROM strict
+  WHERE object_id NOT IN (SELECT object_id FROM strict WHERE reason IS NOT NULL)
+  GROUP BY k, v HAVING count(*) % 2 = 1) t
+GROUP BY key"""
+
+STRICT_CLEAN_PREFIX_SQL = f"""
+WITH {_CLEAN.replace("FROM object_lines", "FROM feed_lines")}, {_STRICT},
+chosen AS (
+  SELECT DISTINCT object_id FROM feed_objects
+  WHERE bucket = 'landing' AND starts_with(object_key, 'feeds/checked/')
+    AND NOT regexp_matches(object_key, '(^|/)[_.][^/]*$'))
+SELECT key, min(value) AS value FROM (
+  SELECT k AS key, v AS value FROM strict WHERE object_id IN (SELECT object_id FROM chosen)
+  GROUP BY k, v HAVING count(*) % 2 = 1) t
+GROUP BY key"""

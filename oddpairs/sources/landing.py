@@ -5,7 +5,8 @@ contents.  ``store_objects`` is the listing of stored objects, ``object_lines``
 every line of every object as a line reader yields it, ``object_texts`` small
 files received whole, ``kv_pairs`` pairs already typed by a loader,
 ``published_pairs`` the last published answer and ``prefix_runs`` requests to
-run the job on a prefix.
+run the job on a prefix.  ``feed_objects`` and ``feed_lines`` are the listing and
+the lines of a second feed, with object ids of their own.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ OBJECT_TEXTS = "object_texts"
 KV_PAIRS = "kv_pairs"
 PUBLISHED_PAIRS = "published_pairs"
 PREFIX_RUNS = "prefix_runs"
+FEED_OBJECTS = "feed_objects"
+FEED_LINES = "feed_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -51,3 +54,11 @@ def published_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prefix_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PREFIX_RUNS)
+
+
+def feed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, FEED_OBJECTS)
+
+
+def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, FEED_LINES)

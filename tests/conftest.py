@@ -19,6 +19,8 @@ LANDING_TABLES = (
     "kv_pairs",
     "published_pairs",
     "prefix_runs",
+    "feed_objects",
+    "feed_lines",
 )
 
 

@@ -66,6 +66,10 @@ CASES = {
     "published_changes": (landing.published_changes, SQL.PUBLISHED_CHANGES_SQL),
     "incremental_merge_published": (landing.incremental_merge_published, SQL.INCREMENTAL_MERGE_PUBLISHED_SQL),
     "mode_answer_differences": (landing.mode_answer_differences, SQL.MODE_ANSWER_DIFFERENCES_SQL),
+    "strict_clean_prefix": (landing.strict_clean_prefix, SQL.STRICT_CLEAN_PREFIX_SQL),
+    "odd_pairs_without_reuploads": (landing.odd_pairs_without_reuploads, SQL.ODD_PAIRS_WITHOUT_REUPLOADS_SQL),
+    "odd_value_sources": (landing.odd_value_sources, SQL.ODD_VALUE_SOURCES_SQL),
+    "strict_without_broken_files": (landing.strict_without_broken_files, SQL.STRICT_WITHOUT_BROKEN_FILES_SQL),
     "prefix_run_requests": (landing.prefix_run_requests, SQL.PREFIX_RUN_REQUESTS_SQL),
     "prefix_run_status": (landing.prefix_run_status, SQL.PREFIX_RUN_STATUS_SQL),
 }

@@ -1,0 +1,48 @@
+"""Answers by whole files, on small files made up for the tests with hand-worked results."""
+
+from __future__ import annotations
+
+import os
+
+from oddpairs.plans import uploads as U
+
+
+def line_table(spark, files):
+    rows = [(i, n, line) for i, lines in files.items() for n, line in enumerate(lines, start=1)]
+    return spark.createDataFrame(rows, "object_id bigint, line_no int, line string")
+
+
+def test_a_file_uploaded_again_counts_once(spark):
+    lines = line_table(spark, {
+        1: ["bin,part", "4,9", "4,9", "4,9"],
+        2: ["\ufeffbin,part\r", "4,9\r", "4,9\r", "4,9\r"],  # the same file with a mark and other line ends
+        3: ["Bin,part", "4,9"],  # another header: another file
+        4: ["4,9", "6,"],
+        5: ["6,", "4,9"],  # another order: another file
+    })
+    # (4, 9): 3 + 1 + 1 + 1 lines; (6, 0): 2 lines
+    assert U.odd_pairs_without_reuploads(lines).collect() == []
+    more = lines.union(line_table(spark, {6: ["6,0"], 7: ["6,0"]})).union(lines)  # and every line delivered twice
+    assert [tuple(r) for r in U.odd_pairs_without_reuploads(more).collect()] == [(6, 0)]
+
+
+def test_sources_of_keys_with_several_odd_values(spark):
+    lines = line_table(spark, {1: ["h", "5,1", "5,2", "5,2", "8,3"], 2: ["5,2", "5,1", "5,1"], 3: ["5,x", "8,4", "8,4"]})
+    listing = spark.createDataFrame([(1, "a.csv"), (1, "a.csv")], "object_id bigint, object_key string")
+    # Key 5 has 1 (once in file 1, twice in file 2) and 2 (twice, then once); key 8 only 3.
+    got = sorted(tuple(r) for r in U.odd_value_sources(lines, listing).collect())
+    assert got == [(5, 1, 1, "a.csv", 1), (5, 2, 2, None, 1)]
+
+
+def test_a_broken_file_is_held_back_whole(spark, tmp_dir):
+    # file 2 is deliberately malformed
+    lines = line_table(spark, {1: ["k,v", "1,5", "1,3"], 2: ["1,2", "7,7", "9,9,9", "oops", "3"], 3: ["x,y", ""]})
+    path = os.path.join(tmp_dir, "broken")
+    assert [tuple(r) for r in U.strict_without_broken_files(lines, path).collect()] == [(1, 3)]
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(2, 2)]
+
+
+def test_no_lines_at_all(spark, tmp_dir):
+    lines = line_table(spark, {1: ["1,2"]}).limit(0)
+    assert U.odd_pairs_without_reuploads(lines).collect() == []
+    assert U.strict_without_broken_files(lines, os.path.join(tmp_dir, "broken")).collect() == []
