@@ -137,18 +137,13 @@ def extension_mismatch(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
 def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     """(object_id, line_no) delivered more than once, with copies and whether texts agree.
 
-    Repeated ids are found with a shuffle of the two id columns only; the
-    texts are compared for those ids alone.
+    One pass: the texts of an id agree if two 64-bit hashes of them do, so
+    only numbers are shuffled.
     """
-    repeated = (
-        lines.groupBy(*LINE_ID)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    texts = lines.join(repeated.select(*LINE_ID), LINE_ID, "left_semi").groupBy(*LINE_ID).agg(
-        (F.count_distinct("line") == 1).alias("same_text")
-    )
-    return repeated.join(texts, LINE_ID).select(*LINE_ID, "copies", "same_text")
+    hashed = lines.select(*LINE_ID, F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("second"), "line").alias("h2"))
+    same = (F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))
+    copies = hashed.groupBy(*LINE_ID).agg(F.count(F.lit(1)).alias("copies"), same.alias("same_text"))
+    return copies.where(F.col("copies") > 1)
 
 
 def listing_duplicates(store_objects: DataFrame) -> DataFrame:

@@ -15,32 +15,15 @@ from pyspark.sql import functions as F
 from oddpairs.operators import parity as Q
 from oddpairs.operators.reports import distinct_objects
 from oddpairs.operators.running import running_totals
-from oddpairs.plans.jobs import lenient_pairs
+from oddpairs.plans.jobs import lenient_pairs, materialize
 from oddpairs.sources.listing import folder_of, is_hidden
 
 
-def odd_pairs_per_object(lines: DataFrame) -> DataFrame:
-    """``(object_id, key, value)`` whose count within the object is odd (lenient parse).
-
-    Parity adds modulo 2, so a sum over objects only needs each object's odd
-    pairs.  Reducing to them before joining per-object attributes (folder,
-    arrival day) shrinks the join input and bounds what one large object
-    contributes to one row per distinct pair.
-    """
-    return (
-        lenient_pairs(lines)
-        .groupBy("object_id", "key", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where((F.col("n") % 2) == 1)
-        .drop("n")
-    )
-
-
 def odd_pairs_per_folder(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Odd-count pairs of each (bucket, folder), each folder counted on its own.
 
-    Hidden objects are left out, as a prefix scan would skip them.  Each
-    object's odd pairs are joined to its folder; Spark broadcasts the
+    Hidden objects are left out, as a prefix scan would skip them.  The parsed
+    rows, not the texts, are joined to the folders; Spark broadcasts the
     object-to-folder map while it is small and otherwise uses a skew-aware
     sort-merge join.
     """
@@ -48,7 +31,7 @@ def odd_pairs_per_folder(store_objects: DataFrame, lines: DataFrame) -> DataFram
         store_objects.where(~is_hidden()), "object_id", "bucket", folder_of().alias("folder")
     )
     return (
-        odd_pairs_per_object(lines)
+        lenient_pairs(lines)
         .join(folders, "object_id")
         .groupBy("bucket", "folder", "key", "value")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -67,7 +50,7 @@ def parity_changelog(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Per arrival day, the pairs whose count that day is odd, and whether they are now odd."""
     days = distinct_objects(store_objects, "object_id", F.to_date("arrived_at").alias("arrival_day"))
     daily = (
-        odd_pairs_per_object(lines)
+        lenient_pairs(lines)
         .join(days, "object_id")
         .groupBy("arrival_day", "key", "value")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -81,19 +64,14 @@ def parity_changelog(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
 
 def kv_batch_replay(pairs: DataFrame, batch: str = "load_batch") -> DataFrame:
     """After each load batch (ascending): rows so far and pairs with an odd count so far."""
-    flips = (
-        pairs.groupBy("key", "value", batch)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where((F.col("n") % 2) == 1)
-    )
-    per_pair = Window.partitionBy("key", "value").orderBy(batch)
-    delta = F.when((F.row_number().over(per_pair) % 2) == 1, F.lit(1)).otherwise(F.lit(-1))
-    changes = flips.select(batch, delta.alias("d")).groupBy(batch).agg(F.sum("d").alias("d"))
-    rows = pairs.groupBy(batch).agg(F.count(F.lit(1)).alias("r"))
-    per_batch = rows.join(changes, batch, "left").select(
-        batch, "r", F.coalesce("d", F.lit(0)).cast("bigint").alias("d")
-    )
-    return running_totals(per_batch, batch, ["r", "d"], bounds_from=pairs.select(batch)).select(
+    counts = pairs.groupBy("key", "value", batch).agg(F.count(F.lit(1)).alias("n"))
+    odd = F.col("n") % 2
+    so_far = F.sum(odd).over(Window.partitionBy("key", "value").orderBy(batch))
+    change = F.when(odd == 0, F.lit(0)).when(so_far % 2 == 1, F.lit(1)).otherwise(F.lit(-1))
+    changes = counts.select(batch, "n", change.alias("d"))
+    # One row per batch, kept so that the two passes of the running totals don't count again.
+    per_batch = materialize(changes.groupBy(batch).agg(F.sum("n").alias("r"), F.sum("d").alias("d")))
+    return running_totals(per_batch, batch, ["r", "d"], bounds_from=per_batch.select(batch)).select(
         batch,
         F.col("running_r").alias("n_rows"),
         F.col("running_d").alias("n_odd_pairs"),

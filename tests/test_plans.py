@@ -64,3 +64,19 @@ def test_strict_failure_fires_under_count(spark, tables):
         landing.parse_pairs_strict(spark, tables).count()
     with pytest.raises(Exception, match="malformed data line"):
         landing.odd_occurrences_one(spark, tables).collect()
+
+
+@pytest.mark.parametrize(
+    "job,scans,shuffles",
+    [(landing.duplicate_deliveries, 1, 1), (landing.odd_pairs_per_folder, 2, 5), (landing.parity_changelog, 2, 6)],
+)
+def test_scans_and_shuffles_without_broadcasts(spark, tables, job, scans, shuffles):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = job(spark, tables)
+        df.collect()
+        text = plan_text(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert (text.count("FileScan parquet"), text.count("Exchange hashpartitioning")) == (scans, shuffles)
