@@ -9,6 +9,8 @@ Texts with equal sets form one class, and classes are joined instead of texts.
 A shingle that only one class holds can't be shared: a class with a whole prefix
 of such shingles needs no join at all.  Large groups of near copies are first
 tied to leaders; only pairs that could still connect two groups are then joined.
+Each set has a few hundred parity bits: where those of two sets differ, so do the
+sets, and the join drops a pair that differs too much to be linked.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddpairs.llm import shingles
@@ -29,6 +31,7 @@ MOST_SHARED = 4  # the largest number of shared shingles that a prefix is length
 CHECK_COST = 8  # of comparing two sets, in rows of the join
 TRIED = 8  # members of a large group, per shingle, that others are compared with before all of them
 PER_BUCKET = 2_000_000  # shingles that a task holds at a time
+MARKS = 4  # 64-bit numbers that sketch a set, to tell most unlinked pairs apart without their shingles
 
 
 def _sets(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -77,11 +80,19 @@ def _threshold(n: np.ndarray | int) -> np.ndarray | int:
     return -(-SHARED_PERCENT * n // 100)
 
 
+def _marks(tokens: np.ndarray) -> list[int]:
+    """Bits that each say whether an odd number of ``tokens`` falls to them."""
+    places = (shingles.mixed(tokens.astype(np.uint64)) % np.uint64(64 * MARKS)).astype(np.int64)
+    odd = np.bincount(places, minlength=64 * MARKS) % 2 == 1
+    return np.packbits(odd).view("<i8").tolist()
+
+
 def shared_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
-    """The classes that can have a partner: ``class, n, matches, prefix, shared``.
+    """The classes that can have a partner: ``class, n, matches, prefix, shared, marks``.
 
-    ``shared`` holds the shingles that other classes have too, rarest first, and
-    ``prefix`` those of them that lie in the prefix for ``matches`` shared ones.
+    ``shared`` holds the shingles that other classes have too, rarest first,
+    ``prefix`` those of them that lie in the prefix for ``matches`` shared ones, and
+    ``marks`` their parity bits.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +158,14 @@ def shared_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
             met = np.cumsum(held[a:b] - 1)
             costs = [met[min(reach + k, b - a) - 1] * (1 + CHECK_COST / k) if reach + k <= b - a else np.inf for k in range(1, MOST_SHARED + 1)]
             k = int(np.argmin(costs)) + 1
-            rows.append((int(owner[a]), n, k, tokens[a : a + reach + k], tokens[a:b]))
-        columns = list(zip(*rows)) or [[]] * 5
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        return pa.Table.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["class", "n", "matches", "prefix", "shared"])
+            rows.append((int(owner[a]), n, k, tokens[a : a + reach + k], tokens[a:b], _marks(tokens[a:b])))
+        columns = list(zip(*rows)) or [[]] * 6
+        kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * 3]
+        return pa.Table.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["class", "n", "matches", "prefix", "shared", "marks"])
 
     dealt = docs.select("text").mapInArrow(deal, "bucket int, classes binary, sizes binary, runs binary, tokens binary")
     counted = dealt.groupBy("bucket").applyInArrow(count, "bucket int, classes binary, sizes binary, held binary, tokens binary")
-    return counted.groupBy("bucket").applyInArrow(choose, "class long, n long, matches int, prefix array<long>, shared array<long>")
+    return counted.groupBy("bucket").applyInArrow(choose, "class long, n long, matches int, prefix array<long>, shared array<long>, marks array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -166,44 +177,52 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(100 * common >= SHARED_PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
+def _could_link() -> Column:
+    """Whether classes ``a`` and ``b`` may be linked, by their sizes, shared shingles and marks; true for all that are."""
+    total = F.col("n_a") + F.col("n_b")
+    enough = (100 + SHARED_PERCENT) * F.least("m_a", "m_b") >= SHARED_PERCENT * total
+    differ = sum((F.bit_count(F.col("marks_a")[i].bitwiseXOR(F.col("marks_b")[i])) for i in range(MARKS)), total - F.col("m_a") - F.col("m_b"))
+    return enough & ((100 + SHARED_PERCENT) * differ <= (100 - SHARED_PERCENT) * total)
+
+
+def _with_first(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of the ``first`` class of each shingle and the others there that it may be linked to."""
+    sides = [F.col(f"{s}{c}").alias(f"{c}_{t}") for c in ("class", "n", "m", "marks") for s, t in (("first.", "a"), ("", "b"))]
+    met = rows.join(firsts, "token").select(*sides).filter("class_a <> class_b")
+    return met.filter(_could_link()).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+
+
 def _between_groups(rows: DataFrame, group: DataFrame) -> DataFrame:
     """The rows of shingles that more than one group holds, with their group and the largest one there."""
     named = rows.join(group.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
     groups = named.groupBy("token", "component").agg(F.count("*").alias("held")).groupBy("token")
     mixed = groups.agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
-    return kept(named.join(mixed, "token").select("token", "class", "n", "m", "matches", "component", "largest"))
+    return kept(named.join(mixed, "token").select("token", "class", "n", "m", "marks", "matches", "component", "largest"))
 
 
 def link_classes(sets: DataFrame) -> DataFrame:
     """The component of every class that is linked to another: ``node, component``."""
-    # Two sets share at most what either shares with any other, and must share this much of both.
-    near = (100 + SHARED_PERCENT) * F.least("m_a", "m_b") >= SHARED_PERCENT * (F.col("n_a") + F.col("n_b"))
-    rows = sets.select("class", "n", F.size("shared").alias("m"), "matches", F.explode("prefix").alias("token"))
+    rows = sets.select("class", "n", F.size("shared").alias("m"), "marks", "matches", F.explode("prefix").alias("token"))
+    itself = ("class", "n", "m", "marks")
 
     # The class with the fewest shingles of its own leads those that it meets.
-    leaders = rows.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("m")).alias("own"), "class", "n", "m")).alias("first"), F.count("*").alias("held")).filter("held > 1")
-    led = rows.join(leaders, "token").select(
-        F.col("first.class").alias("a"), F.col("class").alias("b"), *(F.col(f"{s}{c}").alias(f"{c}_{t}") for c in "nm" for s, t in (("first.", "a"), ("", "b")))
-    )
-    ties = kept(_linked(led.filter((F.col("a") != F.col("b")) & near).select("a", "b").distinct(), sets))
+    leaders = rows.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("m")).alias("own"), *itself)).alias("first"), F.count("*").alias("held"))
+    ties = kept(_linked(_with_first(rows, leaders.filter("held > 1")), sets))
 
     # What the leaders missed often has a partner among others of the group that it meets: try some of those first.
     open_rows = _between_groups(rows, components(ties))
     apart = F.col("component") != F.col("largest")
     order = F.xxhash64("class", "token")
     inside = open_rows.filter(~apart).groupBy("token", F.pmod(order, F.lit(TRIED)).alias("bin"))
-    tried = inside.agg(F.min(F.struct(order.alias("order"), "class", "n", "m")).alias("first"))
-    bridges = open_rows.filter(apart).join(tried, "token").select(
-        F.col("first.class").alias("a"), F.col("class").alias("b"), *(F.col(f"{s}{c}").alias(f"{c}_{t}") for c in "nm" for s, t in (("first.", "a"), ("", "b")))
-    )
-    ties = kept(ties.union(_linked(bridges.filter(near).select("a", "b").distinct(), sets)))
+    tried = inside.agg(F.min(F.struct(order.alias("order"), *itself)).alias("first"))
+    ties = kept(ties.union(_linked(_with_first(open_rows.filter(apart), tried), sets)))
 
     # A pair within a group adds nothing.  At each shingle, all but the largest group look for partners in others.
     open_rows = _between_groups(rows, components(ties))
     x, y = (open_rows.select("token", *(F.col(c).alias(f"{c}_{s}") for c in open_rows.columns[1:])) for s in "ab")
     once = (F.col("component_b") == F.col("largest_b")) | (F.col("class_a") < F.col("class_b"))
-    met = x.filter("component_a <> largest_a").join(y, "token").filter((F.col("component_a") != F.col("component_b")) & once & near)
+    met = x.filter("component_a <> largest_a").join(y, "token").filter((F.col("component_a") != F.col("component_b")) & once & _could_link())
     pairs = met.groupBy(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).agg(
         F.count("*").alias("common"), F.first(F.least("matches_a", "matches_b")).alias("needed")
     )
