@@ -516,6 +516,11 @@ def prefix_run_status(spark: SparkSession, tables_dir: str, output_root: str | N
     return _run_requests(spark, tables_dir, output_root).status
 
 
+def run_request_outputs(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run every request, then read the files in the output folders back line by line."""
+    return RU.written_lines(spark, _run_requests(spark, tables_dir, output_root).written)
+
+
 def mode_answer_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose smallest odd value differs between lenient and quarantined strict parsing."""
     return CO.mode_answer_differences(src.object_lines(spark, tables_dir))

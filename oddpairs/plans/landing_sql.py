@@ -500,6 +500,18 @@ PREFIX_RUN_REQUESTS_SQL = f"""
 WITH {_RUNS}
 SELECT run_id, key, value FROM answers"""
 
+# Of the runs that share an output folder, the last one's file is left.
+RUN_REQUEST_OUTPUTS_SQL = f"""
+WITH {_RUNS},
+last AS (
+  SELECT max_by(s.run_id, (p.requested_at, p.run_id)) AS run_id
+  FROM run_status s JOIN (SELECT DISTINCT * FROM prefix_runs) p USING (run_id)
+  WHERE s.status = 'ok' GROUP BY p.bucket, trim(p.output_path, '/'))
+SELECT run_id, 'key' || chr(9) || 'value' AS line FROM last
+UNION ALL
+SELECT run_id, coalesce(CAST(key AS VARCHAR), '') || chr(9) || coalesce(CAST(value AS VARCHAR), '')
+FROM answers JOIN last USING (run_id)"""
+
 PREFIX_RUN_STATUS_SQL = f"""
 WITH {_RUNS}
 SELECT s.run_id, s.status, s.mode_used, s.pick_used,

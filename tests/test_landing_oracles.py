@@ -71,6 +71,7 @@ CASES = {
     "odd_value_sources": (landing.odd_value_sources, SQL.ODD_VALUE_SOURCES_SQL),
     "strict_without_broken_files": (landing.strict_without_broken_files, SQL.STRICT_WITHOUT_BROKEN_FILES_SQL),
     "prefix_run_requests": (landing.prefix_run_requests, SQL.PREFIX_RUN_REQUESTS_SQL),
+    "run_request_outputs": (landing.run_request_outputs, SQL.RUN_REQUEST_OUTPUTS_SQL),
     "prefix_run_status": (landing.prefix_run_status, SQL.PREFIX_RUN_STATUS_SQL),
 }
 

@@ -85,10 +85,11 @@ def test_run_requests_statuses_and_outputs(spark, tmp_dir):
             (5, "landing", "in/", "in/out", False, None, None),
             (6, "landing", "In/", "out/6", False, None, None),
             (7, "landing", "in/", "out/7", False, "fast", None),
+            (8, "landing", "bad/", "out/1/", False, None, None),
         ],
         "run_id bigint, bucket string, input_prefix string, output_path string, "
         "recursive boolean, mode string, pick string",
-    )
+    ).selectExpr("*", "timestamp_seconds(100 - run_id) AS requested_at")
     root = os.path.join(tmp_dir, "runs")
     result = RU.run_requests(runs, objects, lines, root)
     status = {r["run_id"]: (r["status"], r["n_objects"], r["n_rows"]) for r in result.status.collect()}
@@ -100,10 +101,17 @@ def test_run_requests_statuses_and_outputs(spark, tmp_dir):
         5: ("refused", 0, 0),
         6: ("empty", 0, 0),
         7: ("invalid", 0, 0),
+        8: ("ok", 1, 1),
     }
     answers = sorted(((r["run_id"], r["key"], r["value"]) for r in result.answers.collect()), key=str)
-    assert answers == sorted([(1, 1, 2), (1, 3, 4), (2, 1, 2), (2, 3, 4), (2, 5, 6), (4, 1, None)], key=str)
+    assert answers == sorted([(1, 1, 2), (1, 3, 4), (2, 1, 2), (2, 3, 4), (2, 5, 6), (4, 1, None), (8, 1, None)], key=str)
     assert os.path.exists(os.path.join(root, "landing", "out", "1"))
+    # run 8 was requested before run 1, which replaced its file
+    files = sorted((r["run_id"], r["line"]) for r in RU.written_lines(spark, result.written).collect())
+    header = "key\tvalue"
+    assert files == sorted(
+        [(1, header), (1, "1\t2"), (1, "3\t4"), (2, header), (2, "1\t2"), (2, "3\t4"), (2, "5\t6"), (4, header), (4, "1\t")]
+    )
     assert not os.path.exists(os.path.join(root, "landing", "out", "3"))
 
 
