@@ -152,6 +152,31 @@ def test_near_copies_match_brute_force(docs, nothing):
     assert near_copies.group_near_copies(nothing).count() == 0
 
 
+def test_a_large_group_of_edited_copies(spark):
+    # made-up copies of one text with words put in, left out or replaced; the most edited ones link to few or none
+    rng = np.random.default_rng(1)
+    base = [f"w{i}" for i in range(90)]
+    texts = []
+    for _ in range(400):
+        text = list(base)
+        for place in rng.integers(0, len(base), rng.integers(0, 7)).tolist():
+            text[place] = str(rng.choice(["", "new", f"{text[place]} more", "other words here"]))
+        texts.append(" ".join(" ".join(text).split()))
+    sets = []
+    for text in texts:
+        found = text.split()
+        sets.append({tuple(found[k : k + 5]) for k in range(len(found) - 4)})
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 3 < len(set(group)) < 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r["doc_id"]: r["component_id"] for r in near_copies.group_near_copies(docs).collect()} == dict(enumerate(group))
+
+
 def test_components(spark):
     links = spark.createDataFrame([(9, 8), (8, 7), (1, 2), (7, 3), (5, 5), (2, 1)], "a long, b long")
     found = {(r["node"], r["component"]) for r in components.components(links).collect()}
