@@ -11,35 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddpairs.functions import text as T
-from oddpairs.operators import lines as L
-from oddpairs.operators import parity as Q
-from oddpairs.operators import parse as P
-from oddpairs.operators.rows import keep_rows
-from oddpairs.plans.jobs import lenient_pairs
-from oddpairs.sources.lines import LINE_ID, distinct_lines
-
-
-def smallest_odd_by_key(pairs: DataFrame, name: str) -> DataFrame:
-    """Per non-NULL key with an odd-count pair, its smallest non-NULL odd value (NULL if only NULL)."""
-    odd = keep_rows(Q.odd_pairs(pairs), F.col("key").isNotNull())
-    return odd.groupBy("key").agg(F.min("value").alias(name))
-
-
-def well_formed_pairs(lines: DataFrame) -> DataFrame:
-    """Distinct strictly well-formed data lines as (ids, key, value); malformed ones left out."""
-    clean = L.clean_lines(lines.select(*LINE_ID, "line"))
-    classified = P.classify_strict(clean.where(T.is_data_line("line")), keep_line=False)
-    return distinct_lines(keep_rows(classified, F.col("reason").isNull()).drop("reason"))
+from oddpairs.plans.jobs import LENIENT, STRICT
+from oddpairs.plans.runs import parsed_lines_both_modes
 
 
 def mode_answer_differences(lines: DataFrame) -> DataFrame:
     """``(key, lenient_value, strict_value)`` for keys whose two answers differ (NULL-safe).
 
-    A key present in one answer only appears with NULL on the other side.
+    A value is the key's smallest non-NULL one with an odd count.  A key present in
+    one answer only appears with NULL on the other side.  Each line is read and
+    parsed once; its two pairs are counted side by side.
     """
-    lenient = smallest_odd_by_key(lenient_pairs(lines), "lenient_value")
-    strict = smallest_odd_by_key(well_formed_pairs(lines), "strict_value")
-    both = lenient.join(strict, "key", "full_outer")
-    differs = ~F.col("lenient_value").eqNullSafe(F.col("strict_value"))
-    return both.where(differs).select("key", "lenient_value", "strict_value")
+    answers = F.array(
+        F.struct(F.lit(LENIENT).alias("mode"), F.col("lk").alias("key"), F.col("lv").alias("value")),
+        F.struct(F.lit(STRICT).alias("mode"), F.col("sk").alias("key"), F.col("sv").alias("value")),
+    )
+    # A malformed line has no strict key, and pairs without a key are left out.
+    pairs = parsed_lines_both_modes(lines).select(F.inline(answers))
+    odd = pairs.where(F.col("key").isNotNull()).groupBy("mode", "key", "value").agg(F.count("*").alias("n")).where("n % 2 = 1")
+    value = {mode: F.min(F.when(F.col("mode") == mode, F.col("value"))) for mode in (LENIENT, STRICT)}
+    both = odd.groupBy("key").agg(value[LENIENT].alias("lenient_value"), value[STRICT].alias("strict_value"))
+    return both.where(~F.col("lenient_value").eqNullSafe(F.col("strict_value")))
