@@ -6,10 +6,15 @@ against a few landmark texts stand for a text (Nyström's method), and a kernel
 ridge regression for each language against the rest scores them.  The kernel is
 a product of presence vectors, so landmarks and regression weights multiply into
 one matrix, and a batch of texts is scored by one matrix product.
+
+These scores tell the learned languages apart, but a text in any other language
+scores near the middle.  Whether a text is in a learned language at all is read
+from the share of its n-grams that are common in the learned languages.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,17 +29,29 @@ N_GRAMS = (2, 3, 4)
 BITS = 16  # n-grams are hashed into 2**BITS presence flags
 UNKNOWN = "und"
 BATCH = 64  # texts scored by one product
+COMMON = 0.01  # share of a language's texts that have a common n-gram
+MOST_ASKED = 0.8  # a text with this share of common n-grams is always in the language
+PASSAGE = 200  # n-grams judged by one language
+FORGIVEN = 8  # uncommon n-grams, about one word, that don't count against a text
+# Words with digits or '@' (numbers, keys, addresses) and signs belong to no language.
+NOT_PROSE = re.compile(r"(?<![!-~])[!-~]*[0-9@][!-~]*|[\W\d_]+")
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` has a column for each of ``languages`` and a last one of ones, which counts a text's n-grams."""
+    """``weights`` has a column for each of ``languages`` and a last one of ones, which counts a text's n-grams.
+
+    ``texts`` has the number of learned texts of each language that have an n-gram, a row
+    for each language, and ``learned`` the language and hash of each learned text.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    texts: np.ndarray
+    learned: list[tuple[str, int]]
 
 
-def presence(text: str, flags: np.ndarray, step: int = 1 << 20) -> None:
-    """Sets the flags of all n-grams of ``text``, read in overlapping steps to bound the memory."""
+def hashed(text: str, lengths: tuple[int, ...] = N_GRAMS, step: int = 1 << 20) -> Iterator[np.ndarray]:
+    """The hashes of all n-grams of ``text``, read in overlapping steps to bound the memory."""
     letters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4")
     for start in range(0, len(letters), step):
         part = letters[start : start + step + max(N_GRAMS) - 1]
@@ -42,12 +59,33 @@ def presence(text: str, flags: np.ndarray, step: int = 1 << 20) -> None:
         rolled = code
         for n in range(2, max(N_GRAMS) + 1):
             rolled = rolled[:-1] * np.uint32(0x85EBCA6B) + code[n - 1 :]
-            if n in N_GRAMS:
+            if n in lengths:
                 mixed = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0xC2B2AE35)
-                flags[mixed >> np.uint32(32 - BITS)] = 1
+                yield mixed >> np.uint32(32 - BITS)
+
+
+def presence(text: str, flags: np.ndarray) -> None:
+    """Sets the flags of all n-grams of ``text``."""
+    for found in hashed(text):
+        flags[found] = 1
+
 
+def common_share(text: str, common: np.ndarray) -> float:
+    """The share of the longest n-grams of the words of ``text``, each as often as it occurs, that are common or forgiven.
 
-def fit(packed: list[bytes], labels: list[str], landmarks: int = 64, ridge: float = 1e-3) -> LanguageModel:
+    ``common`` has a row of flags for each language.  Every passage counts by the
+    language that fits it best, so a text may change between known languages.
+    """
+    hits = total = 0
+    for found in hashed(NOT_PROSE.sub(" ", text).strip(), N_GRAMS[-1:]):
+        if len(found):
+            passages = np.add.reduceat(common[:, found], np.arange(0, len(found), PASSAGE), axis=1, dtype=np.int64)
+            hits += int(passages.max(axis=0).sum())
+            total += len(found)
+    return min(hits + FORGIVEN, total) / total if total else 0.0
+
+
+def fit(packed: list[bytes], labels: list[str], hashes: list[int], landmarks: int = 64, ridge: float = 1e-3) -> LanguageModel:
     """A model from packed presence flags with their languages; ``landmarks`` are taken per language."""
     languages = tuple(sorted(set(labels)))
     target = np.array([[1.0 if label == name else -1.0 for name in languages] for label in labels], np.float64)
@@ -66,7 +104,23 @@ def fit(packed: list[bytes], labels: list[str], landmarks: int = 64, ridge: floa
     kernel = np.concatenate([vectors(list(range(i, min(i + 128, len(packed))))) @ marks.T for i in range(0, len(packed), 128)]).astype(np.float64)
     among = (marks @ marks.T).astype(np.float64)
     solved = np.linalg.solve(kernel.T @ kernel + ridge * len(packed) * (among + 1e-6 * np.eye(len(chosen))), kernel.T @ target)
-    return LanguageModel(languages, np.c_[marks.T @ solved.astype(np.float32), np.ones(marks.shape[1], np.float32)])
+    texts = np.zeros((len(languages), marks.shape[1]), np.int32)
+    for flags, label in zip(packed, labels):
+        texts[languages.index(label)] += np.unpackbits(np.frombuffer(flags, np.uint8))
+    weights = np.c_[marks.T @ solved.astype(np.float32), np.ones(marks.shape[1], np.float32)]
+    return LanguageModel(languages, weights, texts, list(zip(labels, hashes)))
+
+
+def common_n_grams(model: LanguageModel, besides: int = 0) -> np.ndarray:
+    """Flags of each language's common n-grams, found in enough learned texts ``besides`` so many."""
+    labels = [lang for lang, _ in model.learned]
+    enough = np.array([max(1, COMMON * labels.count(lang)) + besides for lang in model.languages])
+    return model.texts >= enough[:, None]
+
+
+def labelled_texts(labelled: DataFrame, lang_col: str, text_col: str) -> DataFrame:
+    rows = labelled.select(labelled[lang_col].alias("lang"), labelled[text_col].alias("text")).dropna()
+    return rows.filter(F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
 
 
 def train(labelled: DataFrame, per_language: int = 512, lang_col: str = "lang", text_col: str = "text") -> LanguageModel | None:
@@ -76,8 +130,7 @@ def train(labelled: DataFrame, per_language: int = 512, lang_col: str = "lang",
     out; without any row there is no model.  The driver gets 8 KB for each chosen
     text, however long it is.
     """
-    rows = labelled.select(labelled[lang_col].alias("lang"), labelled[text_col].alias("text")).dropna()
-    rows = rows.filter(F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
+    rows = labelled_texts(labelled, lang_col, text_col)
     # The smallest hash in each of many bins: a bounded choice that many copies of a text can't fill.
     bins = rows.groupBy("lang", F.pmod("hash", F.lit(per_language)).alias("bin")).agg(F.min("hash").alias("hash"))
     chosen = rows.join(F.broadcast(bins.select("lang", "hash")), ["lang", "hash"], "left_semi")
@@ -93,7 +146,36 @@ def train(labelled: DataFrame, per_language: int = 512, lang_col: str = "lang",
 
     each = chosen.select("lang", "hash", "text").mapInArrow(flags, "lang string, hash long, flags binary")
     found = each.groupBy("lang", "hash").agg(F.min("flags").alias("flags")).orderBy("hash", "lang").collect()
-    return fit([bytes(r["flags"]) for r in found], [r["lang"] for r in found]) if found else None
+    return fit([bytes(r["flags"]) for r in found], [r["lang"] for r in found], [r["hash"] for r in found]) if found else None
+
+
+def least_common_shares(labelled: DataFrame, model: LanguageModel | None, lang_col: str = "lang", text_col: str = "text") -> dict[str, float]:
+    """The share of common n-grams from which a text counts as written in each language of ``model``.
+
+    Each text that the model learned from is measured against the others of its
+    language, as a new text would be.  The limit lies three times as far below the
+    median as the lowest twentieth begins, and never above MOST_ASKED.  ``labelled``
+    is the table that the model was trained on.  A language with a single text has
+    nothing to measure by, and rejects no text.
+    """
+    if model is None:
+        return {}
+    common = dict(zip(model.languages, common_n_grams(model, besides=1)[:, None]))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = [common_share(text.as_py(), common[lang.as_py()]) for lang, text in zip(batch.column(0), batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shares, pa.float64())], names=["lang", "hash", "share"])
+
+    learned = labelled.sparkSession.createDataFrame(model.learned, "lang string, hash long")
+    rows = labelled_texts(labelled, lang_col, text_col).join(F.broadcast(learned), ["lang", "hash"], "left_semi")
+    each = rows.select("lang", "hash", "text").mapInArrow(measure, "lang string, hash long, share double")
+    found = each.groupBy("lang", "hash").agg(F.min("share").alias("share")).collect()
+    limits = {}
+    for lang in model.languages:
+        low, middle = np.quantile([r["share"] for r in found if r["lang"] == lang], [0.05, 0.5])
+        limits[lang] = float(min(max(middle - 3 * (middle - low), 0), MOST_ASKED))
+    return limits
 
 
 def scored(texts: pa.Array, model: LanguageModel | None) -> tuple[list[str], np.ndarray]:
@@ -133,18 +215,29 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
     return rows.mapInArrow(predict, schema).withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.3, text_col: str = "text") -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel | None, limits: dict[str, float], least: float = 0.3, text_col: str = "text"
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is in a known language with at least this score.
 
-    Without a model there are no languages to tell apart, and every text with a letter stays.
+    ``limits`` are those of :func:`least_common_shares`; a text with a smaller share of
+    common n-grams than its best language asks is in none of the known ones.  Without a model
+    there are no languages to tell apart, and every text with a letter stays.
     """
     if model is None:
         return docs.filter(docs[text_col].rlike(r"\p{L}"))
     at = docs.columns.index(text_col)
+    common = common_n_grams(model)
+    scorer = model._replace(learned=[], texts=model.texts[:0])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = scored(batch.column(at), model)
-            yield batch.filter(pa.array((scores >= least) & (np.array(names, object) != UNKNOWN)))
+            texts = batch.column(at)
+            names, scores = scored(texts, scorer)
+            kept = [
+                name != UNKNOWN and score >= least and common_share(texts[i].as_py(), common) >= limits[name]
+                for i, (name, score) in enumerate(zip(names, scores.tolist()))
+            ]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -259,6 +259,26 @@ def test_languages(spark, docs):
     assert language.train(frame.limit(0)) is None and {r["lang_pred"] for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    # made-up sentences from frequent words; the model learns only the first two languages
+    rng = np.random.default_rng(2)
+    pools = {
+        "en": "the and that with from this have which would there people could their about after other some time over work".split(),
+        "de": "der und nicht eine auch werden sich wurde über nach menschen könnte ihre andere einige zeit arbeit haben diese wenn".split(),
+        "it": "la le un una che sono della questo anche più essere nella tutti quando perché lavoro tempo gente altri dopo".split(),
+        "fi": "ja on ei että oli hän mutta niin kuin myös ihmiset voisi heidän jälkeen toinen joitakin aika työ tämä jossa".split(),
+        "ru": "и в не на что он как это она по но они мы весь который человек время работа после другой".split(),
+    }
+    rows = [(i, " ".join(rng.choice(pools[lang], 40)), lang) for i, lang in enumerate(["en", "de"] * 60 + ["it", "fi", "ru"] * 10)]
+    rows += [(200 + i, "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz  "), 300)), "random") for i in range(10)]
+    rows += [(300 + i, f"{rows[80 + 2 * i][1]} {rows[81 + 2 * i][1]}", "both") for i in range(10)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = frame.filter("doc_id < 80")
+    model = language.train(learned)
+    kept = language.keep_identified(frame.filter("doc_id >= 80"), model, language.least_common_shares(learned, model))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(80, 120), *range(300, 310)]
+
+
 def test_chunks_join_to_the_text():
     for text in TEXTS:
         assert "".join(chunks.cut(text or "")) == (text or "")
