@@ -15,25 +15,43 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddpairs.llm.names import MEN, PARTICLES, SECOND_SURNAMES, SURNAME_TITLES, TITLES, WOMEN, any_of
 from oddpairs.llm.quality import let
 
-WOMEN = "Anna Maria Emma Julia Laura Sarah Sophie Claire Elena Carmen Lucia Ingrid Greta Mary Linda Susan".split()
-MEN = "Peter Paul Thomas Hans Klaus Jean Pierre Luis Carlos Miguel Juan James Robert David Michael William".split()
-TITLES = "Mr Mrs Ms Dr Herr Frau Monsieur Madame Señor Señora".split()
+# A capitalised word of a name (O'Brien, McDonald, Meyer-Schmidt), and first names, with initials, up to a surname.
+WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+){0,3}(?!\p{L})"
+FIRST = rf"{any_of(WOMEN + MEN)}(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
+SURNAME = rf"(?:(?i:{'|'.join(PARTICLES)}) ){{0,2}}{WORD}"
+NAME = rf"{FIRST}(?: (?:{FIRST}|\p{{Lu}}\.)){{0,5}} {SURNAME}(?: {any_of(SECOND_SURNAMES)}(?!\p{{L}}))?"
+
+# What names a secret, and the text between it and its value.
+SECRET = r"(?i:password|passwd|pwd|passphrase|passwort|kennwort|contraseña|mot de passe|secret|token|api[_-]{0,1}key|(?:secret|private|access)[_-]key)[\"']{0,1} {0,2}"
+# A value without quotes ends at a space or at the next field of an address.
+PLAIN = r"(?:(?!&\w{1,40}=)[^\s\"'])"
 
 # Kinds of entities with their Java patterns; the first that fits at a place wins.
 PATTERNS = {
+    "secret": r"(?<=[=:\"']|[=: ] )(?:"
+    rf"(?<={SECRET}[=:] {{0,2}}\")(?!\")[^\n]+?(?<!\\)(?=\")|(?<={SECRET}[=:] {{0,2}}')(?!')[^\n]+?(?<!\\)(?=')"
+    rf"|(?<={SECRET}[=:] {{0,2}}[\"']{{0,1}})(?={PLAIN}{{8}}|{PLAIN}{{0,7}}(?:\d|[^\w\s\"'.,;:)\]}}>]\w)|(?<== {{0,2}})(?!(?i:none|null|true|false)\b))"
+    rf"{PLAIN}{{3,}}(?<![.,;:)\]}}>]))",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36}\b|\beyJ[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,}",
-    "secret": r"(?<=[=:\"']|[=:] )(?<=(?i:password|passwd|pwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}[\"']{0,1})[A-Za-z0-9_+/.-]{8,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+    # National numbers: 555-123-4567, (030) 1234567, 030 1234567, 01 23 45 67 89, 612 34 56 78, 91 123 45 67.
+    r"|(?<![\w(]|\d[.,/-])(?:1[ .-])?\d{3}(?<sign>[ .-])\d{3}\k<sign>\d{4}(?![\w-]|[.,]\d)"
+    r"|(?<!\w)\(0\d{1,5}\) ?\d{3,8}(?:[ -]\d{2,5}){0,3}(?!\d)"
+    r"|(?<!\w|\d[.,/-])(?!\d{4}(?:[ -]\d{4}){3})(?=(?:\d[ /-]?){9})0\d{1,4}[ /-]\d{3,8}(?:[ -]\d{2,5}){0,3}(?![\w-]|[.,]\d)"
+    r"|(?<!\w|\d[.,/-])(?:0\d(?:[ .-]\d\d){4}|[6-9]\d\d(?:[ -]\d\d){3}|9\d[ -]\d{3}(?:[ -]\d\d){2})(?![\w-]|[.,]\d)",
     "account": r"\b\d{3}-\d{2}-\d{4}\b|\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b|\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "person": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{'|'.join(WOMEN + MEN)}) \p{{Lu}}\p{{Ll}}+|(?<=\b(?:{'|'.join(TITLES)})\.{{0,1}} )\p{{Lu}}\p{{Ll}}+)",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?=[\p{{L}}'’-]++ ){NAME}"
+    rf"|(?<=\b(?:{'|'.join(SURNAME_TITLES)}) ){SURNAME}"
+    rf"|(?<=\b(?:{'|'.join(TITLES)})\.{{0,1}} )(?:(?:{WORD}|\p{{Lu}}\.)(?: \p{{Lu}}\.){{0,3}} )?{SURNAME})",
 }
 ANY = "|".join(PATTERNS.values())
 # Cheap signs that a text may hold an entity: a telling character, or two capitalised words in a row.
-SIGNS = (r"[@\d=:]", r"\p{Lu}\p{Ll}++\.? \p{Lu}\p{Ll}")
+SIGNS = (r"[@\d=:]", r"\p{Lu}\p{Ll}++\.? (?:\p{Ll}{1,5} ){0,2}\p{Lu}")
 # What an entity keeps at its start or end: key prefixes, country codes and top-level domains.
 KEPT_START = r"^(?:AKIA|ASIA|gh[pousr]_|eyJ|\+\d{1,3}(?=[ .(-])|)"
 KEPT_END = r"(?:(?<=@.{1,250})\.\p{L}+|)$"
@@ -93,13 +111,13 @@ def surrogate(entity: Column, key: str) -> Column:
             at = F.array_position(listed, word)
             to = F.pmod(at + _number(key, F.lit("names")) % (len(names) - 1), F.lit(len(names)))
             found = F.when(at > 0, F.get(listed, to.cast("int"))).otherwise(found)
-        return found
+        return F.when(word.isin(PARTICLES) & entity.contains(" "), word).otherwise(found)
 
     start, end = F.regexp_extract(entity, KEPT_START, 0), F.regexp_extract(entity, KEPT_END, 0)
     middle = F.substring(entity, F.length(start) + 1, F.length(entity) - F.length(start) - F.length(end))
     return (
         F.when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), F.array_join(_moved(F.split(entity, r"\."), _move_octet, key), "."))
-        .when(entity.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$"), F.array_join(F.transform(F.split(entity, " "), name), " "))
+        .when(entity.rlike(r"^(?! |.*  )[\p{L}.'’ -]+(?<! )$"), F.array_join(F.transform(F.split(entity, " "), name), " "))
         .otherwise(F.concat(start, letters(middle), end))
     )
 

@@ -245,6 +245,33 @@ def test_private_data(spark, docs):
     assert {r["doc_id"]: r["text"] for r in private.replace_private(docs, "k").collect()}[0] is None
 
 
+def test_private_data_in_many_forms(spark):
+    # names, numbers and secrets made up for the test: each text with the parts that must go
+    found = {
+        "Yesterday Jennifer Miller called.": ["Jennifer", "Miller"],
+        "Ask Dr John Smith or Dr. Oluwaseun Adeyemi.": ["John", "Smith", "Oluwaseun", "Adeyemi"],
+        "Then Anna Maria Schmidt and John F. O'Brien wrote.": ["Anna", "Maria", "Schmidt", "John", "Brien"],
+        "Carlos García López met Ludwig van Bergen": ["Carlos", "García", "López", "Ludwig", "Bergen"],
+        "Call 555-123-4567 or 030 1234567 now": ["555-123", "4567", "1234567"],
+        "Call (030) 1234567, 01 23 45 67 89 or 0171/1234567": ["(030)", "1234567", "23 45"],
+        '{"password": "abc123def456", "user": "x"}': ["abc123", "def456"],
+        "{'api_key': 'p@ss w0rd!'} password=q@zz!word9 pwd: ab1!": ["p@ss", "w0rd", "q@zz", "word9", "ab1"],
+        'token = "' + "k1" * 500 + '" and token=' + "k1" * 500: ["k1k1k1k1k1"],
+        "Anna " * 2_000: ["Anna Anna Anna Anna Anna Anna Anna Anna"],
+    }
+    same = [
+        "On 2024-01-02 version 1.2.3 had 10 000 000 users, 100-200 pages and 0.1234567 more.",
+        "ISBN 978-3-16-148410-0, 01-02-2024, 05/2024, part 123-45",
+        "The New York Times on Miller Street, Doctor Who and The Secret Garden",
+        "The secret: a story. Password: see page two. token = None. A token of love: yes",
+    ]
+    texts = [*found, *same]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = private.replace_private(frame, "k").orderBy("doc_id").collect()
+    left = [part for text, row in zip(texts, rows) for part in found.get(text, []) if part in row["text"]]
+    assert left == [] and [(r["text"], r["n_private"]) for r in rows[len(found):]] == [(text, 0) for text in same]
+
+
 def test_languages(spark, docs):
     # made-up sentences from frequent words of two languages
     rng = np.random.default_rng(1)
