@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddpairs.llm import byte_bpe, language, near_copies, near_vectors, packing, private, quality, shards, token_counts, urls
+from oddpairs.llm import byte_bpe, language, near_copies, near_vectors, packing, passages, private, quality, shards, token_counts, urls
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly equal vectors that every embedding belongs to, and whether it stays."""
     return near_vectors.group_near_vectors(read(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage, and a digest of the text without them."""
+    found = passages.remove_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -25,16 +25,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash of each word of a UTF-8 text: what lies between ASCII white space, A to Z in lower case."""
+    return placed_words(text, _SMALL)[1]
+
+
+def placed_words(text: bytes, letters: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a UTF-8 text starts, and its hash; ``letters`` maps bytes that count as equal."""
     raw = np.frombuffer(text, np.uint8)
     word = ~_SPACE[raw]
     edges = np.flatnonzero(np.diff(np.r_[False, word, False]))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return starts, np.zeros(0, np.uint64)
     place = np.arange(len(raw)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(raw)]))
-    terms = _BYTE[_SMALL[raw]] * _PLACE[place & 1023]
+    terms = _BYTE[raw if letters is None else letters[raw]] * _PLACE[place & 1023]
     terms[~word] = 0
-    return mixed(np.add.reduceat(terms, starts) + (ends - starts).astype(np.uint64))
+    return starts, mixed(np.add.reduceat(terms, starts) + (ends - starts).astype(np.uint64))
 
 
 def shingles(text: bytes) -> np.ndarray:
