@@ -3,20 +3,21 @@
 A window is a run of 20 words.  Its anchor is the four-word phrase with the
 smallest hash in it, so equal windows have equal anchors at the same place, and
 neighbouring windows mostly share one.  The windows around one anchor make a
-stretch.  Only stretches whose anchor recurs somewhere are looked at further:
+stretch.  Documents are dealt into small buckets, and then
 
-1. Equal stretches are merged; all but the first of them repeat it in full.
-2. Different stretches around equal anchors meet in shards.  Each shard confirms
-   the windows that recur, compiles them into Aho-Corasick automata and streams
-   its stretches through them, which finds every occurrence of every window.
-3. Each document learns which of its windows start earlier elsewhere.
+1. all anchors are counted, and each bucket learns which of its own recur;
+2. stretches around recurring anchors meet in shards, each kind once per bucket.
+   A shard confirms the windows that recur, compiles them into Aho-Corasick
+   automata and streams its stretches through them, which finds every occurrence;
+3. each bucket learns which of these windows start earlier elsewhere.
 
 An anchor with very many stretches, such as one in a licence text, would fill a
-shard: its stretches are cut into single windows, which merge as above.
+shard: its stretches are cut into single windows, which are dealt by their words.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,32 +36,37 @@ PHRASE = 4
 PHRASES = WINDOW - PHRASE + 1  # of a window; also the most windows of a stretch
 CROWDED = 2_000  # stretches around one anchor; beyond that they are cut into windows
 LETTERS = 400_000  # words that an automaton is compiled from at a time
-ALL = -1  # bits of a stretch whose windows are all repeated
+BUCKET = 1 << 20  # bytes of text that a bucket holds, more or less
 _ODD = 0x9E3779B97F4A7C15
 
 
+def ramp(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each size."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 class Stretches(NamedTuple):
-    """Runs of windows around one anchor; ``codes`` has the words of all texts, ``first`` each run's first there."""
+    """Runs of windows around one anchor: ``first`` is the first window's place among the ``codes``, the words of all texts."""
 
-    text: np.ndarray
-    start: np.ndarray
+    first: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
-    first: np.ndarray
     codes: np.ndarray
+    opens: np.ndarray  # the first word of each text, and the end of the last
 
 
 def stretches(texts: pa.Array) -> Stretches:
     """The stretches of all texts, in order; words become codes of 32 bits."""
-    raw = [text.as_py().encode() for text in texts]
-    begins = np.cumsum([0, *(len(text) + 1 for text in raw)])[:-1]
+    raw = [(text.as_py() or "").encode() for text in texts]
+    begins = np.cumsum([0, *(len(text) + 1 for text in raw)])
     starts, words = shingles.placed_words(b" ".join(raw))
+    opens = np.searchsorted(starts, begins)
+    codes = np.maximum(words >> np.uint64(32), np.uint64(1)).astype("<u4")  # 0 stands between stretches
     n = max(0, len(words) - WINDOW + 1)
-    text = np.searchsorted(begins, starts, "right") - 1
+    text = np.repeat(np.arange(len(raw)), np.diff(opens))
     whole = np.flatnonzero(text[:n] == text[len(words) - n :])
     if not len(whole):
-        none = np.zeros(0, np.int64)
-        return Stretches(none, none, none, none, none, none.astype("<u4"))
+        return Stretches(whole, whole, whole, codes, opens)
     phrases = words[: len(words) - PHRASE + 1]
     for k in range(1, PHRASE):
         phrases = shingles.mixed(phrases * np.uint64(_ODD) + words[k : len(words) - PHRASE + 1 + k])
@@ -68,65 +74,69 @@ def stretches(texts: pa.Array) -> Stretches:
     for k in range(1, PHRASES):
         smaller = phrases[k : k + n] < least
         least[smaller], at[smaller] = phrases[k : k + n][smaller], k
-    at = (at + np.arange(n))[whole]
-    new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (text[whole][1:] != text[whole][:-1])])
-    first = whole[new]
-    own = text[first]
-    codes = np.maximum(words >> np.uint64(32), np.uint64(1)).astype("<u4")  # 0 stands between stretches
-    return Stretches(own, first - np.searchsorted(text, own), np.diff(np.r_[new, len(whole)]), least[first].view(np.int64), first, codes)
+    at, text = (at + np.arange(n))[whole], text[whole]
+    new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])])
+    return Stretches(whole[new], np.diff(np.r_[new, len(whole)]), least[whole[new]].view(np.int64), codes, opens)
 
 
-def find_anchors(docs: DataFrame) -> DataFrame:
-    """``doc, start, windows, anchor`` of every stretch of ``doc, text``."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in chunks.slices(batch.column(1), 2 << 20):
-                found = stretches(part)
-                doc = batch.column(0).take(pa.array(found.text + at))
-                numbers = [pa.array(found.start, pa.int32()), pa.array(found.windows, pa.int32()), pa.array(found.anchor)]
-                yield pa.RecordBatch.from_arrays([doc, *numbers], names=["doc", "start", "windows", "anchor"])
-                at += len(part)
-
-    return docs.mapInArrow(read, f"doc {docs.schema['doc'].dataType.simpleString()}, start int, windows int, anchor long")
+def window_hashes(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the window at each place: a difference of running sums, moved to the window's start."""
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(len(codes), _ODD, np.uint64)])
+    back = np.cumprod(np.r_[np.uint64(1), np.full(len(codes), pow(_ODD, -1, 1 << 64), np.uint64)])
+    sums = np.r_[np.uint64(0), np.cumsum(shingles.mixed(codes.astype(np.uint64)) * powers[:-1])]
+    return shingles.mixed((sums[at + WINDOW] - sums[at]) * back[at])
 
 
-def read_stretches(docs: DataFrame) -> DataFrame:
-    """``doc, start, anchor, words`` of every stretch of ``doc, text``; ``words`` has four bytes for each word."""
+def find_anchors(docs: DataFrame) -> DataFrame:
+    """``bucket, anchor`` of every stretch of ``bucket, text``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in chunks.slices(batch.column(1), 2 << 20):
                 found = stretches(part)
-                sizes = found.windows + WINDOW - 1
-                edges = np.cumsum(np.r_[0, sizes])
-                taken = np.arange(edges[-1]) + np.repeat(found.first - edges[:-1], sizes)
-                buffers = [None, pa.py_buffer((4 * edges).astype("<i4").tobytes()), pa.py_buffer(found.codes[taken].tobytes())]
-                words = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
-                doc = batch.column(0).take(pa.array(found.text + at))
-                columns = [doc, pa.array(found.start, pa.int32()), pa.array(found.anchor), words]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "anchor", "words"])
+                text = np.searchsorted(found.opens, found.first, "right") - 1
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text + at)), pa.array(found.anchor)], names=["bucket", "anchor"])
                 at += len(part)
 
-    return docs.mapInArrow(read, f"doc {docs.schema['doc'].dataType.simpleString()}, start int, anchor long, words binary")
+    return docs.select("bucket", "text").mapInArrow(read, "bucket int, anchor long")
+
+
+def deal_stretches(docs: pa.Table, recurring: pa.Table) -> pa.Table:
+    """``shard, id, hash, start, words`` of the different stretches of a bucket whose anchor recurs, the first of each kind."""
+    order = pc.sort_indices(docs, [("id", "ascending"), ("hash", "ascending")], null_placement="at_start")
+    docs = docs.take(order)
+    found = stretches(docs.column("text").combine_chunks())
+    anchors, crowded = recurring.column("anchor").to_numpy(), recurring.column("crowded").to_numpy().astype(bool)
+    whole = np.isin(found.anchor, anchors[~crowded])
+    cut = np.isin(found.anchor, anchors[crowded])
+    sizes = found.windows[cut]
+    first = np.r_[found.first[whole], np.repeat(found.first[cut], sizes) + ramp(sizes)]
+    windows = np.r_[found.windows[whole], np.ones(sizes.sum(), np.int64)]
+    # The first and the last window hold all words of a stretch.
+    begin, end = window_hashes(found.codes, first), window_hashes(found.codes, first + windows - 1)
+    shard = np.r_[found.anchor[whole], begin[whole.sum() :].view(np.int64)]
+    by_place = np.argsort(first, kind="stable")
+    kind = shingles.mixed(begin + shingles.mixed(end + windows.astype(np.uint64)))[by_place]
+    new = by_place[np.unique(kind, return_index=True)[1]]
+    first, sizes = first[new], windows[new] + WINDOW - 1
+    text = np.searchsorted(found.opens, first, "right") - 1
+    edges = np.cumsum(np.r_[0, sizes])
+    taken = found.codes[np.repeat(first, sizes) + ramp(sizes)]
+    words = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer((4 * edges).astype("<i4").tobytes()), pa.py_buffer(taken.tobytes())])
+    own = docs.select(["id", "hash"]).take(pa.array(text))
+    start = pa.array(first - found.opens[text], pa.int32())
+    return pa.Table.from_arrays([pa.array(shard[new]), *own.columns, start, words], names=["shard", "id", "hash", "start", "words"])
 
 
 def repeated_windows(words: list[bytes]) -> list[int]:
-    """For each stretch of different ones, a bit for every window that starts earlier in the list."""
+    """For each stretch a bit for every window that starts earlier in the list."""
     sizes = np.fromiter((len(w) // 4 + 1 for w in words), np.int64, len(words))
     edges = np.cumsum(np.r_[0, sizes])
     letters = np.frombuffer(b"\0\0\0\0".join(words) + b"\0\0\0\0", "<u4")
-    # A window's hash is a difference of running sums, moved to the window's start.
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.r_[np.uint64(1), np.full(len(letters), _ODD, np.uint64)])
-        back = np.cumprod(np.r_[np.uint64(1), np.full(len(letters), pow(_ODD, -1, 1 << 64), np.uint64)])
-        sums = np.r_[np.uint64(0), np.cumsum(shingles.mixed(letters.astype(np.uint64)) * powers[:-1])]
-        own = np.repeat(np.arange(len(words)), np.maximum(sizes - WINDOW, 0))
-        windows = np.arange(len(own)) - np.repeat(np.cumsum(sizes - WINDOW) - (sizes - WINDOW), sizes - WINDOW) + edges[own]
-        hashes = (sums[windows + WINDOW] - sums[windows]) * back[windows]
-    _, first, inverse, held = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    own = np.repeat(np.arange(len(words)), sizes - WINDOW)
+    windows = edges[own] + ramp(sizes - WINDOW)
+    _, first, inverse, held = np.unique(window_hashes(letters, windows), return_index=True, return_inverse=True, return_counts=True)
     bits = [0] * len(words)
     if not (held > 1).any():
         return bits
@@ -143,76 +153,81 @@ def repeated_windows(words: list[bytes]) -> list[int]:
     return bits
 
 
-def locate_repeats(firsts: DataFrame) -> DataFrame:
-    """``doc, start, windows, repeated`` of ``shard, doc, start, words``: a bit for each window that starts earlier elsewhere.
+def locate_repeats(dealt: DataFrame) -> DataFrame:
+    """``id, hash, start, windows, repeated`` of ``shard, id, hash, start, words``: a bit for each window that starts earlier.
 
-    Windows can only be equal within a shard; its rows are few and read in order.
+    Windows can only be equal within a shard; shards are read in the order of documents, some at a time.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            bits = pa.array(repeated_windows(table.column("words").to_pylist()), pa.int64())
-            windows = pc.subtract(pc.divide(pc.binary_length(table.column("words")), 4), WINDOW - 1).cast(pa.int32())
-            yield from table.select(["doc", "start"]).append_column("windows", windows).append_column("repeated", bits).to_batches()
-
+            words = table.column("words")
+            columns = {
+                "windows": pc.subtract(pc.divide(pc.binary_length(words), 4), WINDOW - 1).cast(pa.int32()),
+                "repeated": pa.array(repeated_windows(words.to_pylist()), pa.int32()),
+            }
+            table = table.select(["id", "hash", "start"])
+            for name, column in columns.items():
+                table = table.append_column(name, column)
+            yield from table.to_batches()
+
+        size = 0
         for batch in batches:
             held.append(batch)
-            if sum(b.column(3).nbytes for b in held) < 4 * LETTERS:
+            size += batch.column(4).nbytes
+            if size < 4 * LETTERS:
                 continue
             table = pa.Table.from_batches(held)
             last = int(np.searchsorted(table.column("shard").to_numpy(), table.column("shard")[-1].as_py()))
             if last:
                 yield from found(table.slice(0, last))
                 held = table.slice(last).to_batches()
+                size = sum(b.column(4).nbytes for b in held)
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    rows = firsts.select("shard", "doc", "start", "words").repartition("shard").sortWithinPartitions("shard", "doc", "start")
-    return rows.mapInArrow(locate, f"doc {firsts.schema['doc'].dataType.simpleString()}, start int, windows int, repeated long")
+    rows = dealt.repartition("shard").sortWithinPartitions("shard", "id", "hash", "start")
+    return rows.mapInArrow(locate, f"id {dealt.schema['id'].dataType.simpleString()}, hash long, start int, windows int, repeated int")
 
 
-def covered_words(n_words: int, start: np.ndarray, windows: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-    """Whether each word lies in a repeated window, by what is known of the document's stretches.
+def drop_repeats(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """``id, n_words, n_removed, kept_text`` of a bucket.
 
-    ``repeated`` is ALL for each stretch with a recurring anchor.  Other rows have
-    the bits of those that were looked at, which are right where both tell of a window.
+    ``known`` has the recurring anchors and the stretches that a shard has looked
+    at.  A window with a recurring anchor that no shard has seen repeats an earlier one of its bucket.
     """
-    found = np.zeros(max(0, n_words - WINDOW + 1), bool)
-    for rows in (repeated == ALL, repeated != ALL):
-        sizes = windows[rows]
-        k = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        found[np.repeat(start[rows], sizes) + k] = np.repeat(repeated[rows], sizes) >> k & 1
-    change = np.zeros(n_words + 1, np.int64)
-    change[: len(found)] += found
-    change[WINDOW : WINDOW + len(found)] -= found
-    return np.cumsum(change)[:-1] > 0
-
-
-def drop_repeats(docs: DataFrame) -> DataFrame:
-    """``doc, n_words, n_removed, kept_text`` of ``doc, text, known``; ``known`` is null where nothing recurs."""
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = batch.column(2)
-            start, windows, repeated = (x.to_numpy(zero_copy_only=False) for x in known.flatten().flatten())
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(known), 0).to_numpy(zero_copy_only=False))
-            counts, removed, texts = [], [], []
-            for text, a, b in zip(batch.column(1), np.r_[0, ends].tolist(), ends.tolist()):
-                words = (text.as_py() or "").encode().split()
-                counts.append(len(words))
-                if a < b:
-                    gone = covered_words(len(words), start[a:b], windows[a:b], repeated[a:b])
-                    words = [word for word, out in zip(words, gone.tolist()) if not out]
-                removed.append(counts[-1] - len(words))
-                texts.append(b" ".join(words).decode())
-            arrays = [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc", "n_words", "n_removed", "kept_text"])
-
-    return docs.select("doc", "text", "known").mapInArrow(
-        clean, f"doc {docs.schema['doc'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
-    )
+    texts = docs.column("text").combine_chunks()
+    found = stretches(texts)
+    seen = known.filter(pc.is_null(known.column("anchor")))
+    recurs = np.isin(found.anchor, known.column("anchor").drop_null().to_numpy())
+    sizes = found.windows[recurs]
+    gone = np.zeros(len(found.codes) + 1, np.int8)
+    gone[np.repeat(found.first[recurs], sizes) + ramp(sizes)] = 1
+
+    rows = defaultdict(list)
+    for row, key in enumerate(zip(docs.column("id").to_pylist(), docs.column("hash").to_pylist())):
+        rows[key].append(row)
+    own = [rows[key] for key in zip(seen.column("id").to_pylist(), seen.column("hash").to_pylist())]
+    copies = np.fromiter(map(len, own), np.int64, len(own))
+    start, windows, bits = (np.repeat(seen.column(c).to_numpy().astype(np.int64), copies) for c in ("start", "windows", "repeated"))
+    text = np.fromiter((row for each in own for row in each), np.int64, copies.sum())
+    k = ramp(windows)
+    gone[np.repeat(found.opens[text] + start, windows) + k] = np.repeat(bits, windows) >> k & 1
+
+    change = np.zeros(len(gone) + WINDOW, np.int64)
+    change[: len(gone)] += gone
+    change[WINDOW:] -= gone
+    covered = np.cumsum(change) > 0
+    n_words, removed, kept = np.diff(found.opens), [], []
+    for text, a, b in zip(texts, found.opens.tolist(), found.opens[1:].tolist()):
+        words = (text.as_py() or "").encode().split()
+        if covered[a:b].any():
+            words = [word for word, out in zip(words, covered[a:b].tolist()) if not out]
+        removed.append(b - a - len(words))
+        kept.append(b" ".join(words).decode())
+    return pa.Table.from_arrays([docs.column("id"), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["id", "n_words", "n_removed", "kept_text"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -227,24 +242,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     text = docs[text_col].cast("string")
-    rows = docs.select(F.struct(docs[id_col].alias("id"), F.xxhash64(text).alias("hash")).alias("doc"), text.alias("text"))
-    narrow = scratch_dir(spark, "anchors")
-    find_anchors(rows).write.parquet(narrow)
-    anchors = spark.read.parquet(narrow)
-    counted = scratch_dir(spark, "recurring-anchors")
-    anchors.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1").write.parquet(counted)
-    recurring = spark.read.parquet(counted)
-
-    met = read_stretches(rows).join(recurring, "anchor")
-    places = F.sequence(F.lit(0), (F.length("words") / 4).cast("int") - WINDOW)
-    single = F.transform(places, lambda k: F.struct(k.alias("k"), F.substring("words", 4 * k + 1, F.lit(4 * WINDOW)).alias("words")))
-    units = F.when(F.col("held") > CROWDED, single).otherwise(F.array(F.struct(F.lit(0).alias("k"), F.col("words").alias("words"))))
-    cut = met.select("doc", "start", "anchor", "held", F.explode(units).alias("u"))
-    shard = F.when(F.col("held") > CROWDED, F.xxhash64("u.words")).otherwise(F.col("anchor"))
-    placed = cut.select(shard.alias("shard"), F.struct("doc", (F.col("start") + F.col("u.k")).alias("start")).alias("place"), F.col("u.words").alias("words"))
-    firsts = placed.groupBy("shard", "words").agg(F.min("place").alias("place")).select("shard", "place.doc", "place.start", "words")
-
-    whole = anchors.join(recurring, "anchor").select("doc", "start", "windows", F.lit(ALL).cast("long").alias("repeated"))
-    rows_of = whole.union(locate_repeats(firsts)).groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("start", "windows", "repeated")).alias("known"))
-    cleaned = drop_repeats(rows.join(rows_of, F.col("doc").eqNullSafe(F.col("of")), "left"))
-    return cleaned.select("doc.id", "n_words", "n_removed", "kept_text").withColumnRenamed("id", id_col)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    rows = docs.select(docs[id_col].alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", "hash"), F.lit(size // BUCKET + 1)).cast("int"))
+    id_type = rows.schema["id"].dataType.simpleString()
+
+    stored = scratch_dir(spark, "anchors")
+    find_anchors(rows).write.parquet(stored)
+    anchors = spark.read.parquet(stored)
+    counts = anchors.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1")
+    recurring = anchors.join(counts, "anchor").select("bucket", "anchor", (F.col("held") > CROWDED).alias("crowded"))
+
+    texts = rows.groupBy("bucket")
+    dealt = texts.cogroup(recurring.groupBy("bucket")).applyInArrow(deal_stretches, f"shard long, id {id_type}, hash long, start int, words binary")
+    seen = locate_repeats(dealt).withColumn("bucket", F.pmod(F.xxhash64("id", "hash"), F.lit(size // BUCKET + 1)).cast("int"))
+    known = recurring.select("bucket", "anchor").unionByName(seen, allowMissingColumns=True)
+    cleaned = texts.cogroup(known.groupBy("bucket")).applyInArrow(drop_repeats, f"id {id_type}, n_words long, n_removed long, kept_text string")
+    return cleaned.withColumnRenamed("id", id_col)
