@@ -129,8 +129,20 @@ def deal_stretches(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(shard[new]), *own.columns, start, words], names=["shard", "id", "hash", "start", "words"])
 
 
-def repeated_windows(words: list[bytes]) -> list[int]:
-    """For each stretch a bit for every window that starts earlier in the list."""
+def repeated_windows(stretches: list[bytes]) -> list[int]:
+    """For each stretch a bit for every window that starts earlier in the list; equal stretches are searched once."""
+    words = list(dict.fromkeys(stretches))
+    bits = dict(zip(words, _search(words)))
+    seen: set[bytes] = set()
+    out = []
+    for stretch in stretches:
+        out.append((1 << len(stretch) // 4 - WINDOW + 1) - 1 if stretch in seen else bits[stretch])
+        seen.add(stretch)
+    return out
+
+
+def _search(words: list[bytes]) -> list[int]:
+    """The bits of different stretches."""
     sizes = np.fromiter((len(w) // 4 + 1 for w in words), np.int64, len(words))
     edges = np.cumsum(np.r_[0, sizes])
     letters = np.frombuffer(b"\0\0\0\0".join(words) + b"\0\0\0\0", "<u4")
@@ -250,7 +262,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stored = scratch_dir(spark, "anchors")
     find_anchors(rows).write.parquet(stored)
     anchors = spark.read.parquet(stored)
-    counts = anchors.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1")
+    # Stored, so that the join can split an anchor that a large share of all documents has.
+    counted = scratch_dir(spark, "recurring-anchors")
+    anchors.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1").write.parquet(counted)
+    counts = spark.read.parquet(counted)
     recurring = anchors.join(counts, "anchor").select("bucket", "anchor", (F.col("held") > CROWDED).alias("crowded"))
 
     texts = rows.groupBy("bucket")
