@@ -158,8 +158,13 @@ def _normal_path(path: str) -> str:
 
 
 def check_output_outside(prefix: str, output: str) -> None:
-    """Refuse an output that starts with the input prefix, or whose folder holds what the prefix selects."""
+    """Refuse an output that starts with the input prefix, or whose folder holds what the prefix selects.
+
+    A prefix that ends with a slash is a folder: ``batch_out/x`` lies outside ``batch/``.
+    """
     source, target = _normal_path(prefix), _normal_path(output)
+    if prefix.endswith("/"):
+        source = source.rstrip("/") + "/"
     if output.startswith(prefix) or target.startswith(source) or source.startswith(target.rstrip("/") + "/"):
         raise OutputInsideInput(f"output {output!r} overlaps the input prefix {prefix!r}")
 

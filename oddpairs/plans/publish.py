@@ -69,19 +69,30 @@ def published_changes(published: DataFrame, new_pairs: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_changed_objects(lines: DataFrame, merged: DataFrame) -> DataFrame:
+    """The lines of those objects that have a line whose id isn't in ``merged``.
+
+    Only ids are read to find them, so the texts of all other objects stay unread or unparsed.
+    """
+    new = distinct_lines(lines.select(*LINE_ID)).join(merged, LINE_ID, "left_anti")
+    return lines.join(new.select("object_id").distinct(), "object_id", "left_semi")
+
+
 def merge_published(published: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Merge the not yet merged lines into the published table under ``root``; return the state.
 
     The first merge starts from ``published``; later ones from the last
     committed version.  New lines are parsed once into a narrow ledger
     (ids, a data-line flag, the lenient pair), written, and the odd pairs are
-    computed from that copy, so the raw lines are read once.
+    computed from that copy.  A later merge first finds the objects with new lines
+    by their ids and parses only these.
     """
     spark = lines.sparkSession
     versions = committed_versions(spark, root)
     if versions:
         state = spark.read.parquet(versions[-1]["pairs_path"])
         ledger = spark.read.parquet(*[v["lines_path"] for v in versions]).select(*LINE_ID)
+        lines = lines_of_changed_objects(lines, ledger)
     else:
         state = distinct_pairs(published)
         ledger = None

@@ -94,10 +94,23 @@ def test_output_that_overlaps_the_input_is_refused(output):
         check_output_outside("/data/in/", output)
 
 
+@pytest.mark.parametrize(
+    "prefix,output",
+    [("batch/", "batch"), ("batch/", "batch/x"), ("batch", "batch_out"), ("a/in-", "a"), ("", "x"), ("s3a://b/in/", "s3a://b"), ("s3a://b/", "s3a://b/x")],
+)
+def test_output_that_overlaps_a_prefix_is_refused(prefix, output):
+    with pytest.raises(OutputInsideInput):
+        check_output_outside(prefix, output)
+
+
 def test_output_beside_the_input_is_accepted():
     check_output_outside("/data/in/", "/data/out")
     check_output_outside("s3a://b/in/", "s3a://b/out/in")
     check_output_outside("batch/", "results/odd_pairs")
+    # A folder whose name only begins like the input's.
+    check_output_outside("batch/", "batch_out/x")
+    check_output_outside("/data/in/", "/data/in_out")
+    check_output_outside("s3a://b/in/", "s3a://b/in2/")
 
 
 def test_pattern_characters_in_a_prefix_are_plain_text(spark, tmp_dir):

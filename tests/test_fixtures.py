@@ -5,6 +5,8 @@ Each file starts with an arbitrary header.
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from oddpairs.functions import text as T
@@ -80,12 +82,12 @@ def strict_rows(spark, lines):
     return [(r["key"], r["value"], r["reason"]) for r in parsed.collect()]
 
 
-def test_strict_accepted_shapes(spark):
-    lines = ["204,31", "204\t31", ",31", "\t31", "204,", "204\t", ",", "\t"]
-    assert strict_rows(spark, lines) == [
-        (204, 31, None), (204, 31, None), (0, 31, None), (0, 31, None),
-        (204, 0, None), (204, 0, None), (0, 0, None), (0, 0, None),
-    ]
+@pytest.mark.parametrize("delimiter", [",", "\t"])
+def test_strict_reads_every_mix_of_empty_fields(spark, delimiter):
+    fields = {"": 0, "  ": 0, "5": 5, "0019": 19, " -3": -3, "2147483647": 2**31 - 1}
+    pairs = list(product(fields, repeat=2))
+    expected = [(fields[key], fields[value], None) for key, value in pairs]
+    assert strict_rows(spark, [key + delimiter + value for key, value in pairs]) == expected
 
 
 def test_strict_failures(spark):

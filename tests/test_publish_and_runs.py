@@ -43,6 +43,22 @@ def test_merge_is_symmetric_difference_and_idempotent(spark, tmp_dir):
     assert actions[(1, 2)] == "delete" and actions[(7, 8)] == "insert"
 
 
+def test_a_later_merge_parses_only_objects_with_new_lines(spark, tmp_dir, monkeypatch):
+    published = spark.createDataFrame([], "key int, value int, published_at timestamp_ntz, publish_id bigint")
+    lines = spark.createDataFrame([(1, 1, "1,2"), (2, 1, "3,4"), (3, 1, "k,v")], LINES)
+    more = lines.unionByName(spark.createDataFrame([(2, 2, "5,6"), (4, 1, "7,8")], LINES))
+    root, parsed = os.path.join(tmp_dir, "published"), []
+    parse = PU.with_lenient_pair
+    monkeypatch.setattr(PU, "with_lenient_pair", lambda df: parsed.append(df) or parse(df))
+    PU.merge_published(published, lines, root)
+    # The merges to come add to what was merged, so the rows that reach the parser are read at once.
+    monkeypatch.setattr(PU, "with_lenient_pair", lambda df: parsed.append(df.select("object_id", "line_no").collect()) or parse(df))
+    assert pairs(PU.merge_published(published, more, root)) == [(1, 2), (3, 4), (5, 6), (7, 8)]
+    assert sorted(map(tuple, parsed[1])) == [(2, 1), (2, 2), (4, 1)]
+    PU.merge_published(published, more, root)
+    assert parsed[2] == []
+
+
 def test_quarantine_keeps_every_data_line_once(spark, tmp_dir):
     # lines made up for the test, three of them deliberately malformed
     rows = [(1, 1, "h"), (1, 2, "1,2"), (1, 2, "1,2"), (1, 3, "1,abc"), (1, 4, "7"), (1, 5, "1,2,3"), (1, 6, ",")]
