@@ -61,8 +61,7 @@ class ByteBpe:
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
-        byte = byte_characters()
-        self.bytes_of = {i: bytes(byte[c] for c in token) for token, i in self.tokenizer.get_vocab().items()}
+        self.bytes_of = {i: token for token, i in ranks.items()}
         self.by_chunk = chunks.Memo(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str) -> bytes:
@@ -73,10 +72,6 @@ class ByteBpe:
         for part in chunks.slices(texts):
             yield from chunks.ids_of_texts(part, self.by_chunk)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of the tokens, in order; any cut of ``encode``'s ids gives the matching cut of the bytes."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
-
     def offsets(self, text: str, ids: np.ndarray) -> np.ndarray:
         """For each id the first character of ``text`` that its bytes belong to, even in part."""
         starts = np.cumsum([0, *(len(self.bytes_of[i]) for i in ids.tolist())])[:-1]
@@ -90,6 +85,17 @@ def _coder(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+@lru_cache(maxsize=2)
+def _tokens(path: str) -> dict[int, bytes]:
+    """The tokens of a rank file by id: all that decoding needs."""
+    return {i: token for token, i in read_ranks(path).items()}
+
+
+def decode(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
+    """The bytes of the tokens, in order; any cut of a text's ids gives the matching cut of its bytes."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 def _ranks_path(ranks: str | None) -> str:
     return ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -140,11 +146,11 @@ def decode_ids(tokens: DataFrame, ranks: str | None = None, ids_col: str = "ids"
     kept = tokens.drop(into)
     names, at = [*kept.columns, into], kept.columns.index(ids_col)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(path)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _tokens(path)
         for batch in batches:
             ids = (x.as_py() for x in batch.column(at))
-            texts = pa.array((None if x is None else coder.decode(np.frombuffer(x, "<u4")) for x in ids), pa.binary())
+            texts = pa.array((None if x is None else decode(np.frombuffer(x, "<u4"), known) for x in ids), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=names)
 
-    return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField(into, BinaryType())]))
+    return kept.mapInArrow(read, StructType([*kept.schema.fields, StructField(into, BinaryType())]))

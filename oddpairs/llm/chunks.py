@@ -24,20 +24,27 @@ _UNEVEN = r"\x01|[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{
 
 
 class Memo(dict):
-    """The answers of ``answer`` by chunk, for one Python worker.
+    """The answers of ``answer`` by chunk, for one Python worker, in about ``size`` bytes.
 
-    It starts afresh once it holds ``limit`` chunks and keeps no chunk of over
-    ``longest`` characters, so its memory has a bound whatever the texts hold.
+    Once half of that is used, what was asked for since then stays and the rest is
+    forgotten next, so frequent chunks outlive rare ones.  Chunks of over
+    ``longest`` characters aren't kept.
     """
 
-    def __init__(self, answer: Callable, limit: int = 1_000_000, longest: int = 80):
+    def __init__(self, answer: Callable, size: int = 48 << 20, longest: int = 80):
         super().__init__()
-        self.answer, self.limit, self.longest = answer, limit, longest
+        self.answer, self.half, self.longest = answer, size // 2, longest
+        self.before: dict = {}
+        self.used = 0
 
     def __missing__(self, chunk):
-        found = self.answer(chunk)
+        found = self.before.get(chunk)
+        if found is None:
+            found = self.answer(chunk)
         if len(chunk) <= self.longest:
-            if len(self) >= self.limit:
+            self.used += 250 + len(chunk) + (len(found) if isinstance(found, bytes) else 0)  # with Python's own share
+            if self.used > self.half:
+                self.before, self.used = dict(self), 0
                 self.clear()
             self[chunk] = found
         return found

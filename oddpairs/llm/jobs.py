@@ -75,9 +75,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def documents_without_private_data(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
+def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates for personal data and secrets, and how many there are."""
-    return private.replace_private(read(spark, folder, "documents"), key)
+    return private.replace_private(read(spark, folder, "documents"), private.session_key(spark))
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

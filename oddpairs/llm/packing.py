@@ -44,8 +44,8 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_chunk = chunks.Memo(self._encode_chunk, limit=400_000)
-        self.by_piece = chunks.Memo(self._encode)
+        self.by_chunk = chunks.Memo(self._encode_chunk)
+        self.by_piece = chunks.Memo(self._encode_piece)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.added = [token["content"] for token in spec["added_tokens"]]
@@ -53,6 +53,8 @@ class WordTokens:
         splits = [step["pattern"]["Regex"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", []) if step["type"] == "Split"]
         # The pieces of a lower-cased chunk, if that is how the tokenizer itself finds them.
         self.pieces = regex.compile(splits[0]).findall if steps == ["NFC", "Replace", "Lowercase"] and len(splits) == 1 else None
+        # The library's model takes such a piece as it is, if only printable ASCII is in it.
+        self.model = self.tokenizer.model if [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])] == ["Split", "ByteLevel"] else None
         vocabulary = self.tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if _SENTENCE_END.search(token)]] = True
@@ -60,6 +62,11 @@ class WordTokens:
     def _encode(self, chunk: str) -> bytes:
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_piece(self, piece: str) -> bytes:
+        if self.model and piece.isascii() and piece.isprintable():
+            return np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
+        return self._encode(piece)
+
     def _encode_chunk(self, chunk: str) -> bytes:
         if self.pieces and _LATIN(chunk) and not any(token in chunk for token in self.added):
             return b"".join(map(self.by_piece.__getitem__, self.pieces(chunk.lower())))

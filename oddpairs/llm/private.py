@@ -3,16 +3,18 @@
 A surrogate is made by moving each character within its own alphabet (digits,
 capital or small vowels and consonants of a script) by a number that depends on
 the key and on the characters already moved, once from the left and once from
-the right.  Each move can be undone, so different entities of one format always
-get different surrogates, without a table of all entities; and an entity gets
-the same surrogate wherever it occurs.  All of it is built-in Spark expressions.
+the right; the first one always changes.  Each move can be undone, so different
+entities of one format always get different surrogates, and none its own, without
+a table of all entities; and an entity gets the same surrogate wherever it
+occurs.  All of it is built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddpairs.llm.names import MEN, PARTICLES, SECOND_SURNAMES, SURNAME_TITLES, TITLES, WOMEN, any_of
@@ -56,6 +58,11 @@ SIGNS = (r"[@\d=:]", r"\p{Lu}\p{Ll}++\.? (?:\p{Ll}{1,5} ){0,2}\p{Lu}")
 KEPT_START = r"^(?:AKIA|ASIA|gh[pousr]_|eyJ|\+\d{1,3}(?=[ .(-])|)"
 KEPT_END = r"(?:(?<=@.{1,250})\.\p{L}+|)$"
 
+# Kinds whose signs are part of the format; those of secrets are replaced as well.
+FORMATTED = "|".join(PATTERNS[kind] for kind in ("email", "access_key", "ip", "phone", "account", "person"))
+CARD = r"^\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}$"
+
+# Each letter moves within its own row; letters in none of them move among their neighbours in Unicode.
 ALPHABETS = (
     "0123456789",
     "aeiou",
@@ -63,12 +70,25 @@ ALPHABETS = (
     "AEIOU",
     "BCDFGHJKLMNPQRSTVWXYZ",
     "àáâäèéêëìíîïòóôöùúûü",
+    "ãåæõøýÿ",
+    "çðñþß",
     "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
+    "ÃÅÆÕØÝ",
+    "ÇÐÑÞ",
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
     "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
-    "αβγδεζηθικλμνξοπρστυφχψω",
+    "αβγδεζηθικλμνξοπρςστυφχψω",
+    "άέήίόύώϊϋΐΰ",
     "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    "ΆΈΉΊΌΎΏΪΫϏ",
 )
+SIGNS_OF_SECRETS = ("!#$%&()*+,-./:;<=>?@[]^_`{|}~", "×÷")
+KEY_SETTING = "spark.oddpairs.surrogateKey"
+
+
+def session_key(spark: SparkSession) -> str:
+    """The secret key in the session's setting ``spark.oddpairs.surrogateKey``; without it a new one, so that no run can be undone."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def _number(key: str, salt: Column) -> Column:
@@ -76,60 +96,103 @@ def _number(key: str, salt: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat(F.lit(key + "\0"), salt), 256), 1, 12), 16, 10).cast("long")
 
 
-def _move_letter(letter: Column, by: Column) -> Column:
-    found = letter
-    for letters in ALPHABETS:
-        at = F.instr(F.lit(letters), letter)
-        found = F.when(at > 0, F.substring(F.lit(letters), (F.pmod(at - 1 + by, F.lit(len(letters))) + 1).cast("int"), F.lit(1))).otherwise(found)
-    return found
+def _step(by: Column, size: int, other: bool) -> Column:
+    """How far to move among ``size``; never back to the same place if ``other``."""
+    return F.pmod(by, F.lit(size - 1)) + 1 if other else by
+
+
+def _letter_mover(rows: tuple[str, ...], any_sign: bool) -> Callable[[Column, Column, bool], Column]:
+    """Moves a character within its row, other letters (and signs, if asked for) among eight neighbours of their case."""
+
+    def move(letter: Column, by: Column, other: bool) -> Column:
+        code = F.ascii(letter)
+        near = code - code % 16 + F.pmod(F.floor(code % 16 / 2) + _step(by, 8, other), F.lit(8)) * 2 + code % 2
+        moved = F.decode(F.unhex(F.lpad(F.hex(near), 8, "0")), "UTF-32")
+        found = F.when(letter.rlike(r"[^\x00-\x7f\s]" if any_sign else r"(?![\x00-\x7f])\p{L}"), moved).otherwise(letter)
+        for row in rows:
+            at = F.instr(F.lit(row), letter)
+            to = F.pmod(at - 1 + _step(by, len(row), other), F.lit(len(row))) + 1
+            found = F.when(at > 0, F.substring(F.lit(row), to.cast("int"), F.lit(1))).otherwise(found)
+        return found
+
+    return move
+
 
+def _move_octet(octet: Column, by: Column, other: bool) -> Column:
+    return F.pmod(octet.cast("long") + _step(by, 256, other), F.lit(256)).cast("string")
 
-def _move_octet(octet: Column, by: Column) -> Column:
-    return F.pmod(octet.cast("long") + by, F.lit(256)).cast("string")
 
+def _moved(parts: Column, move: Callable[[Column, Column, bool], Column], key: str, movable: str) -> Column:
+    """``parts`` with each moved by what has been moved before it, from the left and then from the right.
 
-def _moved(parts: Column, move: Callable[[Column, Column], Column], key: str) -> Column:
-    """``parts`` with each moved by what has been moved before it, from the left and then from the right."""
+    The first part that fits the pattern ``movable`` is then moved anew, by all others, to another one.
+    """
     start = F.array().cast("array<string>")
 
     def pass_over(parts: Column, way: str) -> Column:
-        return F.aggregate(parts, start, lambda a, x: F.array_append(a, move(x, _number(key + way, F.array_join(a, ".")))))
+        return F.aggregate(parts, start, lambda a, x: F.array_append(a, move(x, _number(key + way, F.array_join(a, ".")), False)))
+
+    def change_first(found: Column, at: Column) -> Column:
+        before, after = F.slice(found, F.lit(1), at - 1), F.slice(found, at + 1, F.size(found))
+        own = move(F.get(parts, at - 1), _number(key + "first", F.array_join(F.concat(before, F.array(F.lit("")), after), ".")), True)
+        return F.concat(before, F.array(own), after)
 
-    return F.reverse(pass_over(F.reverse(pass_over(parts, "left")), "right"))
+    at = F.array_position(F.transform(parts, lambda x: x.rlike(movable)), True).cast("int")
+    moved = F.reverse(pass_over(F.reverse(pass_over(parts, "left")), "right"))
+    return let(at, lambda at: F.when(at > 0, let(moved, lambda found: change_first(found, at))).otherwise(parts))
 
 
 def surrogate(entity: Column, key: str) -> Column:
-    """The replacement of one entity: same kind, script, length and signs."""
+    """The replacement of one entity: same kind, script, length and format."""
+    plain, secret = _letter_mover(ALPHABETS, False), _letter_mover((*ALPHABETS, *SIGNS_OF_SECRETS), True)
 
     def letters(text: Column) -> Column:
-        return F.array_join(_moved(F.split(text, ""), _move_letter, key), "")
+        return F.array_join(_moved(F.split(text, ""), plain, key, r"[\p{L}0-9]"), "")
+
+    listed = WOMEN + MEN
 
     def name(word: Column) -> Column:
-        found = letters(word)
+        # An unlisted name moves on until it isn't a listed one, so that no two names meet.
+        found = F.aggregate(F.sequence(F.lit(1), F.lit(3)), letters(word), lambda a, _: F.when(a.isin(listed), letters(a)).otherwise(a))
         for names in (WOMEN, MEN):
-            listed = F.array(*map(F.lit, names))
-            at = F.array_position(listed, word)
+            at = F.array_position(F.array(*map(F.lit, names)), word)
             to = F.pmod(at + _number(key, F.lit("names")) % (len(names) - 1), F.lit(len(names)))
-            found = F.when(at > 0, F.get(listed, to.cast("int"))).otherwise(found)
+            found = F.when(at > 0, F.get(F.array(*map(F.lit, names)), to.cast("int"))).otherwise(found)
         return F.when(word.isin(PARTICLES) & entity.contains(" "), word).otherwise(found)
 
     start, end = F.regexp_extract(entity, KEPT_START, 0), F.regexp_extract(entity, KEPT_END, 0)
     middle = F.substring(entity, F.length(start) + 1, F.length(entity) - F.length(start) - F.length(end))
     return (
-        F.when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), F.array_join(_moved(F.split(entity, r"\."), _move_octet, key), "."))
-        .when(entity.rlike(r"^(?! |.*  )[\p{L}.'’ -]+(?<! )$"), F.array_join(F.transform(F.split(entity, " "), name), " "))
-        .otherwise(F.concat(start, letters(middle), end))
+        F.when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), F.array_join(_moved(F.split(entity, r"\."), _move_octet, key, "."), "."))
+        .when(entity.rlike(r"^(?! |.*  )\p{Lu}[\p{L}.'’ -]*(?<! )$"), F.array_join(F.transform(F.split(entity, " "), name), " "))
+        .when(entity.rlike(f"^(?:{FORMATTED})$"), F.concat(start, letters(middle), end))
+        .otherwise(F.array_join(_moved(F.split(entity, ""), secret, key, r"[^\s\"'\\]"), ""))
     )
 
 
+def is_private(entity: Column) -> Column:
+    """False for long numbers whose last digit isn't the check digit that every card number has."""
+    digits = F.reverse(F.regexp_extract_all(entity, F.lit(r"\d"), F.lit(0)))
+
+    def weighed(digit: Column, i: Column) -> Column:
+        twice = digit.cast("int") * (1 + i % 2)
+        return F.when(twice > 9, twice - 9).otherwise(twice)
+
+    total = F.aggregate(F.transform(digits, weighed), F.lit(0), lambda a, x: a + x)
+    return F.when(entity.rlike(CARD), total % 10 == 0).otherwise(True)
+
+
 def replaced(text: Column, key: str) -> Column:
     """A struct of ``text`` with surrogates and ``n_private``, the number of entities replaced."""
 
     def join(found: Column) -> Column:
         # The text between the entities, then each entity's surrogate after its piece.
-        pieces = F.transform(F.split(text, ANY), lambda piece, i: F.when(i < F.size(found), F.concat(piece, surrogate(F.get(found, i), key))).otherwise(piece))
-        new = F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)
-        return F.struct(new.alias("text"), F.size(found).cast("long").alias("n_private"))
+        def follow(piece: Column, i: Column) -> Column:
+            entity = F.get(found, i)
+            return F.when(i < F.size(found), F.concat(piece, F.when(is_private(entity), surrogate(entity, key)).otherwise(entity))).otherwise(piece)
+
+        new = F.when(F.size(found) > 0, F.array_join(F.transform(F.split(text, ANY), follow), "")).otherwise(text)
+        return F.struct(new.alias("text"), F.size(F.filter(found, is_private)).cast("long").alias("n_private"))
 
     plain = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_private"))
     suspect = text.rlike(SIGNS[0]) | text.rlike(SIGNS[1])
@@ -141,7 +204,7 @@ def replace_private(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
 
     The same ``key`` gives the same surrogates in every run; keep it secret.  A
     null text stays null with no entities; texts without private data stay as
-    they are.  Every row gives one row; other columns are left out.
+    they are, and so do long numbers without a card's check digit.  Every row gives one row; other columns are left out.
     """
     rows = docs.select(docs[id_col].alias("id"), replaced(docs[text_col], key).alias("r"))
     return rows.select("id", "r.text", "r.n_private").withColumnRenamed("id", id_col)
@@ -149,5 +212,5 @@ def replace_private(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
 
 def collisions(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Surrogates that stand for more than one entity, with their number: empty if entities stay distinct."""
-    found = docs.select(F.explode(F.regexp_extract_all(docs[text_col], F.lit(ANY), F.lit(0))).alias("entity")).distinct()
+    found = docs.select(F.explode(F.regexp_extract_all(docs[text_col], F.lit(ANY), F.lit(0))).alias("entity")).distinct().filter(is_private(F.col("entity")))
     return found.groupBy(surrogate(F.col("entity"), key).alias("surrogate")).agg(F.count("*").alias("entities")).filter("entities > 1")

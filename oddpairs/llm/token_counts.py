@@ -84,7 +84,7 @@ class TokenCounter:
         self.ranks = {tuple(bytes(byte[c] for c in part) for part in pair): i for i, pair in enumerate(pairs)}
         self.added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.pieces = regex.compile(BYTE_LEVEL_PATTERN).findall
-        self.by_piece = chunks.Memo(lambda piece: merged_length(piece.encode(), self.ranks), limit=1_000_000)
+        self.by_piece = chunks.Memo(lambda piece: merged_length(piece.encode(), self.ranks), size=256 << 20)
 
     def _count_chunk(self, chunk: str) -> int:
         parts = self.added.split(chunk) if self.added and self.added.search(chunk) else [chunk]

@@ -93,7 +93,7 @@ def test_byte_bpe_round_trip(docs, nothing):
     assert byte_bpe.decode_ids(byte_bpe.encode_texts(nothing)).count() == 0
     coder = byte_bpe.ByteBpe(f"{FOLDER}/byte_bpe_50k.tiktoken")
     ids = next(coder.encode(pa.array(["a\U0001f600"])))
-    assert coder.decode(ids[:2]) + coder.decode(ids[2:]) == "a\U0001f600".encode()
+    assert byte_bpe.decode(ids[:2], coder.bytes_of) + byte_bpe.decode(ids[2:], coder.bytes_of) == "a\U0001f600".encode()
     assert coder.offsets("a\U0001f600", ids).tolist() == [0] + [1] * (len(ids) - 1)
 
 
@@ -272,6 +272,37 @@ def test_private_data_in_many_forms(spark):
     assert left == [] and [(r["text"], r["n_private"]) for r in rows[len(found):]] == [(text, 0) for text in same]
 
 
+def test_surrogates_change_every_entity_and_stay_distinct(spark):
+    # names, secrets and numbers made up for the test, in many scripts
+    letters = [chr(c) for a, b in ((0xC0, 0x250), (0x370, 0x530), (0x5D0, 0x5EB), (0x1E00, 0x1F00), (0x4E00, 0x4E80)) for c in range(a, b) if chr(c).isalpha()]
+    signs = [c for c in "!#$%&()*+,-./:;<=>?@[]^_`{|}~×÷¡😀" if c]
+    groups = {
+        "surname": ["Ms " + a + b + c for a in "BGLN" for b in "aeiou" for c in "xyzt"] + ["Ms Nguyễn", "Ms Łukasz", "Ms Anna", "Ms Maria"],
+        "secret": ['password = "' + c * 8 + '"' for c in letters + signs] + ["password = 'pässwört'", "password = '!!@@##$$'"],
+        "ip": [f"10.{i}.0.{i}" for i in range(200)],
+        "phone": [f"+1 (555) 010-{i:04}" for i in range(300)],
+        "card": ["4539 1488 0343 6467", "4539148803436467", "6011000990139424"],
+    }
+    rows = [(kind, text) for kind, texts in groups.items() for text in texts]
+    found = spark.createDataFrame(rows, "kind string, text string").select("kind", "text", private.replaced(F.col("text"), "k").alias("r")).collect()
+    assert [r["text"] for r in found if r["r"]["text"] == r["text"] or r["r"]["n_private"] != 1] == []
+    assert len({(r["kind"], r["r"]["text"]) for r in found}) == len(rows)
+    new = {r["text"]: r["r"]["text"] for r in found}
+    assert not set(new["Ms Nguyễn"][3:]) & set("ễ") and not set(new["password = '!!@@##$$'"][12:-1]) <= set("!@#$")
+    assert all(len(a) == len(b) for a, b in new.items() if a.startswith("password"))
+    # a number without a card's check digit
+    assert private.replace_private(spark.createDataFrame([(1, "order 4539148803436468")], "doc_id int, text string").drop("x"), "k").first()["n_private"] == 0
+
+
+def test_the_key_comes_from_the_session(spark):
+    assert private.session_key(spark) != private.session_key(spark)
+    spark.conf.set(private.KEY_SETTING, "a key for the test")
+    try:
+        assert private.session_key(spark) == "a key for the test"
+    finally:
+        spark.conf.unset(private.KEY_SETTING)
+
+
 def test_languages(spark, docs):
     # made-up sentences from frequent words of two languages
     rng = np.random.default_rng(1)
@@ -309,3 +340,12 @@ def test_texts_in_unlearned_languages_are_dropped(spark):
 def test_chunks_join_to_the_text():
     for text in TEXTS:
         assert "".join(chunks.cut(text or "")) == (text or "")
+
+
+def test_a_memo_is_bounded_and_keeps_frequent_chunks():
+    asked = []
+    memo = chunks.Memo(lambda chunk: asked.append(chunk) or chunk.encode(), size=100_000)
+    for i in range(5_000):
+        assert memo[f"rare {i}"] == f"rare {i}".encode() and memo["often"] == b"often"
+        assert len(memo) + len(memo.before) < 500
+    assert asked.count("often") == 1 and memo["x" * 200] == b"x" * 200 and "x" * 200 not in memo
