@@ -30,7 +30,7 @@ SHARED_PERCENT = 75
 MOST_SHARED = 4  # the largest number of shared shingles that a prefix is lengthened for
 CHECK_COST = 8  # of comparing two sets, in rows of the join
 TRIED = 8  # members of a large group, per shingle, that others are compared with before all of them
-PER_BUCKET = 2_000_000  # shingles that a task holds at a time
+PER_BUCKET = 500_000  # shingles that a task holds at a time
 MARKS = 4  # 64-bit numbers that sketch a set, to tell most unlinked pairs apart without their shingles
 
 
@@ -267,9 +267,7 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     groups = group_near_copies(rows, "id", "text")
     groups.filter("id = component_id").groupBy("id.key").count().write.parquet(stored)
     kept_keys = docs.sparkSession.read.parquet(stored)
-    keys = kept_keys.select(F.col("key").alias("__key"), F.col("count").alias("__rows"))
-    found = docs.withColumn("__key", key).join(keys, "__key")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(kept_keys, "key")
     if not kept_keys.filter("count > 1").isEmpty():
-        repeated = found.filter("__rows > 1").dropDuplicates(["__key"])
-        found = found.filter("__rows = 1").union(repeated)
-    return found.select(*docs.columns)
+        keyed = keyed.filter("count = 1").union(keyed.filter("count > 1").dropDuplicates(["key"]))
+    return keyed.select("row.*")

@@ -2,7 +2,7 @@
 
 The model is trained on a small table of labelled URLs.  Its features are the
 character n-grams of host and path, hashed into a fixed number of buckets, so a
-few dozen labelled names also catch their variants.  Splitting, scoring and
+few hundred labelled names also catch their variants.  Splitting, scoring and
 matching are built-in Spark expressions.
 """
 
@@ -11,30 +11,30 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddpairs.llm.quality import STOP_WORDS, let
 
-BUCKETS = 4096
+BUCKETS = 8192
 SIZES = (3, 4, 5)  # characters of an n-gram
 
-# Words of made-up host and path names: sites to block, and ordinary ones.
-BLOCKED_NAMES = (
-    "adult-x adult-cams xxx-tube porn-hub free-porn sex-chat nude-pics hot-escorts casino-win casino-royal "
-    "online-casino poker-stars slots-jackpot free-bets best-bets sports-betting bet-bonus lottery-win spam-farm "
-    "spam-links link-farm seo-spam cheap-pills buy-viagra pharma-pills replica-watches payday-loans fast-cash "
-    "free-iphone win-prize click-bait malware-drop warez-crack keygen-serial torrent-warez phish-login verify-account "
-    "crypto-doubler get-rich ads-server ad-tracker click-tracking popup-ads"
+# The labelled table is made of these words: hosts to block hold one of the first, all others only ordinary ones.
+BLOCKED_WORDS = (
+    "adult casino poker roulette jackpot blackjack baccarat slots gambling bet bets betting bookie lottery porn xxx sex nude escorts webcams "
+    "hookup milf fetish viagra cialis tramadol xanax steroids pills replica payday loans torrent warez keygen crack cracked "
+    "phishing malware trojan ransomware botnet clickbait popunder spam backlinks followers doubler giveaway prize"
 ).split()
-ALLOWED_NAMES = (
-    "news weather daily-herald city-library university science-journal cooking recipes garden-club museum history "
-    "travel-guide hiking football-club chess-club school kids-learning health-clinic hospital council government "
-    "python-docs developer software-blog music-review film-review bookshop poetry photography architecture "
-    "biology physics mathematics economics law-review farm-shop bike-repair train-times open-data encyclopedia "
-    "thering theron ander stone river-walk mountain letters northern estate wanderer"
+ORDINARY_WORDS = (
+    "news weather city library university science journal cooking recipes garden museum history travel hiking football chess "
+    "school kids learning health clinic hospital council python developer software music film book poetry photo art biology "
+    "physics maths economics law bike train data river mountain letters northern estate shop store online club group world king "
+    "star best top my the blog web site net home house street market food coffee bread water green blue red black white old new "
+    "today daily times post radio studio design build tools cloud mail phone energy solar auto car parts sport fitness yoga dance "
+    "theatre church village forum support docs wiki open free fast smart"
 ).split()
+# Ordinary names that hold a blocked word by chance.
+INNOCENT = "essex sussex middlesex wessex pillow pillar alphabet crackers cracker spamalot lotteries-board prized enterprize torrential casinograph nudelhaus sextant sextet".split()
 PATHS = ("/", "/en/12", "/de/345.html", "/fr/678/", "/es/901", "/blog/2024/post", "")
 
 
@@ -77,28 +77,37 @@ def buckets(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(grams(host, 0), grams(path, 1)))
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
+def labelled_names() -> list[tuple[str, float]]:
+    """Made-up host names, 1 for those to block: each word with some ordinary ones, joined in several ways."""
+    names = []
+    for label, words, partners in ((1.0, BLOCKED_WORDS, 20), (0.0, ORDINARY_WORDS, 8)):
+        for i, word in enumerate(words):
+            others = [ORDINARY_WORDS[(7 * i + 13 * k) % len(ORDINARY_WORDS)] for k in range(1, partners + 1)]
+            pairs = [(word, other) if k % 2 else (other, word) for k, other in enumerate(others)]
+            names += [(word, label), *((("", "-")[k // 2 % 2].join(pair), label) for k, pair in enumerate(pairs))]
+    return names + [(name, 0.0) for name in INNOCENT]
+
+
+def labelled_urls(spark: SparkSession, names: list[tuple[str, float]] | None = None) -> DataFrame:
     """The training table ``host, path, label``: made-up names under common endings and paths, 1 to block."""
     rows = []
-    # Joined function words stand for the many ordinary names that mean nothing to the model.
-    ordinary = [a + b for a, b in zip(STOP_WORDS, STOP_WORDS[7:]) if a != b]
-    for label, names in ((1.0, BLOCKED_NAMES), (0.0, ALLOWED_NAMES + ordinary)):
-        for i, name in enumerate(names):
-            for k, ending in enumerate((".example.com", ".example.org", ".example.net", ".com")):
-                prefix = ("", "www.", "m.", "blog.")[(i + k) % 4]
-                rows.append(f"('{prefix}{name}{ending}', '{PATHS[(i + 2 * k) % len(PATHS)]}', {label}D)")
+    for i, (name, label) in enumerate(names or labelled_names()):
+        ending, prefix = (".example.com", ".com", ".example.org", ".net", ".example.net", ".org", ".de")[i % 7], ("", "www.", "", "m.", "blog.")[i % 5]
+        rows.append(f"('{prefix}{name}{ending}', '{PATHS[i % len(PATHS)]}', {label}D)")
     return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS labelled(host, path, label)")
 
 
 def train(labelled: DataFrame) -> tuple[float, list[float]]:
-    """Intercept and bucket weights of a logistic regression on ``host, path, label``."""
-    dense = let(
-        buckets(labelled["host"], labelled["path"]),
-        lambda found: F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda i: F.array_contains(found, i).cast("double")),
-    )
-    rows = labelled.select("label", array_to_vector(dense).alias("features"))
-    model = LogisticRegression(regParam=0.01, maxIter=50, standardization=False).fit(rows)
-    return model.intercept, model.coefficients.toArray().tolist()
+    """Intercept and bucket weights of a logistic regression on ``host, path, label``, a table that fits one machine."""
+    # Buckets become sparse features; hashing them once more may merge a few.
+    sparse = HashingTF(inputCol="buckets", outputCol="features", numFeatures=1 << 18, binary=True)
+    rows = labelled.select("label", buckets(labelled["host"], labelled["path"]).cast("array<string>").alias("buckets")).coalesce(1)
+    features = sparse.transform(rows).select("label", "features").cache()
+    model = LogisticRegression(regParam=0.0005, maxIter=30, standardization=False).fit(features)
+    features.unpersist()
+    weights = model.coefficients.toArray()
+    each = labelled.sparkSession.range(0, BUCKETS, 1, 1).select("id", F.array(F.col("id").cast("string")).alias("buckets"))
+    return model.intercept, [float(weights[r["features"].indices[0]]) for r in sparse.transform(each).orderBy("id").collect()]
 
 
 def block_score(host: Column, path: Column, model: tuple[float, list[float]]) -> Column:

@@ -149,7 +149,9 @@ def test_near_copies_match_brute_force(docs, nothing):
     kept = near_copies.keep_one_copy(docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
-    assert near_copies.group_near_copies(nothing).count() == 0
+    assert near_copies.group_near_copies(nothing).count() == 0 and near_copies.keep_one_copy(nothing).count() == 0
+    odd = docs.withColumns({name: F.lit(1) for name in ("__rows", "__key", "count", "key", "row")})
+    assert near_copies.keep_one_copy(odd).columns == odd.columns and near_copies.keep_one_copy(odd).count() == len(set(group.values()))
 
 
 def test_a_large_group_of_edited_copies(spark):
@@ -197,6 +199,15 @@ def test_near_vectors_match_brute_force(spark):
     assert len(found) == len(rows)
     got = np.array([found[i]["n_links"] for i in range(200)])
     assert (got <= links.sum(axis=1)).all() and got.sum() >= 0.9 * links.sum()
+    # No two of these groups are linked, and each holds together by the links that were found.
+    group = list(range(200))
+    for a, b in np.argwhere(np.triu(links)).tolist():
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    assert [found[i]["component_id"] for i in range(200)] == group and len(set(group)) < 100
+    assert all(found[i]["kept"] == (group[i] == i) for i in range(200))
+    nothing = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert near_vectors.group_near_vectors(nothing).count() == 0
     for i in range(200, len(rows)):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
 
@@ -211,7 +222,7 @@ def test_shards_are_even_and_gapless(spark, docs):
         places[r["shard"]].append(r["position"])
     assert len(rows) == 3000 and max(sizes.values()) <= 1.01 * min(sizes.values())
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
-    assert shards.assign_shards(docs, 4).count() == len(TEXTS) + 1
+    assert shards.assign_shards(docs, 4).count() == len(TEXTS) + 1 and shards.assign_shards(docs.limit(0), 4).count() == 0
 
 
 def test_a_new_shard_only_receives_slots():
@@ -224,6 +235,7 @@ def test_a_new_shard_only_receives_slots():
 def test_urls(spark):
     rows = [None, "no scheme", "HTTP://WWW.Example.NET/en/x?q", "http://a.example.com/de/1#t", "http://b.org/fr/", "http://c.net", "x://y://z"]
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    assert urls.judge_urls(pages.limit(0)).count() == 0
     found = [(r["host"], r["path"], r["rule"]) for r in urls.judge_urls(pages).orderBy("page_id").collect()]
     assert found == [
         ("", "", None), ("", "", None), ("www.example.net", "/en/x", "example.net/en/"), ("a.example.com", "/de/1", "example.com/de/"),
@@ -231,6 +243,20 @@ def test_urls(spark):
     ]
 
 
+def test_the_url_model_on_names_it_has_not_learned(spark):
+    names = urls.labelled_names()
+    model = urls.train(urls.labelled_urls(spark, [x for i, x in enumerate(names) if i % 4]))
+    # names made up for the test, besides a quarter of the labelled ones
+    unseen = [x for i, x in enumerate(names) if not i % 4]
+    unseen += [(n, 1.0) for n in "viagra-shop roulette-king torrentz mega-jackpots sexcams pokerroom live-xxx payday-now".split()]
+    unseen += [(n, 0.0) for n in "bakery-lane stonebridge harbour-view hillside-farm maple-valley teacher-notes quietriver oakwood".split()]
+    frame = urls.labelled_urls(spark, unseen)
+    scored = frame.select("label", (urls.block_score(F.col("host"), F.col("path"), model) >= 0.5).alias("blocked")).collect()
+    for label in (0.0, 1.0):
+        own = [r["blocked"] == (label == 1) for r in scored if r["label"] == label]
+        assert len(own) > 80 and sum(own) >= 0.9 * len(own)
+
+
 def test_private_data(spark, docs):
     # addresses, numbers and keys made up for the test
     texts = ["Write to anna.b@mail.example.com, call +1 (555) 010-2000.", "anna.b@mail.example.com is at 10.20.30.40", "password=abc123def456", "Version 2.0 of 2024-01-02"]
