@@ -30,7 +30,8 @@ SHARED_PERCENT = 75
 MOST_SHARED = 4  # the largest number of shared shingles that a prefix is lengthened for
 CHECK_COST = 8  # of comparing two sets, in rows of the join
 TRIED = 8  # members of a large group, per shingle, that others are compared with before all of them
-PER_BUCKET = 500_000  # shingles that a task holds at a time
+PER_BUCKET = 2_000_000  # shingles that a task holds at a time
+DEALT = 1_500_000  # shingles that are sent to their buckets at a time
 MARKS = 4  # 64-bit numbers that sketch a set, to tell most unlinked pairs apart without their shingles
 
 
@@ -96,27 +97,33 @@ def shared_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sends each shingle to its bucket with its class, once per class and batch."""
-        for batch in batches:
-            seen: dict[int, np.ndarray] = {}
-            for _, key, found in _sets([batch], 0):
-                if len(found):
-                    seen.setdefault(key, found)
-            if not seen:
-                continue
-            sizes = np.array([len(x) for x in seen.values()], np.int32)
-            tokens = np.concatenate(list(seen.values()))
-            owner = np.repeat(np.arange(len(seen)), sizes)
-            bucket = (tokens % np.uint64(n_buckets)).astype(np.int32)
-            order = np.lexsort((owner, bucket))
-            tokens, owner, bucket = tokens[order], owner[order], bucket[order]
-            runs = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])])
-            keys = np.array(list(seen), np.int64)[owner[runs]]
-            by_run = {"classes": keys, "sizes": sizes[owner[runs]], "runs": np.diff(np.r_[runs, len(tokens)]).astype("<u4")}
-            packed = _pack(bucket[runs], by_run)
-            # Six of the eight bytes hold the hash.
-            short = _pack(bucket, {"tokens": tokens.astype("<u8").view("<u2").reshape(-1, 4)[:, :3]})
-            yield pa.RecordBatch.from_arrays([*packed.columns, short.column(1)], names=["bucket", "classes", "sizes", "runs", "tokens"])
+        """Sends each shingle to its bucket with its class, some classes at a time and each once among them."""
+        seen: dict[int, np.ndarray] = {}
+        held = 0
+        for _, key, found in _sets(batches, 0):
+            if len(found) and key not in seen:
+                seen[key] = found
+                held += len(found)
+            if held >= DEALT:
+                yield parted(seen)
+                seen, held = {}, 0
+        if seen:
+            yield parted(seen)
+
+    def parted(seen: dict[int, np.ndarray]) -> pa.RecordBatch:
+        sizes = np.array([len(x) for x in seen.values()], np.int32)
+        tokens = np.concatenate(list(seen.values()))
+        owner = np.repeat(np.arange(len(seen)), sizes)
+        bucket = (tokens % np.uint64(n_buckets)).astype(np.int32)
+        order = np.lexsort((owner, bucket))
+        tokens, owner, bucket = tokens[order], owner[order], bucket[order]
+        runs = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])])
+        keys = np.array(list(seen), np.int64)[owner[runs]]
+        by_run = {"classes": keys, "sizes": sizes[owner[runs]], "runs": np.diff(np.r_[runs, len(tokens)]).astype("<u4")}
+        packed = _pack(bucket[runs], by_run)
+        # Six of the eight bytes hold the hash.
+        short = _pack(bucket, {"tokens": tokens.astype("<u8").view("<u2").reshape(-1, 4)[:, :3]})
+        return pa.RecordBatch.from_arrays([*packed.columns, short.column(1)], names=["bucket", "classes", "sizes", "runs", "tokens"])
 
     def count(table: pa.Table) -> pa.Table:
         """Keeps the shingles of a bucket that several classes hold, and sends them back by class."""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from oddpairs.llm import chunks
+from oddpairs.llm.token_counts import byte_characters
 
 # Penalties in tokens of padding: a document cut after a sentence, and one cut inside it.
 SENTENCE_CUT, HARD_CUT = 8, 64
@@ -35,8 +37,8 @@ LONG_SENTENCE = 128
 PLANNED = 1 << 20
 
 _SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’)\]]*(</w>)?$")
-# Latin text without combining marks: lower case is the same in every library there, so its pieces can be looked up.
-_LATIN = re.compile(r"[\x00-\u012f\u0131-\u017f]*").fullmatch
+# In Latin text without combining marks lower case is the same in every library, so its pieces can be looked up.
+_NOT_LATIN = r"[^\x00-\u012f\u0131-\u017f]"
 
 
 class WordTokens:
@@ -44,16 +46,19 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_chunk = chunks.Memo(self._encode_chunk)
-        self.by_piece = chunks.Memo(self._encode_piece)
+        self.by_chunk = chunks.Memo(self._encode_chunk, size=96 << 20)
+        self.by_piece = chunks.Memo(self._encode_piece, size=96 << 20)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.added = [token["content"] for token in spec["added_tokens"]]
+        # What may be an added token or isn't Latin goes to the tokenizer as a whole.
+        openings = {re.escape(token["content"][0]) for token in spec["added_tokens"]}
+        self.special = re.compile("|".join([_NOT_LATIN, *sorted(openings)])).search
         steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
         splits = [step["pattern"]["Regex"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", []) if step["type"] == "Split"]
         # The pieces of a lower-cased chunk, if that is how the tokenizer itself finds them.
         self.pieces = regex.compile(splits[0]).findall if steps == ["NFC", "Replace", "Lowercase"] and len(splits) == 1 else None
-        # The library's model takes such a piece as it is, if only printable ASCII is in it.
+        # The library's model takes a piece spelled with a character for each byte.
+        self.spelled = {byte: character for character, byte in byte_characters().items()}
         self.model = self.tokenizer.model if [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])] == ["Split", "ByteLevel"] else None
         vocabulary = self.tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -63,14 +68,19 @@ class WordTokens:
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
-        if self.model and piece.isascii() and piece.isprintable():
-            return np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
-        return self._encode(piece)
+        if not self.model:
+            return self._encode(piece)
+        spelled = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.spelled)
+        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if self.pieces and _LATIN(chunk) and not any(token in chunk for token in self.added):
-            return b"".join(map(self.by_piece.__getitem__, self.pieces(chunk.lower())))
-        return self._encode(chunk)
+        if not self.pieces or self.special(chunk):
+            return self._encode(chunk)
+        small = chunk.lower()
+        word = small.strip()
+        if word.isalpha():
+            return self.by_piece[word]
+        return b"".join(map(self.by_piece.__getitem__, self.pieces(small)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
