@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from oddpairs.operators import parity as Q
 from oddpairs.operators.reports import distinct_objects
+from oddpairs.operators.rows import keep_rows
 from oddpairs.operators.running import running_totals
 from oddpairs.plans.jobs import lenient_pairs, materialize
 from oddpairs.sources.listing import folder_of, is_hidden
@@ -77,3 +78,24 @@ def kv_batch_replay(pairs: DataFrame, batch: str = "load_batch") -> DataFrame:
         F.col("running_d").alias("n_odd_pairs"),
     )
 
+
+def odd_value_history(store_objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """The answer of every key over time: ``key, value, valid_from, valid_to``.
+
+    The answer on a day is the smallest value whose count over all lines arrived
+    through that day is odd.  ``valid_to`` is the first day on which it no longer held, NULL for
+    the present answer; days without an answer have no row.  A key's answer can
+    only change on days when the parity of one of its values does, so only those
+    days are looked at, each against the spans in which the key's values were odd.
+    """
+    changes = parity_changelog(store_objects, lines)
+    changes = materialize(keep_rows(changes, F.col("key").isNotNull() & F.col("value").isNotNull()))
+    ends = F.lead("arrival_day").over(Window.partitionBy("key", "value").orderBy("arrival_day"))
+    spans = changes.withColumn("until", ends).where("now_odd").select("key", "value", F.col("arrival_day").alias("since"), "until")
+    days = changes.select("key", "arrival_day").distinct()
+    odd_then = F.when((F.col("since") <= F.col("arrival_day")) & (F.col("until").isNull() | (F.col("arrival_day") < F.col("until"))), F.col("value"))
+    answers = days.join(spans, "key").groupBy("key", "arrival_day").agg(F.min(odd_then).alias("value"))
+    by_day = Window.partitionBy("key").orderBy("arrival_day")
+    new = answers.withColumn("same", F.col("value").eqNullSafe(F.lag("value").over(by_day))).where("not same")
+    periods = new.withColumn("valid_to", F.lead("arrival_day").over(by_day)).where("value is not null")
+    return periods.select("key", "value", F.col("arrival_day").alias("valid_from"), "valid_to")

@@ -21,6 +21,7 @@ from oddpairs.operators import lines as L
 from oddpairs.operators import parity as Q
 from oddpairs.operators import parse as P
 from oddpairs.plans import compare as CO
+from oddpairs.plans import deliveries as D
 from oddpairs.plans import entry_points as E
 from oddpairs.operators import reports as R
 from oddpairs.operators import stats as S
@@ -28,6 +29,7 @@ from oddpairs.plans import history as H
 from oddpairs.plans import jobs as J
 from oddpairs.plans import publish as PU
 from oddpairs.plans import quarantine as QU
+from oddpairs.plans import revisions as RE
 from oddpairs.plans import runs as RU
 from oddpairs.plans import uploads as U
 from oddpairs.session import scratch_dir
@@ -315,6 +317,12 @@ def lines_of_both_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.object_lines(spark, tables_dir).select(*columns).union(src.feed_lines(spark, tables_dir).select(*columns))
 
 
+def listing_of_both_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed objects of the landing area and the second feed."""
+    columns = ["object_id", "bucket", "object_key", "last_modified", "arrived_at"]
+    return src.store_objects(spark, tables_dir).select(*columns).union(src.feed_objects(spark, tables_dir).select(*columns))
+
+
 def odd_pairs_without_reuploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Odd-count pairs of both feeds, where a file uploaded again under another name counts once."""
     return U.odd_pairs_without_reuploads(lines_of_both_feeds(spark, tables_dir))
@@ -331,6 +339,27 @@ def strict_without_broken_files(spark: SparkSession, tables_dir: str, broken_pat
     return U.strict_without_broken_files(lines_of_both_feeds(spark, tables_dir), path)
 
 
+def odd_pairs_latest_revisions(spark: SparkSession, tables_dir: str, superseded_path: str | None = None) -> DataFrame:
+    """Odd-count pairs of both feeds, where a corrected file replaces the one it corrects; those are listed apart."""
+    path = superseded_path or scratch_dir(spark, "superseded-files")
+    return RE.odd_pairs_latest_revisions(listing_of_both_feeds(spark, tables_dir), lines_of_both_feeds(spark, tables_dir), path)
+
+
+def hold_back_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, the keys that would start or stop having exactly one odd-count value without it."""
+    return U.hold_back_effects(src.object_lines(spark, tables_dir))
+
+
+def delivery_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deliveries of each folder of both feeds, separated by more than six quiet hours."""
+    return D.delivery_bursts(listing_of_both_feeds(spark, tables_dir), lines_of_both_feeds(spark, tables_dir))
+
+
+def prefix_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every folder of both feeds, at every depth, its malformed lines and its keys by number of odd values."""
+    return D.prefix_readiness(listing_of_both_feeds(spark, tables_dir), lines_of_both_feeds(spark, tables_dir))
+
+
 # --- line and object reports ------------------------------------------------------
 
 
@@ -458,6 +487,11 @@ def parity_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.parity_changelog(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
 
 
+def odd_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each key had the same answer, by arrival day."""
+    return H.odd_value_history(src.store_objects(spark, tables_dir), src.object_lines(spark, tables_dir))
+
+
 def kv_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each load batch: rows so far and pairs with an odd count so far."""
     return H.kv_batch_replay(src.kv_pairs(spark, tables_dir))

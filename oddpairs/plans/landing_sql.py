@@ -561,3 +561,79 @@ SELECT key, min(value) AS value FROM (
   SELECT k AS key, v AS value FROM strict WHERE object_id IN (SELECT object_id FROM chosen)
   GROUP BY k, v HAVING count(*) % 2 = 1) t
 GROUP BY key"""
+
+_BOTH_OBJECTS = """
+listed AS (
+  SELECT DISTINCT object_id, bucket, object_key, last_modified, arrived_at FROM (
+    SELECT * FROM store_objects UNION ALL BY NAME SELECT * FROM feed_objects) b)"""
+
+DELIVERY_BURSTS_SQL = rf"""
+WITH {_BOTH_OBJECTS},
+n AS (SELECT object_id, count(DISTINCT line_no) AS n_lines
+      FROM (SELECT object_id, line_no FROM object_lines UNION ALL SELECT object_id, line_no FROM feed_lines) b GROUP BY object_id),
+o AS (SELECT *, CASE WHEN contains(object_key, '/') THEN regexp_extract(object_key, '^(.*)/[^/]*$', 1) ELSE '' END AS folder
+      FROM listed WHERE {_VISIBLE}),
+marked AS (SELECT *, arrived_at - lag(arrived_at) OVER (PARTITION BY bucket, folder ORDER BY arrived_at) > INTERVAL 6 HOURS AS starts FROM o),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY bucket, folder ORDER BY arrived_at) AS delivery FROM marked)
+SELECT bucket, folder, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival, count(*) AS n_objects,
+       CAST(coalesce(sum(n_lines), 0) AS BIGINT) AS n_lines
+FROM numbered LEFT JOIN n USING (object_id) GROUP BY bucket, folder, delivery"""
+
+# Every object once for each folder above it; all counts are then taken anew for each folder.
+PREFIX_READINESS_SQL = rf"""
+WITH {_BOTH_OBJECTS}, {_CLEAN_BOTH}, {_STRICT},
+places AS (
+  SELECT object_id, bucket, unnest([left(object_key, CAST(i AS BIGINT)) FOR i IN range(0, length(object_key) + 1)
+                                    IF i = 0 OR substr(object_key, CAST(i AS BIGINT), 1) = '/']) AS folder
+  FROM listed WHERE {_VISIBLE}),
+objects AS (SELECT bucket, folder, count(*) AS n_objects FROM places GROUP BY ALL),
+bad AS (SELECT bucket, folder, count(*) AS n_malformed FROM places JOIN strict USING (object_id) WHERE reason IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT bucket, folder, k, v, count(*) % 2 AS odd FROM places JOIN strict USING (object_id) WHERE reason IS NULL GROUP BY bucket, folder, k, v),
+keys AS (SELECT bucket, folder, k, sum(odd) AS n FROM pairs GROUP BY bucket, folder, k),
+kinds AS (SELECT bucket, folder, count(*) FILTER (WHERE n = 0) AS n_none, count(*) FILTER (WHERE n = 1) AS n_one,
+                 count(*) FILTER (WHERE n > 1) AS n_several FROM keys GROUP BY bucket, folder)
+SELECT bucket, folder, n_objects, coalesce(n_malformed, 0), coalesce(n_none, 0), coalesce(n_one, 0), coalesce(n_several, 0)
+FROM objects LEFT JOIN bad USING (bucket, folder) LEFT JOIN kinds USING (bucket, folder)"""
+
+# Counts the odd values of each key anew without each object that holds it.
+HOLD_BACK_EFFECTS_SQL = f"""
+WITH {_CLEAN}, {_lenient_from('clean')},
+held AS (SELECT object_id, key, value, count(*) AS n FROM lenient WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+totals AS (SELECT key, value, sum(n) AS n FROM held GROUP BY ALL),
+now AS (SELECT key, count(*) FILTER (WHERE n % 2 = 1) AS n_odd FROM totals GROUP BY key),
+without AS (
+  SELECT o.object_id, o.key, count(*) FILTER (WHERE (t.n - coalesce(h.n, 0)) % 2 = 1) AS n_odd, sum(t.n - coalesce(h.n, 0)) AS n_left
+  FROM (SELECT DISTINCT object_id, key FROM held) o JOIN totals t ON t.key = o.key
+  LEFT JOIN held h ON h.object_id = o.object_id AND h.key = t.key AND h.value = t.value GROUP BY ALL)
+SELECT object_id, count(*) FILTER (WHERE now.n_odd <> 1 AND without.n_odd = 1) AS n_repaired,
+       count(*) FILTER (WHERE now.n_odd = 1 AND without.n_odd <> 1 AND n_left > 0) AS n_spoiled
+FROM (SELECT DISTINCT object_id FROM object_lines) a LEFT JOIN without USING (object_id) LEFT JOIN now USING (key)
+GROUP BY object_id"""
+
+# Counts every pair anew on every arrival day.
+ODD_VALUE_HISTORY_SQL = f"""
+WITH {_CLEAN}, {_lenient_from('clean')},
+d AS (SELECT DISTINCT object_id, CAST(arrived_at AS DATE) AS day FROM store_objects),
+daily AS (SELECT key, value, day, count(*) AS n FROM lenient JOIN d USING (object_id)
+          WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+answers AS (
+  SELECT key, day, min(value) FILTER (WHERE total % 2 = 1) AS value FROM (
+    SELECT p.key, p.value, days.day, sum(n) OVER (PARTITION BY p.key, p.value ORDER BY days.day) AS total
+    FROM (SELECT DISTINCT key, value FROM daily) p CROSS JOIN (SELECT DISTINCT day FROM d) days
+    LEFT JOIN daily ON daily.key = p.key AND daily.value = p.value AND daily.day = days.day) t
+  GROUP BY key, day),
+changes AS (SELECT * FROM answers QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY key ORDER BY day)),
+periods AS (SELECT key, value, day AS valid_from, lead(day) OVER (PARTITION BY key ORDER BY day) AS valid_to FROM changes)
+SELECT * FROM periods WHERE value IS NOT NULL"""
+
+# Compares all pairs of files that share a line.
+ODD_PAIRS_LATEST_REVISIONS_SQL = f"""
+WITH {_BOTH_OBJECTS}, {_CLEAN_BOTH},
+sets AS (SELECT DISTINCT object_id, last_modified, line FROM clean JOIN listed USING (object_id) WHERE {_DATA}),
+sizes AS (SELECT object_id, count(*) AS n FROM sets GROUP BY object_id),
+common AS (SELECT a.object_id AS old, b.object_id AS new, count(*) AS n FROM sets a JOIN sets b ON a.line = b.line
+           AND (b.last_modified > a.last_modified OR (b.last_modified = a.last_modified AND b.object_id > a.object_id)) GROUP BY ALL),
+superseded AS (SELECT old FROM common JOIN sizes x ON x.object_id = old JOIN sizes y ON y.object_id = new
+               WHERE 10 * common.n >= 8 * (x.n + y.n - common.n)),
+kept AS (SELECT * FROM clean WHERE object_id NOT IN (SELECT old FROM superseded)), {_lenient_from('kept')}
+SELECT key, value FROM lenient GROUP BY key, value HAVING count(*) % 2 = 1"""

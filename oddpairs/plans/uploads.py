@@ -12,7 +12,7 @@ from oddpairs.operators import lines as L
 from oddpairs.operators import parity as Q
 from oddpairs.operators import parse as P
 from oddpairs.operators.rows import keep_rows
-from oddpairs.plans.jobs import lenient_pairs, smallest_odd_value
+from oddpairs.plans.jobs import lenient_pairs, materialize, smallest_odd_value
 from oddpairs.sources.lines import LINE_ID, distinct_lines
 
 
@@ -67,3 +67,30 @@ def strict_without_broken_files(lines: DataFrame, broken_path: str) -> DataFrame
     broken = lines.sparkSession.read.schema("object_id bigint, n_malformed bigint").parquet(broken_path)
     whole = classified.drop("reason").join(broken, "object_id", "left_anti")
     return smallest_odd_value(distinct_lines(whole))
+
+
+def hold_back_effects(lines: DataFrame) -> DataFrame:
+    """For each object, the keys whose number of odd-count values would become one, or stop being one, without it.
+
+    Returns ``object_id, n_repaired, n_spoiled``.  Without an object, exactly those
+    values change parity that it holds an odd number of times.  Its effect on
+    a key thus follows from its own counts and the totals.  A key that only this
+    object holds would be gone, not spoiled.  Pairs with a NULL are left out.
+    """
+    pairs = lenient_pairs(lines)
+    pairs = keep_rows(pairs, F.col("key").isNotNull() & F.col("value").isNotNull())
+    held = materialize(pairs.groupBy("key", "value", "object_id").agg(F.count(F.lit(1)).alias("n")))
+    totals = held.groupBy("key", "value").agg(F.sum("n").alias("total"))
+    by_key = totals.groupBy("key").agg(F.sum("total").alias("n_lines"), F.count_if(F.col("total") % 2 == 1).alias("n_odd"))
+    change = F.when(F.col("n") % 2 == 0, 0).when(F.col("total") % 2 == 1, -1).otherwise(1)
+    without = (
+        held.join(totals.join(by_key, "key"), ["key", "value"])
+        .groupBy("object_id", "key", "n_odd", "n_lines")
+        .agg(F.sum("n").alias("own_lines"), F.sum(change).alias("change"))
+    )
+    before, after = F.col("n_odd") == 1, F.col("n_odd") + F.col("change") == 1
+    effects = without.groupBy("object_id").agg(
+        F.count_if(~before & after).alias("n_repaired"),
+        F.count_if(before & ~after & (F.col("own_lines") < F.col("n_lines"))).alias("n_spoiled"),
+    )
+    return lines.select("object_id").distinct().join(effects, "object_id", "left").fillna(0, ["n_repaired", "n_spoiled"])

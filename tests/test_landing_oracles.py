@@ -70,6 +70,11 @@ CASES = {
     "odd_pairs_without_reuploads": (landing.odd_pairs_without_reuploads, SQL.ODD_PAIRS_WITHOUT_REUPLOADS_SQL),
     "odd_value_sources": (landing.odd_value_sources, SQL.ODD_VALUE_SOURCES_SQL),
     "strict_without_broken_files": (landing.strict_without_broken_files, SQL.STRICT_WITHOUT_BROKEN_FILES_SQL),
+    "odd_pairs_latest_revisions": (landing.odd_pairs_latest_revisions, SQL.ODD_PAIRS_LATEST_REVISIONS_SQL),
+    "hold_back_effects": (landing.hold_back_effects, SQL.HOLD_BACK_EFFECTS_SQL),
+    "delivery_bursts": (landing.delivery_bursts, SQL.DELIVERY_BURSTS_SQL),
+    "prefix_readiness": (landing.prefix_readiness, SQL.PREFIX_READINESS_SQL),
+    "odd_value_history": (landing.odd_value_history, SQL.ODD_VALUE_HISTORY_SQL),
     "prefix_run_requests": (landing.prefix_run_requests, SQL.PREFIX_RUN_REQUESTS_SQL),
     "run_request_outputs": (landing.run_request_outputs, SQL.RUN_REQUEST_OUTPUTS_SQL),
     "prefix_run_status": (landing.prefix_run_status, SQL.PREFIX_RUN_STATUS_SQL),
