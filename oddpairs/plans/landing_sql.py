@@ -637,3 +637,9 @@ superseded AS (SELECT old FROM common JOIN sizes x ON x.object_id = old JOIN siz
                WHERE 10 * common.n >= 8 * (x.n + y.n - common.n)),
 kept AS (SELECT * FROM clean WHERE object_id NOT IN (SELECT old FROM superseded)), {_lenient_from('kept')}
 SELECT key, value FROM lenient GROUP BY key, value HAVING count(*) % 2 = 1"""
+
+CLOSED_DAY_ODD_PAIRS_SQL = f"""
+WITH {_CLEAN}, {_lenient_from('clean')},
+d AS (SELECT DISTINCT object_id, CAST(last_modified AS DATE) AS day FROM store_objects
+      WHERE arrived_at < CAST(last_modified AS DATE) + INTERVAL 3 DAYS)
+SELECT day, key, value FROM lenient JOIN d USING (object_id) GROUP BY day, key, value HAVING count(*) % 2 = 1"""
