@@ -170,3 +170,12 @@ def test_a_run_that_cannot_write_fails_alone(spark, tmp_dir):
     answers = spark.createDataFrame([(1, 5, 6), (2, 7, 8)], "run_id bigint, key int, value int")
     assert write_outputs(answers, [(1, f"{tmp_dir}/taken/out"), (2, f"{tmp_dir}/free")]) == {1}
     assert any(name.startswith("part-") for name in os.listdir(f"{tmp_dir}/free"))
+
+
+def test_tasks_grow_with_the_lines_of_the_runs(spark, monkeypatch):
+    monkeypatch.setattr(RU, "LINES_PER_TASK", 2)
+    rows = [(1, 1, "1,2"), (1, 2, "3,4"), (1, 2, "3,4"), (2, 1, "5,6"), (3, 1, "7,8")]
+    lines = spark.createDataFrame(rows, "object_id bigint, line_no int, line string")
+    found = RU.selected_lines(lines, spark.createDataFrame([(1,), (1,), (2,)], "object_id bigint"))
+    assert sorted((r["object_id"], r["line_no"]) for r in found.collect()) == [(1, 1), (1, 2), (2, 1)]
+    assert found.rdd.getNumPartitions() == 3
