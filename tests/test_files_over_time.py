@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from datetime import date, datetime, timedelta
 
 from oddpairs.plans import deliveries as D
@@ -66,6 +67,24 @@ def test_history_of_a_key(spark):
     ]
 
 
+def counted_reads(lines, folder):
+    """``lines`` in one task, and a function that tells how often they were read."""
+    os.makedirs(folder)
+
+    def note(batches):
+        with tempfile.NamedTemporaryFile(dir=folder, delete=False):
+            yield from batches
+
+    return lines.coalesce(1).mapInArrow(note, lines.schema), lambda: len(os.listdir(folder))
+
+
+def test_revisions_are_found_by_reading_the_lines_once(spark, tmp_dir):
+    lines, reads = counted_reads(line_table(spark, {1: list("12345"), 2: list("123456"), 3: list("78")}), f"{tmp_dir}/reads")
+    found = RE.superseded_files(listing(spark, [(1, "a", 0), (2, "b", 1), (3, "c", 2)]), lines)
+    assert [r[0] for r in found.collect()] == [1]
+    assert reads() == 1
+
+
 def superseded(spark, files, contents):
     return sorted(r[0] for r in RE.superseded_files(listing(spark, files), line_table(spark, contents)).collect())
 
