@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from oddpairs.plans import publish as PU
 from oddpairs.plans import quarantine as QU
 from oddpairs.plans import runs as RU
-from oddpairs.plans.jobs import lenient_pairs, odd_occurrences_all
+from oddpairs.plans.jobs import lenient_pairs, materialize, odd_occurrences_all
 from oddpairs.operators import parity as Q
 
 LINES = "object_id bigint, line_no int, line string"
@@ -179,3 +181,11 @@ def test_tasks_grow_with_the_lines_of_the_runs(spark, monkeypatch):
     found = RU.selected_lines(lines, spark.createDataFrame([(1,), (1,), (2,)], "object_id bigint"))
     assert sorted((r["object_id"], r["line_no"]) for r in found.collect()) == [(1, 1), (1, 2), (2, 1)]
     assert found.rdd.getNumPartitions() == 3
+
+
+def test_pairs_of_one_run_stay_spread_over_tasks(spark):
+    # Stored tables, whose size isn't known when the joins are planned.
+    counts = materialize(spark.range(1000).selectExpr("1L AS run_id", "int(id % 10) AS key", "int(id) AS value", "1L AS n").repartition(4))
+    ok = materialize(spark.createDataFrame([(1, "all")], "run_id bigint, pick_used string"))
+    rows = RU.odd_pairs_by_run(counts, ok).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 1000 and len(rows) == 4
