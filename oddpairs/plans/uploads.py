@@ -42,12 +42,12 @@ def odd_value_sources(lines: DataFrame, store_objects: DataFrame) -> DataFrame:
     Returns ``key, value, object_id, object_key, n_lines``; ``object_key`` is
     NULL for an object missing from the listing.  A pair's total is odd exactly
     when an odd number of objects hold it an odd number of times, so the
-    per-object counts answer both questions.
+    per-object counts answer both questions.  They are stored, so that lines are parsed once.
     """
     pairs = lenient_pairs(lines)
     pairs = keep_rows(pairs, F.col("key").isNotNull() & F.col("value").isNotNull())
     counts = pairs.groupBy("key", "value", "object_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    held = counts.where(F.col("n_lines") % 2 == 1)
+    held = materialize(counts.where(F.col("n_lines") % 2 == 1))
     odd = Q.odd_pairs(held)
     several = odd.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     causes = held.join(odd.join(several, "key", "left_semi"), ["key", "value"], "left_semi")

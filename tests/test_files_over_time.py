@@ -78,6 +78,13 @@ def counted_reads(lines, folder):
     return lines.coalesce(1).mapInArrow(note, lines.schema), lambda: len(os.listdir(folder))
 
 
+def test_sources_of_odd_values_read_the_lines_once(spark, tmp_dir):
+    lines, reads = counted_reads(line_table(spark, {1: ["1,2", "1,3", "2,2"], 2: ["1,4", "1,4"]}), f"{tmp_dir}/reads")
+    found = U.odd_value_sources(lines, listing(spark, [(1, "a", 0), (2, "b", 0)]))
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1, "a", 1), (1, 3, 1, "a", 1)]
+    assert reads() == 1
+
+
 def test_revisions_are_found_by_reading_the_lines_once(spark, tmp_dir):
     lines, reads = counted_reads(line_table(spark, {1: list("12345"), 2: list("123456"), 3: list("78")}), f"{tmp_dir}/reads")
     found = RE.superseded_files(listing(spark, [(1, "a", 0), (2, "b", 1), (3, "c", 2)]), lines)
