@@ -363,6 +363,16 @@ def test_texts_in_unlearned_languages_are_dropped(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [*range(80, 120), *range(300, 310)]
 
 
+def test_common_n_grams_come_from_all_labelled_texts(spark):
+    # made-up texts: the model learns from at most one of them, the counts need all
+    frame = spark.createDataFrame([("word " * 5, "en")] * 3 + [("other " * 5, "en"), ("123", "en"), (None, "en")], "text string, lang string")
+    model = language.train(frame, per_language=1)
+    texts, sizes = language.texts_with_n_grams(language.labelled_texts(frame, "lang", "text"), model.languages)
+    assert sizes.tolist() == [4] and sorted(set(texts[0].tolist())) == [0, 1, 3, 4]
+    common = language.least_common_shares(frame, model)
+    assert language.common_share("word word word", common.flags) == language.common_share("other other other", common.flags) == 1
+
+
 def test_chunks_join_to_the_text():
     for text in TEXTS:
         assert "".join(chunks.cut(text or "")) == (text or "")
