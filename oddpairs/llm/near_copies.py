@@ -76,6 +76,18 @@ def _unpacked(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in table.column(name)), kind)
 
 
+def _short(tokens: np.ndarray) -> np.ndarray:
+    """The six of the eight bytes that hold each hash."""
+    return tokens.astype("<u8").view("<u2").reshape(-1, 4)[:, :3]
+
+
+def _unpacked_tokens(table: pa.Table) -> np.ndarray:
+    short = _unpacked(table, "tokens", "<u2").reshape(-1, 3)
+    tokens = np.zeros((len(short), 4), "<u2")
+    tokens[:, :3] = short
+    return tokens.view("<u8").ravel()
+
+
 def _threshold(n: np.ndarray | int) -> np.ndarray | int:
     """The fewest shingles that a set of ``n`` shares with any set it is linked to."""
     return -(-SHARED_PERCENT * n // 100)
@@ -121,8 +133,7 @@ def shared_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
         keys = np.array(list(seen), np.int64)[owner[runs]]
         by_run = {"classes": keys, "sizes": sizes[owner[runs]], "runs": np.diff(np.r_[runs, len(tokens)]).astype("<u4")}
         packed = _pack(bucket[runs], by_run)
-        # Six of the eight bytes hold the hash.
-        short = _pack(bucket, {"tokens": tokens.astype("<u8").view("<u2").reshape(-1, 4)[:, :3]})
+        short = _pack(bucket, {"tokens": _short(tokens)})
         return pa.RecordBatch.from_arrays([*packed.columns, short.column(1)], names=["bucket", "classes", "sizes", "runs", "tokens"])
 
     def count(table: pa.Table) -> pa.Table:
@@ -130,9 +141,7 @@ def shared_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
         runs = _unpacked(table, "runs", "<u4")
         owner = np.repeat(_unpacked(table, "classes", "<i8"), runs)
         size = np.repeat(_unpacked(table, "sizes", "<i4"), runs)
-        tokens = np.zeros((len(owner), 4), "<u2")
-        tokens[:, :3] = _unpacked(table, "tokens", "<u2").reshape(-1, 3)
-        tokens = tokens.view("<u8").ravel()
+        tokens = _unpacked_tokens(table)
         order = np.argsort(tokens)
         tokens = tokens[order]
         again = np.r_[False, tokens[1:] == tokens[:-1]]
@@ -145,14 +154,16 @@ def shared_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
         tokens, owner, size = tokens[new], owner[new], size[new]
         _, inverse, held = np.unique(tokens, return_inverse=True, return_counts=True)
         by = held[inverse]
-        many = by > 1
-        columns = {"classes": owner[many], "sizes": size[many], "held": by[many].astype("<u4"), "tokens": tokens[many]}
+        # Rows of one class lie together, so that its repeated columns compress well.
+        order = np.argsort(owner, kind="stable")
+        many = order[by[order] > 1]
+        columns = {"classes": owner[many], "sizes": size[many], "held": by[many].astype("<u4"), "tokens": _short(tokens[many])}
         return pa.Table.from_batches([_pack((owner[many] % n_buckets).astype(np.int32), columns)])
 
     def choose(table: pa.Table) -> pa.Table:
         """Puts each class's shared shingles in order and picks its prefix."""
         owner, size = _unpacked(table, "classes", "<i8"), _unpacked(table, "sizes", "<i4")
-        held, tokens = _unpacked(table, "held", "<u4").astype(np.int64), _unpacked(table, "tokens", "<u8").astype(np.int64)
+        held, tokens = _unpacked(table, "held", "<u4").astype(np.int64), _unpacked_tokens(table).astype(np.int64)
         order = np.lexsort((tokens, held, owner))
         owner, size, held, tokens = owner[order], size[order], held[order], tokens[order]
         starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else np.zeros(0, int)
@@ -192,42 +203,44 @@ def _could_link() -> Column:
     return enough & ((100 + SHARED_PERCENT) * differ <= (100 - SHARED_PERCENT) * total)
 
 
-def _with_first(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+def _with_first(rows: DataFrame, firsts: DataFrame, traits: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of the ``first`` class of each shingle and the others there that it may be linked to."""
-    sides = [F.col(f"{s}{c}").alias(f"{c}_{t}") for c in ("class", "n", "m", "marks") for s, t in (("first.", "a"), ("", "b"))]
-    met = rows.join(firsts, "token").select(*sides).filter("class_a <> class_b")
-    return met.filter(_could_link()).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+    pairs = rows.join(firsts, "token").select(F.col("first.class").alias("class_a"), F.col("class").alias("class_b")).filter("class_a <> class_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(traits.select(*(F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "m", "marks"))), f"class_{side}")
+    return pairs.filter(_could_link()).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
 
 
-def _between_groups(rows: DataFrame, group: DataFrame) -> DataFrame:
+def _between_groups(rows: DataFrame, group: DataFrame, traits: DataFrame) -> DataFrame:
     """The rows of shingles that more than one group holds, with their group and the largest one there."""
     named = rows.join(group.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
     groups = named.groupBy("token", "component").agg(F.count("*").alias("held")).groupBy("token")
     mixed = groups.agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
-    return kept(named.join(mixed, "token").select("token", "class", "n", "m", "marks", "matches", "component", "largest"))
+    return kept(named.join(mixed, "token").select("token", "class", "component", "largest").join(traits, "class"))
 
 
 def link_classes(sets: DataFrame) -> DataFrame:
     """The component of every class that is linked to another: ``node, component``."""
-    rows = sets.select("class", "n", F.size("shared").alias("m"), "marks", "matches", F.explode("prefix").alias("token"))
-    itself = ("class", "n", "m", "marks")
+    # A class has many shingles: what it is like joins them only when it is asked for.
+    traits = sets.select("class", "n", F.size("shared").alias("m"), "marks", "matches")
+    rows = sets.select("class", (F.col("n") - F.size("shared")).alias("own"), F.explode("prefix").alias("token"))
 
     # The class with the fewest shingles of its own leads those that it meets.
-    leaders = rows.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("m")).alias("own"), *itself)).alias("first"), F.count("*").alias("held"))
-    ties = kept(_linked(_with_first(rows, leaders.filter("held > 1")), sets))
+    leaders = rows.groupBy("token").agg(F.min(F.struct("own", "class")).alias("first"), F.count("*").alias("held"))
+    ties = kept(_linked(_with_first(rows, leaders.filter("held > 1"), traits), sets))
 
     # What the leaders missed often has a partner among others of the group that it meets: try some of those first.
-    open_rows = _between_groups(rows, components(ties))
+    open_rows = _between_groups(rows, components(ties), traits)
     apart = F.col("component") != F.col("largest")
     order = F.xxhash64("class", "token")
     inside = open_rows.filter(~apart).groupBy("token", F.pmod(order, F.lit(TRIED)).alias("bin"))
-    tried = inside.agg(F.min(F.struct(order.alias("order"), *itself)).alias("first"))
-    ties = kept(ties.union(_linked(_with_first(open_rows.filter(apart), tried), sets)))
+    tried = inside.agg(F.min(F.struct(order.alias("order"), "class")).alias("first"))
+    ties = kept(ties.union(_linked(_with_first(open_rows.filter(apart), tried, traits), sets)))
 
     # A pair within a group adds nothing.  At each shingle, all but the largest group look for partners in others.
-    open_rows = _between_groups(rows, components(ties))
-    x, y = (open_rows.select("token", *(F.col(c).alias(f"{c}_{s}") for c in open_rows.columns[1:])) for s in "ab")
+    open_rows = _between_groups(rows, components(ties), traits)
+    x, y = (open_rows.select("token", *(F.col(c).alias(f"{c}_{s}") for c in open_rows.columns if c != "token")) for s in "ab")
     once = (F.col("component_b") == F.col("largest_b")) | (F.col("class_a") < F.col("class_b"))
     met = x.filter("component_a <> largest_a").join(y, "token").filter((F.col("component_a") != F.col("component_b")) & once & _could_link())
     pairs = met.groupBy(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).agg(

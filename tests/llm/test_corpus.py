@@ -132,6 +132,13 @@ def test_cuts_are_the_cheapest():
         assert cost(packing.choose_cuts(at, penalty, 8)) == best
 
 
+def test_shingles_travel_in_six_bytes():
+    hashes = np.array([0, 1, 2**48 - 1, 123456789012345], np.uint64)
+    table = pa.Table.from_batches([near_copies._pack(np.array([1, 0, 1, 0]), {"tokens": near_copies._short(hashes)})])
+    assert sum(len(x.as_py()) for x in table.column("tokens")) == 24
+    assert near_copies._unpacked_tokens(table).tolist() == hashes[[1, 3, 0, 2]].tolist()
+
+
 def test_near_copies_match_brute_force(docs, nothing):
     sets = {}
     for i, text in enumerate(TEXTS):
