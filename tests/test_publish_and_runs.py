@@ -189,3 +189,12 @@ def test_pairs_of_one_run_stay_spread_over_tasks(spark):
     ok = materialize(spark.createDataFrame([(1, "all")], "run_id bigint, pick_used string"))
     rows = RU.odd_pairs_by_run(counts, ok).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in rows) == 1000 and len(rows) == 4
+
+
+def test_tasks_that_count_grow_with_what_the_runs_read(spark, monkeypatch):
+    monkeypatch.setattr(RU, "LINES_PER_TASK", 2)
+    lines = spark.createDataFrame([(n // 4, n, "1,2") for n in range(8)], LINES)
+    # Two runs read both files, a third one none: 16 lines are counted.
+    read = spark.createDataFrame([(run, file) for run in (1, 2) for file in (0, 1)], "run_id bigint, object_id bigint")
+    assert RU.counting_tasks(lines, read) == 9
+    assert RU.counting_tasks(lines, read.limit(0)) == 1
