@@ -46,6 +46,13 @@ def test_readiness_counts_parity_anew_at_every_depth(spark):
     ]
 
 
+def test_readiness_shuffles_pairs_without_folder_names(spark):
+    files = listing(spark, [(1, "x/a", 0)])
+    plan = D.prefix_readiness(files, line_table(spark, {1: ["1,2"]}))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line and "key#" in line]
+    assert dealt and not any("folder#" in line or "directory#" in line or "bucket#" in line for line in dealt)
+
+
 def test_effects_of_holding_back_one_file(spark):
     lines = line_table(spark, {
         1: ["1,5", "2,6", "3,9"],
