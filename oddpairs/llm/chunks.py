@@ -83,15 +83,21 @@ def distinct_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str], np
 def ids_of_texts(texts: pa.Array, memo: Memo) -> list[np.ndarray]:
     """The token ids of each text, where ``memo`` gives a chunk's ids as little-endian unsigned 32-bit integers."""
     out: list[np.ndarray] = [np.zeros(0, "<u4")] * len(texts)
-    for rows, chunks, numbers, starts in distinct_chunks(texts):
-        found = [memo[chunk] for chunk in chunks]
-        sizes = np.fromiter((len(ids) // 4 for ids in found), np.int64, len(found))
-        begins = np.cumsum(sizes) - sizes
-        each = sizes[numbers]
-        ends = np.cumsum(each)
-        take = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - each - begins[numbers], each)
-        ids = np.frombuffer(b"".join(found), "<u4")[take]
-        edges = np.r_[0, ends][starts]
-        for row, a, b in zip(rows.tolist(), edges.tolist(), edges[1:].tolist()):
-            out[row] = ids[a:b]
+    for rows, *group in distinct_chunks(texts):
+        for row, ids in zip(rows.tolist(), ids_of_group(*group, memo)):
+            out[row] = ids
     return out
+
+
+def ids_of_group(chunks: list[str], numbers: np.ndarray, starts: np.ndarray, memo: Memo) -> Iterator[np.ndarray]:
+    """The token ids of each text of a group, as ``distinct_chunks`` describes it."""
+    found = [memo[chunk] for chunk in chunks]
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    begins = np.cumsum(sizes) - sizes
+    each = sizes[numbers]
+    ends = np.cumsum(each)
+    take = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - each - begins[numbers], each)
+    ids = np.frombuffer(b"".join(found), "<u4")[take]
+    edges = np.r_[0, ends][starts].tolist()
+    for a, b in zip(edges, edges[1:]):
+        yield ids[a:b]

@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -38,7 +39,50 @@ PLANNED = 1 << 20
 
 _SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’)\]]*(</w>)?$")
 # In Latin text without combining marks lower case is the same in every library, so its pieces can be looked up.
-_NOT_LATIN = r"[^\x00-\u012f\u0131-\u017f]"
+# Dashes, quotes and the euro sign have no case.
+_NOT_LATIN = "[^\\x00-\u012f\u0131-\u017f\u2010-\u2027\u20ac]"
+
+# The split pattern that ``split_words`` follows, and the kinds of characters that it tells apart.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SIGN, _LETTER, _NUMBER, _SPACE = range(4)
+_KINDS = np.full(0x2100, _SIGN, np.uint8)
+for _kind, _pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+    _KINDS[[ord(c) for c in regex.findall(_pattern, "".join(map(chr, range(len(_KINDS)))))]] = _kind
+
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The matches of ``WORD_PATTERN`` in lower-case texts of characters below U+2100.
+
+    Gives the distinct ones, the number among them of every match of every text,
+    and where each text's numbers start (with the end of the last).
+    """
+    if not len(texts):
+        return [], np.zeros(0, int), np.zeros(1, int)
+    ended = pc.binary_join_element_wise(texts, "", "\n")
+    edges = np.frombuffer(ended.buffers()[1], np.int32)[ended.offset : ended.offset + len(ended) + 1]
+    raw = np.frombuffer(ended.buffers()[2], np.uint8)[edges[0] : edges[-1]]
+    kind = _KINDS[raw]
+    first = np.flatnonzero(raw >= 0xC0)  # bytes of longer characters
+    three = raw[first] >= 0xE0
+    a, b = first[~three], first[three]
+    kind[a] = kind[a + 1] = _KINDS[(raw[a] & 31).astype(np.int32) << 6 | raw[a + 1] & 63]
+    kind[b] = kind[b + 1] = kind[b + 2] = _KINDS[(raw[b] & 15).astype(np.int32) << 12 | (raw[b + 1] & 63).astype(np.int32) << 6 | raw[b + 2] & 63]
+
+    begins = np.r_[True, kind[1:] != kind[:-1]]
+    begins |= (kind == _NUMBER) & (raw & 0xC0 != 0x80)
+    quote = np.flatnonzero((raw == ord("'")) & begins)
+    after, last = raw[quote + 1], raw[np.minimum(quote + 2, len(raw) - 1)]
+    one = np.isin(after, list(b"stmd"))
+    two = np.isin(after, list(b"rv")) & (last == ord("e")) | (after == ord("l")) & (last == ord("l"))
+    begins[quote[one | two] + 1] = False
+    begins[quote[one] + 2] = begins[quote[two] + 3] = True
+
+    inside = kind != _SPACE
+    places = np.flatnonzero(begins & inside)
+    bounds = np.r_[np.flatnonzero(begins[inside]), np.count_nonzero(inside)].astype(np.int32)
+    matches = pa.Array.from_buffers(pa.string(), len(places), [None, pa.py_buffer(bounds), pa.py_buffer(raw[inside])])
+    coded = matches.dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.searchsorted(places, edges - edges[0])
 
 
 class WordTokens:
@@ -60,6 +104,10 @@ class WordTokens:
         # The library's model takes a piece spelled with a character for each byte.
         self.spelled = {byte: character for character, byte in byte_characters().items()}
         self.model = self.tokenizer.model if [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])] == ["Split", "ByteLevel"] else None
+        # Texts without added tokens and of Latin letters only are split many at a time.
+        added = [re.escape(token["content"]) for token in spec["added_tokens"]]
+        literal = not any(token["normalized"] for token in spec["added_tokens"])
+        self.odd_text = "|".join([_NOT_LATIN, *added]) if self.pieces and splits == [WORD_PATTERN] and literal else ""
         vocabulary = self.tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if _SENTENCE_END.search(token)]] = True
@@ -77,7 +125,7 @@ class WordTokens:
         if not self.pieces or self.special(chunk):
             return self._encode(chunk)
         small = chunk.lower()
-        word = small.strip()
+        word = small.strip(" \t\n\r")
         if word.isalpha():
             return self.by_piece[word]
         return b"".join(map(self.by_piece.__getitem__, self.pieces(small)))
@@ -85,7 +133,11 @@ class WordTokens:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         for part in chunks.slices(texts):
-            yield from chunks.ids_of_texts(part, self.by_chunk)
+            odd = pc.match_substring_regex(part, self.odd_text)
+            others = iter(chunks.ids_of_texts(part.filter(odd), self.by_chunk))
+            plain = chunks.ids_of_group(*split_words(pc.utf8_lower(part.filter(pc.invert(odd)))), self.by_piece)
+            for is_odd in odd.to_pylist():
+                yield next(others if is_odd else plain)
 
 
 @lru_cache(maxsize=2)

@@ -118,6 +118,24 @@ def test_packing_keeps_every_token_once(docs, nothing, length):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_word_tokens_match_the_library():
+    words = packing.WordTokens(f"{FOLDER}/word_bpe_49k.json")
+    rng = np.random.default_rng(5)
+    # made-up texts of pieces that split in special ways
+    parts = ["'s", "'", "'ll", "'re", "'V", "l", "e", "she", "Éß", "ŉ", "²", "42", " ", "\n", "\x1c", "\xa0", "\x85", "—", "’", "€", "&&", "<", "_", "\x00"]
+    texts = ["", " ", "'", "\x1cabc", *("".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(3000))]
+    texts.insert(7, None)
+
+    def check(texts):
+        for text, ids in zip(texts, words.encode(pa.array(texts, pa.string())), strict=True):
+            assert ids.tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+    check(texts)
+    assert not words.by_chunk  # words are looked up without the signs and spaces around them
+    check([f"{text or ''}{end}" for text in texts for end in ("Ω", "e\u0301", "<|endoftext|>")] + ["plain"])
+    check([])
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(3)
     for _ in range(50):
