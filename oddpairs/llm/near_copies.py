@@ -283,11 +283,15 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     key = F.xxhash64(docs[id_col], docs[text_col])
     rows = docs.select(F.struct(docs[id_col].alias("id"), key.alias("key")).alias("id"), docs[text_col].alias("text"))
-    stored = scratch_dir(docs.sparkSession, "kept-copies")
+    stored = scratch_dir(docs.sparkSession, "surplus-copies")
     groups = group_near_copies(rows, "id", "text")
-    groups.filter("id = component_id").groupBy("id.key").count().write.parquet(stored)
-    kept_keys = docs.sparkSession.read.parquet(stored)
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(kept_keys, "key")
-    if not kept_keys.filter("count > 1").isEmpty():
-        keyed = keyed.filter("count = 1").union(keyed.filter("count > 1").dropDuplicates(["key"]))
-    return keyed.select("row.*")
+    counts = groups.groupBy("id.key").agg(F.bool_or(F.expr("id = component_id")).alias("stays"), F.count("*").alias("count"))
+    counts.filter("not stays or count > 1").select("key", "stays").write.parquet(stored)
+    # Few rows are surplus, so their keys can often be sent to the texts instead of the texts to the keys.
+    surplus = docs.sparkSession.read.parquet(stored)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    left = keyed.join(surplus, "key", "left_anti")
+    repeated = surplus.filter("stays")
+    if not repeated.isEmpty():
+        left = left.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return left.select("row.*")

@@ -179,6 +179,21 @@ def test_near_copies_match_brute_force(docs, nothing):
     assert near_copies.keep_one_copy(odd).columns == odd.columns and near_copies.keep_one_copy(odd).count() == len(set(group.values()))
 
 
+def test_texts_stay_in_place_if_few_are_copies(spark, capsys):
+    # made-up texts, of which two have a copy; the keys of all are too many to broadcast here, those of the copies aren't
+    texts = [f"a{i} b{i} c{i} d{i} e{i} f{i}" for i in range(4000)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[5], texts[9]])), "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16000")
+    try:
+        kept = near_copies.keep_one_copy(docs)
+        kept.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(4000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_large_group_of_edited_copies(spark):
     # made-up copies of one text with words put in, left out or replaced; the most edited ones link to few or none
     rng = np.random.default_rng(1)
